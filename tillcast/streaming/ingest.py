@@ -1,0 +1,47 @@
+"""Loading raw sales exports as they arrive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.operators.network import sum_or_zero
+from tillcast.schemas import STORE_DAY
+from tillcast.session import run_together
+from tillcast.sources.csv_files import LINE_PLACE, REJECTED_LINE, SALES_CSV, accepted, parse_lines, rejected
+from tillcast.sources.outputs import OutputFolder
+from tillcast.sources.saved_tables import BatchTable
+from tillcast.streaming.runner import catch_up, read_stream
+
+
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load each arriving sales export exactly once, and return a receipt for every file, even an empty one.
+
+    Appends to ``ingested_lines``, ``rejected_lines`` and ``ingested_files``.
+    """
+    folder = OutputFolder(spark, output_dir)
+    good = BatchTable(folder, "ingested_lines", {**LINE_PLACE, **STORE_DAY})
+    bad = BatchTable(folder, "rejected_lines", REJECTED_LINE)
+    seen = BatchTable(folder, "ingested_files", {"file_id": "bigint", "file_name": "string"})
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        lines = parse_lines(files, SALES_CSV).persist()
+        try:
+            writes = ((good, accepted(lines)), (bad, rejected(lines)), (seen, files))
+            run_together(spark, (partial(table.append, rows, batch_id) for table, rows in writes))
+        finally:
+            lines.unpersist()
+
+    catch_up(read_stream(spark, data_dir, "day_files", files_per_batch), folder, "csv_ingest", load)
+    entries = good.read().select("file_id", "date", "sales")
+    for others in (bad.read().select("file_id", "reason"), seen.read().select("file_id")):
+        entries = entries.unionByName(others, allowMissingColumns=True)
+    return entries.groupBy("file_id").agg(
+        F.count("date").alias("n_accepted"),
+        F.count("reason").alias("n_rejected"),
+        sum_or_zero("sales"),
+        F.min("date").alias("date_min"),
+        F.max("date").alias("date_max"),
+    )
