@@ -21,9 +21,9 @@ def has_sales() -> Column:
     return is_open() & F.col("sales").isNotNull()
 
 
-def promo_label() -> Column:
+def promo_label(promo: str = "promo") -> Column:
     """``Promo`` or ``No Promo``; null for any other flag."""
-    return F.when(F.col("promo") == 0, "No Promo").when(F.col("promo") == 1, "Promo")
+    return F.when(F.col(promo) == 0, "No Promo").when(F.col(promo) == 1, "Promo")
 
 
 def holiday_code() -> Column:

@@ -29,7 +29,14 @@ class Forecaster(ABC):
         Every row is kept and gains ``model``, ``n_train``, ``last_date``, the ``forecast`` array and ``error``. Exactly
         one of the last two is null. ``keys`` identify a series; its rows for different folds never inform each other.
         """
-        predicted = self.predict(histories, keys)
+        return self.checked(self.predict(histories, keys))
+
+    @abstractmethod
+    def predict(self, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the raw ``prediction`` array, null where there is none, and optionally an ``error`` that says why."""
+
+    def checked(self, predicted: DataFrame) -> DataFrame:
+        """Turn each raw prediction into either a usable forecast or an error."""
         prediction = F.col("prediction")
         is_finite = F.forall(prediction, lambda value: F.abs(value) < float("inf"))
         error = F.coalesce(
@@ -40,10 +47,6 @@ class Forecaster(ABC):
         values = F.transform(prediction, floor_at_zero) if self.floored else prediction
         return self.outcome(predicted, values, error).drop("prediction")
 
-    @abstractmethod
-    def predict(self, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the raw ``prediction`` array, null where there is none, and optionally an ``error`` that says why."""
-
     def outcome(self, histories: DataFrame, values: Column, error: Column) -> DataFrame:
         """The columns that :meth:`forecast` adds, from given values and a given error."""
         described = {"model": F.lit(self.name), "n_train": n_days(), "last_date": last_date(), "error": error}

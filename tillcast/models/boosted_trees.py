@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tillcast.functions.arrays import mean
-from tillcast.functions.calendar import CALENDAR_FEATURES
+from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_features
 from tillcast.models.base import Forecaster, steps
 from tillcast.models.boosting import Ensemble, boost
-from tillcast.operators.covariates import expected_on, present, with_typical_values
+from tillcast.operators.covariates import present, typical_ahead, with_typical_values
 from tillcast.operators.histories import last_date, n_days, sales, supervised_rows
 from tillcast.operators.series import COVARIATES, SERIES
 from tillcast.operators.windows import LAG_FEATURES, LAGS, LOOKBACK_DAYS, WIDTHS
@@ -105,14 +105,13 @@ class BoostedTrees(Forecaster):
     def roll_forward(self, pooled: DataFrame, models: DataFrame) -> DataFrame:
         """Add ``prediction``. Each unclipped prediction becomes a lag of the next; covariates take typical values."""
         covariates = present(pooled)
-
-        def expected(name: str) -> Column:
-            return F.transform(steps(), lambda step: expected_on(F.date_add(last_date(), step), name).cast("double"))
-
+        dates = F.transform(steps(), lambda step: F.date_add(last_date(), step))
+        calendar = F.transform(dates, lambda date: F.struct(*(v.alias(k) for k, v in calendar_features(date).items())))
+        ahead = {name: typical_ahead(name) for name in covariates} | {name: calendar[name] for name in CALENDAR_FEATURES}
         inputs = with_typical_values(pooled, covariates).select(
             *pooled.columns,
             F.when(n_days() >= self.min_days, F.slice(sales(), -LOOKBACK_DAYS, LOOKBACK_DAYS)).alias("recent"),
-            F.struct(*(expected(name).alias(name) for name in (*covariates, *CALENDAR_FEATURES))).alias("ahead"),
+            F.struct(*(values.alias(name) for name, values in ahead.items())).alias("ahead"),
         )
         prediction = StructField("prediction", ArrayType(DoubleType()))
         return _with_model(inputs, models, _roll, prediction).drop("recent", "ahead")

@@ -11,7 +11,7 @@ import numpy as np
 BINS = 32
 LEAF_PENALTY = 1.0
 PREDICTION_ROWS = 512
-_UP_TO_BIN = np.tri(BINS)
+_UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
 
 
 class Ensemble(NamedTuple):
@@ -41,51 +41,51 @@ def boost(rows: np.ndarray, target: np.ndarray, trees: int, depth: int, learning
     """Grow each tree on what the earlier ones left unexplained."""
     edges = np.quantile(rows, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
     bins = np.array([np.searchsorted(edge, column) for edge, column in zip(edges, rows.T)], np.uint8)
-    cells = np.ascontiguousarray(bins.T.astype(np.intp) * len(bins) + np.arange(len(bins)))
+    cells = np.ascontiguousarray(bins.T + BINS * np.arange(len(bins)), np.min_scalar_type(edges.size << depth))
     shape = (trees, depth)
     model = Ensemble(target.mean(), np.zeros(shape, int), np.zeros(shape), np.zeros((trees, 2**depth)))
     residuals = target - model.base
+    # Residual sums and row counts of every node, by feature and up to each bin. Node 0 starts out with all rows.
+    sums, counts = totals = np.zeros((2, 2**depth, len(bins), BINS))
+    totals[:, :1] = _tally(cells, residuals, 1)
     for tree in range(trees):
-        node = np.zeros(len(rows), np.uint16)
-        totals = _totals(cells, residuals, 1)
+        node = np.zeros(len(rows), cells.dtype)
         for level in range(depth):
-            edge, feature = _best_split(totals)
+            nodes = 1 << level
+            feature, edge = _best_split(sums[:nodes], counts[:nodes])
             model.features[tree, level], model.thresholds[tree, level] = feature, edges[feature, edge]
             goes_right = bins[feature] > edge
-            if level < depth - 1:
-                totals = _split_totals(totals, cells, residuals, node, goes_right)
-            node += goes_right * np.uint16(1 << level)
-        left = totals[:, :, edge, feature]
-        sums, counts = np.hstack([left, totals[:, :, -1, feature] - left])
-        model.leaves[tree] = learning_rate * sums / (counts + LEAF_PENALTY)
-        residuals -= model.leaves[tree].take(node)
+            _split(totals[:, :nodes], totals[:, nodes : 2 * nodes], cells, residuals, node, goes_right)
+            node += goes_right * node.dtype.type(nodes)
+        leaves = model.leaves[tree] = learning_rate * sums[:, 0, -1] / (counts[:, 0, -1] + LEAF_PENALTY)
+        residuals -= leaves.take(node)
+        sums[0], counts[0] = sums.sum(axis=0) - np.tensordot(leaves, counts, 1), counts.sum(axis=0)
     return model
 
 
-def _totals(cells: np.ndarray, residuals: np.ndarray, nodes: int) -> np.ndarray:
-    """Residual sums and row counts up to each bin, shaped (2, node, bin, feature).
-
-    One pass gives both: every row also adds a unit so large that no sum of residuals can be mistaken for it.
-    """
+def _tally(cells: np.ndarray, residuals: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and counts in one pass: every row also adds a unit that no sum of residuals can be mistaken for."""
     width, unit = cells.shape[1], 4 * np.abs(residuals).sum() + 1
-    mixed = np.bincount(cells.ravel(), (residuals + unit).repeat(width), nodes * BINS * width)
-    mixed = _UP_TO_BIN @ mixed.reshape(nodes, BINS, width)
-    counts = np.rint(mixed / unit)
-    return np.array([mixed - counts * unit, counts])
+    mixed = np.bincount(cells.ravel(), (residuals + unit).repeat(width), nodes * width * BINS)
+    mixed = (mixed.reshape(-1, BINS) @ _UP_TO_BIN).reshape(nodes, width, BINS)
+    counts = np.rint(mixed * (1 / unit))
+    return mixed - counts * unit, counts
 
 
-def _split_totals(totals, cells, residuals, node, goes_right) -> np.ndarray:
-    """Totals of the next level. Only the smaller side is counted; the other is what remains of its parent."""
+def _split(left, right, cells, residuals, node, goes_right) -> None:
+    """Move the totals of the rows that go right out of ``left``. Only the smaller side has to be tallied."""
     right_is_smaller = 2 * np.count_nonzero(goes_right) < len(node)
-    chosen = np.flatnonzero(goes_right if right_is_smaller else ~goes_right)
+    (chosen,) = (goes_right == right_is_smaller).nonzero()
     in_node = cells.take(chosen, axis=0)
-    in_node += node[chosen, None].astype(np.intp) * (BINS * cells.shape[1])
-    smaller = _totals(in_node, residuals[chosen], totals.shape[1])
-    return np.hstack([totals - smaller, smaller] if right_is_smaller else [smaller, totals - smaller])
-
-
-def _best_split(left: np.ndarray) -> tuple[int, int]:
-    """The bin edge and feature that lower the squared error most, summed over the level's nodes."""
-    right = left[:, :, -1:, :1] - left
-    gains = (left[0] ** 2 / (left[1] + LEAF_PENALTY) + right[0] ** 2 / (right[1] + LEAF_PENALTY)).sum(axis=0)
-    return divmod(int(gains.argmax()), gains.shape[1])
+    in_node += node.take(chosen)[:, None] * (BINS * cells.shape[1])
+    right[0], right[1] = _tally(in_node, residuals.take(chosen), left.shape[1])
+    if not right_is_smaller:
+        np.subtract(left, right, out=right)
+    left -= right
+
+
+def _best_split(sums: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
+    """The feature and bin edge that lower the squared error most, summed over the level's nodes."""
+    gains = sums**2 / (counts + LEAF_PENALTY)
+    gains += (sums[:, :1, -1:] - sums) ** 2 / (counts[:, :1, -1:] + LEAF_PENALTY - counts)
+    return divmod(int(gains.sum(axis=0).argmax()), BINS)

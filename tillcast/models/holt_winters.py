@@ -26,7 +26,7 @@ PARAMETERS = {
 FINAL_STATE = {"level": "double", "trend": "double", "seasons": "array<double>"}
 
 # Values of alpha, beta and gamma. The search sets out from the best combination.
-START_WEIGHTS = tuple(product((0.05, 0.1, 0.2, 0.4, 0.7), (0.0, 0.01), (0.0, 0.1, 0.25)))
+START_WEIGHTS = ((0.005, 0.0, 0.0), *product((0.05, 0.1, 0.2, 0.4, 0.7), (0.0, 0.01), (0.0, 0.1, 0.25)))
 
 
 class HoltWinters(Forecaster):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import total
 from tillcast.models.base import Forecaster, steps
-from tillcast.operators.covariates import expected_on, present, with_typical_values
+from tillcast.operators.covariates import present, typical_on, with_typical_values
 from tillcast.operators.histories import last_date, sales
 from tillcast.operators.per_series import map_series
 from tillcast.operators.series import SERIES
@@ -71,7 +71,7 @@ class TrendSeasonal(Forecaster):
         day, fit = F.datediff(date, "first_date"), F.col("fit")
         bends = F.zip_with(fit.bend_days, fit.slope_changes, lambda at, change: change * F.greatest(day - at, F.lit(0)))
         values = (
-            F.coalesce((planned or {}).get(name, F.lit(None)), expected_on(date, name))
+            F.coalesce((planned or {}).get(name, F.lit(None)), typical_on(date, name))
             for name in present(fitted, self.covariates)
         )
         return {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import median_of_sorted
-from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_features, iso_weekday
+from tillcast.functions.calendar import calendar_features, iso_weekday
 from tillcast.operators.histories import last_date, n_days, packed_columns
 from tillcast.operators.series import COVARIATES, SERIES
 from tillcast.options import WEEK
@@ -31,13 +31,18 @@ def with_typical_values(histories: DataFrame, covariates: Sequence[str]) -> Data
     return histories.withColumns({f"typical_{name}": medians(F.col("history")[name]) for name in covariates})
 
 
-def expected_on(date: Column, name: str) -> Column:
-    """A model input for a future date: a calendar feature, or else the covariate's typical value, 0 if it has none."""
-    if name in CALENDAR_FEATURES:
-        return calendar_features(date)[name]
+def typical_on(date: Column, name: str) -> Column:
+    """The covariate's typical value on the date's weekday, or 0 if it has none."""
     return F.coalesce(F.get(f"typical_{name}", F.weekday(date)), F.lit(0.0))
 
 
+def typical_ahead(name: str) -> Column:
+    """:func:`typical_on` each day of the history's ``horizon``, as an array."""
+    week = F.transform(f"typical_{name}", lambda value: F.coalesce(value, F.lit(0.0)))
+    weeks = F.flatten(F.array_repeat(week, (F.col("horizon") / WEEK).cast("int") + 2))
+    return F.slice(weeks, iso_weekday(last_date()) + 1, F.col("horizon"))
+
+
 def weekday_medians(histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The typical covariates as one row per series and weekday that occurs in its history."""
     covariates = present(histories)
@@ -56,6 +61,6 @@ def future_days(histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
     typical = with_typical_values(histories, covariates).withColumn("last_date", last_date())
     steps = typical.withColumn("step", F.explode(F.sequence(F.lit(1), "horizon")))
     date = F.col("date")
-    inputs = {**calendar_features(date), **{name: expected_on(date, name) for name in covariates}}
+    inputs = {**calendar_features(date), **{name: typical_on(date, name) for name in covariates}}
     dated = steps.withColumn("date", F.date_add("last_date", "step"))
     return dated.withColumns(inputs).select(*keys, "date", "step", *inputs)

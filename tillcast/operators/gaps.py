@@ -5,7 +5,7 @@ The input has at most one row per key and date, so a window partition is bounded
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -20,7 +20,7 @@ def daily_grid(known: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adds ``gap``, the days from the row to the next, and ``offset``, which is 0 on the row's own date.
     """
     gap = F.coalesce(F.datediff(F.lead("date").over(in_date_order(keys)), "date"), F.lit(1))
-    days = known.withColumn("gap", gap).withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+    days = known.withColumn("gap", gap).selectExpr("*", "explode(sequence(0, gap - 1)) AS offset")
     return days.withColumn("date", F.date_add("date", "offset"))
 
 
@@ -38,19 +38,16 @@ def fill_gaps(known: DataFrame, keys: Sequence[str], columns: Sequence[str], com
         before, after, since, until = (f"{name}_{part}" for part in ("before", "after", "since", "until"))
         if name in complete:
             neighbours[after] = F.lead(name).over(in_order)
-            filled[name] = _on_line(F.col(name), F.col(after), F.col("offset"), F.col("gap"))
+            filled[name] = _on_line(name, after, "offset", "gap")
             continue
-        known_on = f"IF({name} IS NULL, NULL, date)"
-        neighbours[before] = F.last(name, ignorenulls=True).over(so_far)
-        neighbours[since] = F.last(F.expr(known_on), ignorenulls=True).over(so_far)
-        neighbours[after] = F.expr(f"lead({name}) IGNORE NULLS").over(in_order)
-        neighbours[until] = F.expr(f"lead({known_on}) IGNORE NULLS").over(in_order)
-        filled[name] = _on_line(F.col(before), F.col(after), F.datediff("date", since), F.datediff(until, since))
-    grid = daily_grid(known.withColumns(neighbours), keys)
-    values = (filled[name].alias(name) if name in filled else name for name in known.columns)
-    return grid.select(*values, (F.col("offset") > 0).alias("is_imputed"))
-
-
-def _on_line(start: Column, end: Column, elapsed: Column, span: Column) -> Column:
-    start = start.cast("double")
-    return F.coalesce(start + (end - start) * elapsed / span, start)
+        # Looking ahead with lead costs one pass; a frame to the end of the series would be rescanned for every row.
+        for value, earlier, later in ((name, before, after), (f"IF({name} IS NULL, NULL, date)", since, until)):
+            neighbours[earlier] = F.expr(f"last({value}) IGNORE NULLS").over(so_far)
+            neighbours[later] = F.expr(f"lead({value}) IGNORE NULLS").over(in_order)
+        filled[name] = _on_line(before, after, f"datediff(date, {since})", f"datediff({until}, {since})")
+    values = (f"{filled[name]} AS {name}" if name in filled else name for name in known.columns)
+    return daily_grid(known.withColumns(neighbours), keys).selectExpr(*values, "offset > 0 AS is_imputed")
+
+
+def _on_line(start: str, end: str, elapsed: str, span: str) -> str:
+    return f"coalesce({start} + ({end} - double({start})) * {elapsed} / {span}, {start})"

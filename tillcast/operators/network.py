@@ -60,7 +60,9 @@ def estimate_open_stores(days: DataFrame, freqs: Sequence[str] = ("W", "M", "Y")
         .groupBy(part_end)
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("store", SKETCH_BITS).alias("stores"))
     )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("stores")).alias("stores_open")
+    # A sketch that was never merged estimates from the order of its updates. Merging it with itself rules that out.
+    sketch = F.hll_union_agg("stores")
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("stores_open")
     return _per_freq(parts, freqs).groupBy("freq", _period_end()).agg(sum_or_zero("n_rows"), estimate)
 
 

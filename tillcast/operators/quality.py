@@ -1,11 +1,15 @@
 """Where the sales history breaks the assumptions of the analysis."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import flag, iso_weekday
-from tillcast.functions.retail import is_open
+from tillcast.functions.retail import MONTH_NAMES, is_open, promo2_months
+from tillcast.operators.gaps import in_date_order
 from tillcast.operators.reports import DAY_KEY
+from tillcast.operators.series import SERIES
 from tillcast.operators.sizing import lookup_join
 
 # No holiday, public holiday, Easter and Christmas.
@@ -66,3 +70,42 @@ def long_closures(days: DataFrame, min_days: int = LONG_CLOSURE_DAYS) -> DataFra
         "n_days",
         (F.col("n_days") - F.col("n_present")).alias("n_absent"),
     )
+
+
+def coverage(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Each regular series' period, how many of its days were filled in, and the longest run of them."""
+    so_far = in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_known = F.max(F.when(~F.col("is_imputed"), F.col("date"))).over(so_far)
+    return (
+        series.withColumn("run", F.datediff("date", last_known))
+        .groupBy(*keys)
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").cast("int").alias("n_days"),
+            F.count_if("is_imputed").cast("int").alias("n_imputed"),
+            F.max("run").alias("longest_gap"),
+        )
+    )
+
+
+def misspelled_promo_months(days: DataFrame, stores: DataFrame) -> DataFrame:
+    """Entries in enrolled stores' month lists that match no month, with the ``month`` probably meant.
+
+    ``n_rows`` counts those stores' open rows in that month on which the promotion is therefore not flagged.
+    """
+    names = F.lit(list(MONTH_NAMES))
+    entries = F.array_except(F.split("promo_interval", ","), F.array_append(names, ""))
+    meant = F.nullifzero(F.array_position(names, F.initcap(F.substring(F.trim("spelling"), 1, 3)))).cast("int")
+    misspelled = (
+        stores.where(F.col("promo2") == 1)
+        .select("store", promo2_months().alias("flagged"), F.explode(entries).alias("spelling"))
+        .withColumn("month", meant)
+    )
+    trade = days.where(is_open()).groupBy("store", F.month("date").alias("month")).agg(F.count("*").alias("n_rows"))
+    missed = F.sum(F.when(F.bit_get("flagged", "month") == 0, F.col("n_rows")))
+    return (
+        misspelled.join(trade, ["store", "month"], "left")
+        .groupBy("spelling", "month")
+        .agg(F.count("*").alias("n_stores"), F.coalesce(missed, F.lit(0)).alias("n_rows"))
+    )

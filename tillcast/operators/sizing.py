@@ -39,5 +39,13 @@ def spread_if_small(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame
     return rows
 
 
+def regroup(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition materialized rows by key ahead of work that far outweighs their size, such as unpacking histories.
+
+    The number of partitions is stated, or adaptive execution would merge them by their bytes and leave cores idle.
+    """
+    return rows.repartition(max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

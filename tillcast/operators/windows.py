@@ -1,13 +1,13 @@
 """Rolling statistics, lags and differences along each series."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.gaps import in_date_order
 from tillcast.operators.series import SERIES
-from tillcast.options import ROLLING_DAYS, ROLLING_DAYS_RANGE, require_count
+from tillcast.options import ROLLING_DAYS, ROLLING_DAYS_RANGE, WEEK, require_count
 
 # Days back for the lag features, and widths of the rolling features, of the tree model.
 LAGS = (1, 7, 14, 28)
@@ -24,15 +24,15 @@ ORIGINAL, DIFFERENCED, LOG_DIFFERENCED = "Original", "1st diff", "log + 1st diff
 
 def with_rolling_stats(series: DataFrame, window: int = ROLLING_DAYS, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add ``roll_mean`` and ``roll_std`` of sales over the last ``window`` rows, the current one included."""
-    mean, std = _rolling(keys, require_count("window", window, *ROLLING_DAYS_RANGE), last_row=0)
-    return series.withColumns({"roll_mean": mean, "roll_std": std})
+    require_count("window", window, *ROLLING_DAYS_RANGE)
+    return _with_rolling(series, keys, {"": window}, last_row=0)
 
 
 def with_lag_features(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add the lags and rolling statistics that predict a day's sales. None of them reads that day or a later one."""
-    lags = [F.lag("sales", lag).over(in_date_order(keys)) for lag in LAGS]
-    rolling = [statistic for width in WIDTHS for statistic in _rolling(keys, width, last_row=-1)]
-    return series.withColumns(dict(zip(LAG_FEATURES, lags + rolling)))
+    in_order = in_date_order(keys)
+    lagged = series.withColumns({f"lag_{lag}": F.lag("sales", lag).over(in_order) for lag in LAGS})
+    return _with_rolling(lagged, keys, {f"_{width}": width for width in WIDTHS}, last_row=-1)
 
 
 def changes(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -47,8 +47,29 @@ def changes(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return wide.select(*keys, "date", variants.alias("variant", "value")).where(F.isnotnull("value"))
 
 
-def _rolling(keys: Sequence[str], width: int, last_row: int) -> tuple[Column, Column]:
-    """Mean and sample standard deviation over a frame of rows; null until the frame is full."""
-    frame = in_date_order(keys).rowsBetween(last_row - width + 1, last_row)
-    full = F.count("sales").over(frame) == width
-    return F.when(full, F.avg("sales").over(frame)), F.when(full, F.stddev_samp("sales").over(frame))
+def _with_rolling(series: DataFrame, keys: Sequence[str], widths: Mapping[str, int], last_row: int) -> DataFrame:
+    """Add ``roll_mean`` and the sample deviation ``roll_std`` under each width's suffix; null unless the frame is full.
+
+    Spark adds up a sliding frame anew for every row. Only frames of up to a week are left to it here; longer ones are
+    merged from those (Chan, Golub and LeVeque 1979), which unlike a running sum of squares loses no precision.
+    """
+    in_order = in_date_order(keys)
+    pieces = {
+        suffix: [(min(WEEK, width - back), back) for back in range(0, width, WEEK)] for suffix, width in widths.items()
+    }
+    newest, older = {}, {}
+    for size, back in sorted({piece for frame in pieces.values() for piece in frame}):
+        if f"mean_{size}_0" not in newest:
+            frame = in_order.rowsBetween(last_row - size + 1, last_row)
+            newest[f"mean_{size}_0"] = F.when(F.count("sales").over(frame) == size, F.avg("sales").over(frame))
+            newest[f"var_{size}_0"] = F.var_pop("sales").over(frame)
+        if back:
+            older |= {f"{s}_{size}_{back}": F.lag(f"{s}_{size}_0", back).over(in_order) for s in ("mean", "var")}
+
+    merged = []
+    for suffix, width in widths.items():
+        terms = [(size, f"mean_{size}_{back}", f"var_{size}_{back}") for size, back in pieces[suffix]]
+        mean = "(" + " + ".join(f"{size} * {piece_mean}" for size, piece_mean, _ in terms) + f") / {width}"
+        squares = " + ".join(f"{size} * ({var} + pow({piece_mean} - {mean}, 2))" for size, piece_mean, var in terms)
+        merged += [f"{mean} AS roll_mean{suffix}", f"sqrt(({squares}) / {width - 1}) AS roll_std{suffix}"]
+    return series.withColumns(newest).withColumns(older).selectExpr(*series.columns, *merged)

@@ -6,6 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.arrays import tail
+from tillcast.functions.calendar import flag
+from tillcast.functions.forecasts import release_columns
 from tillcast.functions.metrics import METRICS, error_measures, error_sums
 from tillcast.models import BUILT_IN, Registry, SeasonalNaive
 from tillcast.operators.histories import cut, expanding_folds, hold_out, hold_out_observed, n_days, pack
@@ -19,8 +22,8 @@ from tillcast.operators.scoring import (
 )
 from tillcast.operators.series import SERIES, ScopeChoice, labelled, summed_series
 from tillcast.operators.summaries import SEGMENT, store_segments
-from tillcast.options import FOLDS, HOLDOUT_DAYS, require_count
-from tillcast.plans.inputs import read_histories, read_series
+from tillcast.options import FOLDS, HOLDOUT_DAYS, WEEK, require_count
+from tillcast.plans.inputs import read_baseline_holdouts, read_histories, read_series
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.storage import materialize
 from tillcast.sources.tables import read_table
@@ -30,7 +33,7 @@ def naive_backtest(
     spark: SparkSession, data_dir: str, scope: ScopeChoice = "all", horizon: int = HOLDOUT_DAYS
 ) -> DataFrame:
     """How well repeating last week predicts the final days of the network and of every store."""
-    forecasts = baseline_on_holdout(spark, data_dir, scope, horizon)
+    forecasts = read_baseline_holdouts(spark, data_dir, scope, horizon)
     return labelled(score_forecasts(forecasts, [*SERIES, "model", "n_train"]))
 
 
@@ -52,7 +55,7 @@ def segment_backtest(spark: SparkSession, data_dir: str, horizon: int = HOLDOUT_
 
 def error_by_step(spark: SparkSession, data_dir: str, horizon: int = HOLDOUT_DAYS) -> DataFrame:
     """How the baseline's error grows with the distance forecast, pooled over all stores."""
-    forecasts = baseline_on_holdout(spark, data_dir, "stores", horizon).where(F.col("n_train") > 0)
+    forecasts = read_baseline_holdouts(spark, data_dir, "stores", horizon).where(F.col("n_train") > 0)
     return score_days(forecast_days(forecasts), ["step"]).withColumnRenamed("n_days", "n_stores")
 
 
@@ -60,7 +63,7 @@ def forecast_overlay(
     spark: SparkSession, data_dir: str, scope: ScopeChoice = "all", horizon: int = HOLDOUT_DAYS
 ) -> DataFrame:
     """The last training days, the holdout and the baseline's forecast as one long table for charting."""
-    forecasts = baseline_on_holdout(spark, data_dir, scope, horizon).where(F.col("n_train") > 0)
+    forecasts = read_baseline_holdouts(spark, data_dir, scope, horizon).where(F.col("n_train") > 0)
     return labelled(trace_days(forecasts, F.array_append(history_traces(forecasts), forecast_trace())))
 
 
@@ -113,6 +116,28 @@ def backtest_and_forecast(
     return labelled(scored.withColumns(error_measures()), "date", phase, "step", "actual", "forecast", *METRICS)
 
 
-def baseline_on_holdout(spark: SparkSession, data_dir: str, scope: ScopeChoice, horizon: int) -> DataFrame:
-    """One row per series with its held-out sales and the baseline's forecast of them."""
-    return SeasonalNaive().forecast(hold_out(read_histories(spark, data_dir, scope), horizon))
+def band_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "holt_winters",
+    model_options: Mapping[str, Any] | None = None,
+    horizon: int = HOLDOUT_DAYS,
+    registry: Registry = BUILT_IN,
+) -> DataFrame:
+    """The shares of observed holdout days below, inside and above the published band, per week ahead, over all stores.
+
+    The band is a fixed tenth and no prediction interval, so only a backtest can tell planners what it is worth.
+    """
+    forecaster = registry.create(model, model_options)
+    series = read_series(spark, data_dir, "stores", forecaster.covariates)
+    histories = pack(series, ["sales", *forecaster.covariates, "is_imputed"])
+    holdouts = hold_out(histories.withColumn("filled", tail(F.col("history.is_imputed"), horizon)), horizon)
+    days = forecast_days(forecaster.forecast(holdouts))
+    observed = days.where(F.isnotnull("forecast") & ~F.get("filled", F.col("step") - 1))
+    actual, band = F.col("actual"), release_columns(F.col("forecast"))
+    return observed.groupBy(F.ceil(F.col("step") / WEEK).cast("int").alias("week")).agg(
+        F.count("*").alias("n_days"),
+        F.avg(flag(actual < band["lower"])).alias("below"),
+        F.avg(flag(actual.between(band["lower"], band["upper"]))).alias("inside"),
+        F.avg(flag(actual > F.greatest(band["lower"], band["upper"]))).alias("above"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import decomposition
 from tillcast.operators.histories import unpack
 from tillcast.operators.series import SERIES, ScopeChoice, labelled
+from tillcast.operators.sizing import regroup
 from tillcast.operators.stationarity import stationarity_summary, unit_root_tests
 from tillcast.options import SEASONAL_PERIODS, WEEK
 from tillcast.plans.inputs import read_histories, read_series
@@ -24,7 +25,7 @@ def diagnostics_report(
     histories = materialize(read_histories(spark, data_dir, scope))
     return OutputFolder(spark, output_dir).save_all(
         stationarity=labelled(stationarity_summary(histories)),
-        decomposition=labelled(decomposition.decompose(unpack(histories.repartition(*SERIES)), period)),
+        decomposition=labelled(decomposition.decompose(unpack(regroup(histories, *SERIES)), period)),
     )["stationarity"]
 
 

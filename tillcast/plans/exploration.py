@@ -36,7 +36,7 @@ def exploration_report(
     """
     folder = OutputFolder(spark, output_dir)
     saved = folder.save_all(
-        sales_box=summaries.sales_box(summaries.sales_cuts(_days(spark, data_dir)), summaries.CUT),
+        sales_box=summaries.sales_box_by_cut(_days(spark, data_dir)),
         network_daily=network_daily(spark, data_dir),
         sales_by_store_segment=sales_by_store_segment(spark, data_dir),
         sales_customers_sample=sales_customers_sample(spark, data_dir),
@@ -111,13 +111,13 @@ def closure_spells(spark: SparkSession, data_dir: str, min_days: int = LONG_CLOS
 
 def approx_sales_box(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """The spread of open-day sales by weekday, month and promotion, with quartiles estimated in one pass."""
-    return summaries.estimated_sales_box(summaries.sales_cuts(_days(spark, data_dir)), summaries.CUT, rank_error)
+    return summaries.sales_box_by_cut(_days(spark, data_dir), rank_error)
 
 
 def approx_store_weekday_box(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
     """The usual range of sales of every store on every weekday, with estimated quartiles."""
     rows = _days(spark, data_dir).where(has_sales() & F.isnotnull("day_of_week"))
-    return summaries.estimated_sales_box(rows, ["store", "day_of_week"], rank_error)
+    return summaries.sales_box(rows, ["store", "day_of_week"], rank_error)
 
 
 def approx_open_stores(spark: SparkSession, data_dir: str) -> DataFrame:

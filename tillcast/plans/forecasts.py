@@ -16,7 +16,7 @@ from tillcast.models.holt_winters import PARAMETERS
 from tillcast.models.sarima import TERMS
 from tillcast.operators.histories import hold_out, last_date, look_ahead, n_days
 from tillcast.operators.scoring import forecast_days
-from tillcast.operators.series import ScopeChoice, labelled
+from tillcast.operators.series import ScopeChoice, join_series, labelled
 from tillcast.operators.sizing import lookup_join
 from tillcast.options import HOLDOUT_DAYS, WEEK
 from tillcast.plans.inputs import read_histories
@@ -169,6 +169,19 @@ def forecast_boosted_trees(
     return _on_holdout(spark, data_dir, BoostedTrees(**tree_options), scope, horizon)
 
 
+def forecast_saved_trees(
+    spark: SparkSession, data_dir: str, model_dir: str, scope: ScopeChoice = "all", horizon: int = HOLDOUT_DAYS
+) -> DataFrame:
+    """Continue the series from their latest days with the trees that :func:`fit_boosted_trees` saved in ``model_dir``.
+
+    Nothing is trained, so this suits a daily run between retrainings. Series that were not known then are left out.
+    """
+    model, folder = BoostedTrees(), OutputFolder(spark, model_dir)
+    histories = look_ahead(_long_enough(read_histories(spark, data_dir, scope, model.covariates), model), horizon)
+    predicted = model.roll_forward(join_series(histories, folder.read("tree_pools")), folder.read("tree_models"))
+    return labelled(forecast_days(model.checked(predicted)), "date", "step", "forecast")
+
+
 def forecast_custom_model(
     spark: SparkSession,
     data_dir: str,

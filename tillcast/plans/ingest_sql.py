@@ -102,3 +102,13 @@ breaches (rule, store) AS (
 SELECT rule, count(store) AS n_rows, count(DISTINCT store) AS n_stores
 FROM rules LEFT JOIN breaches USING (rule) GROUP BY rule
 """
+
+MISSPELLED_PROMO_MONTHS = f"""
+WITH months AS (SELECT m::INT AS month, strftime(make_date(2000, m, 1), '%b') AS name FROM range(1, 13) AS numbers (m)),
+entries AS (SELECT DISTINCT *, unnest(split(promo_interval, ',')) AS spelling FROM stores WHERE promo2 = 1)
+SELECT spelling, months.month, count(DISTINCT entries.store) AS n_stores,
+    count(date) FILTER ({PROMO2_ACTIVE} = 0) AS n_rows
+FROM entries LEFT JOIN months ON lower(name) = lower(trim(spelling)[1:3])
+LEFT JOIN store_days ON store_days.store = entries.store AND month(date) = months.month AND open = 1
+WHERE spelling <> '' AND spelling IS DISTINCT FROM name GROUP BY spelling, months.month
+"""

@@ -1,10 +1,13 @@
-"""The series that most jobs start from."""
+"""The inputs that several jobs start from."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.operators.histories import pack
+from tillcast.functions.forecasts import nan_to_null
+from tillcast.models import SeasonalNaive
+from tillcast.operators.histories import hold_out, pack
 from tillcast.operators.series import ScopeChoice, regular_series
 from tillcast.sources.tables import read_table
 
@@ -22,3 +25,14 @@ def read_histories(
 ) -> DataFrame:
     """The same series, packed into one row each."""
     return pack(read_series(spark, data_dir, scope, covariates), ["sales", *covariates])
+
+
+def read_baseline_holdouts(spark: SparkSession, data_dir: str, scope: ScopeChoice, horizon: int) -> DataFrame:
+    """One row per series with its held-out sales and the baseline's forecast of them."""
+    return SeasonalNaive().forecast(hold_out(read_histories(spark, data_dir, scope), horizon))
+
+
+def read_planner_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handed-in forecasts, each once, with null for one that is not a number."""
+    forecasts = read_table(spark, data_dir, "planner_forecasts")
+    return forecasts.withColumn("forecast", nan_to_null(F.col("forecast"))).distinct()

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.forecasts import floor_at_zero, nan_to_null, release_columns
+from tillcast.functions.forecasts import floor_at_zero, release_columns
 from tillcast.operators.quantiles import exact_quantiles
 from tillcast.operators.reports import DAY_KEY
 from tillcast.operators.scoring import forecast_days, score_days, with_rank
 from tillcast.options import HOLDOUT_DAYS
-from tillcast.plans.backtests import baseline_on_holdout
-from tillcast.plans.inputs import read_series
+from tillcast.plans.inputs import read_baseline_holdouts, read_planner_forecasts, read_series
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.storage import materialize
 from tillcast.sources.tables import read_table
@@ -25,7 +24,7 @@ def align_actual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = read_table(spark, data_dir, "planner_forecasts")
     forecast_period = F.col("date").between(dates.agg(F.min("date")).scalar(), dates.agg(F.max("date")).scalar())
     actuals = read_series(spark, data_dir, "stores").where(forecast_period)
-    pairs = handed_in(spark, data_dir).join(actuals.hint("merge"), list(DAY_KEY))
+    pairs = read_planner_forecasts(spark, data_dir).join(actuals.hint("merge"), list(DAY_KEY))
     return pairs.select("store", "model", "date", F.col("sales").alias("actual"), "forecast", "is_imputed")
 
 
@@ -41,9 +40,10 @@ def forecast_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def skill_against_naive(spark: SparkSession, data_dir: str, horizon: int = HOLDOUT_DAYS) -> DataFrame:
     """In how many stores each source beats the baseline, and the median ratio of its RMSPE to the baseline's."""
-    holdout = forecast_days(baseline_on_holdout(spark, data_dir, "stores", horizon).where(F.col("n_train") > 0))
+    holdout = forecast_days(read_baseline_holdouts(spark, data_dir, "stores", horizon).where(F.col("n_train") > 0))
     baseline = holdout.where(F.col("actual") != 0).select(*DAY_KEY, "actual", F.col("forecast").alias("baseline"))
-    pairs = handed_in(spark, data_dir).where(F.isnotnull("forecast")).join(baseline.hint("merge"), list(DAY_KEY))
+    given = read_planner_forecasts(spark, data_dir).where(F.isnotnull("forecast"))
+    pairs = given.join(baseline.hint("merge"), list(DAY_KEY))
     own, naive = (
         F.sqrt(F.avg(F.pow(F.try_divide(F.col("actual") - F.col(name), "actual"), 2))) * 100
         for name in ("forecast", "baseline")
@@ -60,12 +60,6 @@ def publish_forecast_band(spark: SparkSession, data_dir: str, output_dir: str |
 
     Exports ``forecast_band`` as CSV.
     """
-    floored = handed_in(spark, data_dir).withColumn("forecast", floor_at_zero(F.col("forecast")))
+    floored = read_planner_forecasts(spark, data_dir).withColumn("forecast", floor_at_zero(F.col("forecast")))
     released = floored.withColumns(release_columns(F.col("forecast")))
     return OutputFolder(spark, output_dir).export("forecast_band", released)
-
-
-def handed_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planners' forecasts, each once, with null for one that is not a number."""
-    forecasts = read_table(spark, data_dir, "planner_forecasts")
-    return forecasts.withColumn("forecast", nan_to_null(F.col("forecast"))).distinct()

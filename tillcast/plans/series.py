@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import histories as packed
 from tillcast.operators.covariates import future_days, weekday_medians
+from tillcast.operators.quality import coverage
 from tillcast.operators.reports import DAY_KEY
 from tillcast.operators.series import COVARIATES, Scope, ScopeChoice, labelled, store_calendars
 from tillcast.operators.sizing import lookup_join
@@ -34,6 +35,11 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_calendars(read_table(spark, data_dir, "store_days"), ["sales", "customers"])
 
 
+def series_coverage(spark: SparkSession, data_dir: str, scope: ScopeChoice = "all") -> DataFrame:
+    """How much of every series was filled in rather than observed, which tells how far to trust its scores."""
+    return labelled(coverage(read_series(spark, data_dir, scope)))
+
+
 def rolling_stats(
     spark: SparkSession, data_dir: str, scope: ScopeChoice = "all", window: int = ROLLING_DAYS
 ) -> DataFrame:

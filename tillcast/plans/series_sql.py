@@ -45,6 +45,13 @@ WITH known AS (
 SELECT store, date, NOT is_imputed AS has_row, sales, customers FROM series
 """
 
+SERIES_COVERAGE = f"""
+WITH {SALES_SERIES}
+SELECT series_id, min(date) AS first_date, max(date) AS last_date, (max(date) - min(date) + 1)::INT AS n_days,
+    sum(gap)::INT AS n_imputed, max(gap)::INT AS longest_gap
+FROM (SELECT *, coalesce(date - lag(date) OVER ({_IN_ORDER}) - 1, 0) AS gap FROM known) GROUP BY series_id
+"""
+
 ROLLING_STATS = f"""
 WITH {SALES_SERIES}
 SELECT series_id, date, sales, if(day_no >= 30, avg(sales) OVER recent, NULL) AS roll_mean,

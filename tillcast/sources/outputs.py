@@ -31,6 +31,10 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def read(self, name: str) -> DataFrame:
+        """A Parquet table that an earlier job saved."""
+        return self.spark.read.parquet(self.path(name))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         rows.write.mode("overwrite").parquet(self.path(name))

@@ -9,7 +9,7 @@ from tillcast.functions.metrics import METRICS, error_measures, error_sums
 from tillcast.functions.retail import has_sales
 from tillcast.operators.features import FEATURES, enrich
 from tillcast.operators.reports import DAY_KEY, names_its_day, newest_reports
-from tillcast.plans.planners import handed_in
+from tillcast.plans.inputs import read_planner_forecasts
 from tillcast.plans.updates import quarantine_reports
 from tillcast.schemas import DAY_REPORT, STORE_DAY
 from tillcast.session import run_together
@@ -70,7 +70,7 @@ def stream_forecast_scores(
     reports for, which is how a correction takes back the error of the report that it replaces.
     """
     folder = OutputFolder(spark, output_dir)
-    forecasts = with_month(handed_in(spark, data_dir).where(F.isnotnull("forecast")))
+    forecasts = with_month(read_planner_forecasts(spark, data_dir).where(F.isnotnull("forecast")))
     sums = {name: "bigint" if name.startswith("n_") else "double" for name in error_sums()}
     actuals = monthly_table(folder, "reported_actuals", DAY_REPORT, DAY_KEY)
     errors = monthly_table(folder, "monthly_errors", {"model": "string", **sums})

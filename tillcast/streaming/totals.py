@@ -67,7 +67,7 @@ def stream_next_step_features(
 ) -> DataFrame:
     """Each store's lag features for the day after its latest, kept current however late a row comes.
 
-    Keeps ``next_step_features``. A store's row also holds the at most 29 ``recent`` days that can still matter.
+    Keeps ``next_step_features``. A store's row also holds the at most 28 ``recent`` days that can still matter.
     """
     folder = OutputFolder(spark, output_dir)
     table = store_table(folder, "next_step_features", NEXT_DAY | RECENT_DAYS)
@@ -87,13 +87,13 @@ def stream_next_step_features(
 def _features_and_recent_days(shares: DataFrame) -> DataFrame:
     """Features from partial daily sums, and the days they rest on.
 
-    Those are the days of the lookback and the one known day before it that anchors the gap filling. A store's last
-    date only moves forward, so no older day can be needed again.
+    Those are the days of the lookback and, if it opens with a gap, the known day before that. A store's last date
+    only moves forward, so no older day can be needed again.
     """
     in_order = in_date_order(SERIES)
     days = shares.groupBy("store", "date").agg(F.sum("total").alias("total"), F.sum("n_rows").alias("n_rows"))
     last = F.max("date").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    superseded = F.datediff(last, F.lead("date").over(in_order)) >= LOOKBACK_DAYS
+    superseded = F.lead("date").over(in_order) <= F.date_sub(last, LOOKBACK_DAYS - 1)
     needed = days.withColumn("superseded", superseded.eqNullSafe(True)).where(~F.col("superseded"))
     known = needed.withColumn("sales", F.col("total") / F.col("n_rows"))
     series = fill_gaps(known, SERIES, ["sales"], complete=["sales"])
