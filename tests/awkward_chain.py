@@ -114,7 +114,8 @@ def _sales_exports() -> list[str | None]:
 
 
 def _store_lists() -> list[str | None]:
-    lines = ['1,a,c,4580,9,2015,1,4,2017,"Jan,Apr"', '1, A ,é,120.25,,,1,,,"Feb,Dec"', '2,b,a,,,,0,,,""', ",a,a,1,,,0,,,"]
+    lines = ['1,a,c,4580,9,2015,1,4,2017,"Jan,Apr"', '1, A ,é,120.25,,,1,,,"Feb,Dec"', '2,b,a,,,,0,,,""']
+    lines += [",a,a,1,,,0,,,"]
     lines += [f"3,a,a,{distance},,,0,,," for distance in ("NaN", "1e3", "5.", ".5", "-12")] + ["4,a,a,1,,,1,,,Jan,Apr"]
     return ["\n".join([STORES_HEADER, *lines]), 'PromoInterval,Store,Promo2\r\n"Feb, May",3,1\r\n', STORES_HEADER, None]
 
@@ -145,7 +146,8 @@ def _planner_forecasts(random: np.random.Generator, store_ids: list[int]) -> lis
             shared = float(random.integers(-200, 3000)) / 2
             for number, model in enumerate(PLANNERS):
                 own = (None, float("nan"))[offset % 2] if random.random() < 0.05 else random.uniform(-50, 2000)
-                rows.append({"store": store, "model": model, "date": on(offset), "forecast": own if number > 1 else shared})
+                forecast = own if number > 1 else shared
+                rows.append({"store": store, "model": model, "date": on(offset), "forecast": forecast})
     return rows + rows[::5]
 
 

@@ -11,7 +11,7 @@ from tillcast.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "6g"})
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -25,7 +25,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Over a hundred stores, enough to judge accuracy."""
+    """Over a hundred stores, enough to measure accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -16,7 +16,7 @@ def test_the_result_can_be_saved(spark, tmp_path, out):
     assert spark.read.parquet(out).collect() == [(4,)]
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job", "."], ["list_stores", ".", "colour=red"], ["adf_test", ".", "7"]])
+@pytest.mark.parametrize("arguments", [["guess", "."], ["list_stores", ".", "colour=red"], ["adf_test", ".", "7"]])
 def test_mistakes_are_reported_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -27,6 +27,7 @@ def test_each_damaged_line_gets_the_first_reason_that_applies(spark):
         '"1","2019-01-01",""': None,
         "1,2019-01-01": "field_count",
         ",,x,": "field_count",
+        '1,2019-01-01,"5': "field_count",
         ",2019-01-01,x": "missing_key",
         '1,"",5': "missing_key",
         "1,2019-02-29,5": "bad_value",

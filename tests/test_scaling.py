@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.day_sets import number_days
 from tillcast.operators.sizing import lookup_join
-from tillcast.operators.summaries import number_days
 from tillcast.plans import backtests, diagnostics, exploration, forecasts, ingest, planners, series
 
 
@@ -20,7 +20,7 @@ def shuffle_keys(plan: str) -> list[str]:
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1]).alias("count")).collect()]
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()]
     return max(sizes) / sum(sizes)
 
 

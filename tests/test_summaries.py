@@ -26,7 +26,7 @@ def test_weighted_quantiles_match_numpy(spark):
         "wide": random.standard_cauchy(3000) * 1e6,
         "narrow": 1000 + random.random(500) / 1e3,
         "repeated": random.integers(-2, 3, 400).astype(float),
-        None: np.array([7.0]),
+        "single": np.array([7.0]),
     }
     table = pd.concat(pd.DataFrame({"key": key, "x": values}) for key, values in groups.items())
     table["times"] = random.integers(1, 5, len(table))
@@ -34,7 +34,7 @@ def test_weighted_quantiles_match_numpy(spark):
     results = exact_quantiles(spark.createDataFrame(table), ["key"], "x", levels, weight="times").collect()
     assert len(results) == len(groups)
     for row in results:
-        group = table[table.key.isna() if row.key is None else table.key == row.key]
+        group = table[table.key == row.key]
         expected = np.quantile(group.x.repeat(group.times), list(levels.values()))
         assert [row[name] for name in levels] == pytest.approx(expected, rel=1e-12)
 
@@ -126,7 +126,9 @@ def test_estimated_store_counts_are_close(spark, request, data):
 
 
 def test_repeated_rows_do_not_move_the_estimate_of_many_stores(spark):
-    rows = spark.range(60_000).selectExpr("id % 40000 * 7 AS store", "1 AS open", "date '2021-03-30' + int(id % 9) AS date")
-    once, twice = (sorted(estimate_open_stores(r).collect()) for r in (rows.coalesce(1), rows.union(rows).repartition(7)))
+    columns = ("id % 40000 * 7 AS store", "1 AS open", "date '2021-03-30' + int(id % 9) AS date")
+    rows = spark.range(60_000).selectExpr(*columns)
+    layouts = (rows.coalesce(1), rows.union(rows).repartition(7))
+    once, twice = (sorted(estimate_open_stores(layout).collect()) for layout in layouts)
     assert [row.stores_open for row in once] == [row.stores_open for row in twice]
     assert once[-1].stores_open == pytest.approx(40_000, rel=0.05)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.awkward_chain import FLAT, LONG_LIVED
 from tests.support import assert_same_rows, run_sql, sales_by_series
 from tillcast.models import BUILT_IN, Forecaster
-from tillcast.plans import analysis, backtests, backtests_sql, comparison, diagnostics_sql, exploration_sql, forecasts
+from tillcast.plans import analysis, backtests, backtests_sql, comparison, exploration_sql, forecasts
+from tillcast.plans.diagnostics_sql import WEEKLY_DECOMPOSITION
 from tillcast.plans.series_sql import ROLLING_STATS, STORE_SERIES
 
 METRICS = ["mae", "rmse", "mape", "rmspe"]
@@ -140,8 +141,8 @@ def test_the_export_is_replaced_and_has_a_band_and_recent_history(spark, small_d
 
 def test_every_request_is_answered_or_told_why_not(spark, awkward_dir, no_broadcast):
     series = sales_by_series(awkward_dir)
-    answers = comparison.serve_forecast_requests(spark, awkward_dir).toPandas().sort_values("step").groupby("request_id")
-    first_weeks = {}
+    served = comparison.serve_forecast_requests(spark, awkward_dir).toPandas()
+    answers, first_weeks = served.sort_values("step").groupby("request_id"), {}
     for request in run_sql(awkward_dir, "SELECT * EXCLUDE (requested_at) FROM forecast_requests").to_pylist():
         request_id, store, model, horizon = request.values()
         sales, answer = series.get("network" if store is None else f"store_{store}"), answers.get_group(request_id)
@@ -167,8 +168,8 @@ def test_band_coverage_counts_observed_holdout_days(spark, awkward_dir):
     days = result(forecasts.forecast_holt_winters, spark, awkward_dir).merge(filled[~filled.is_imputed])
     below, above = days.actual < 0.9 * days.forecast, days.actual > 1.1 * days.forecast
     weeks = pd.DataFrame({"below": below, "inside": ~below & ~above, "above": above}).groupby((days.step + 6) // 7)
-    expected = pd.concat([weeks.size(), weeks.mean()], axis=1)
-    np.testing.assert_allclose(backtests.band_coverage(spark, awkward_dir).orderBy("week").collect(), expected.reset_index())
+    expected = pd.concat([weeks.size(), weeks.mean()], axis=1).reset_index()
+    np.testing.assert_allclose(backtests.band_coverage(spark, awkward_dir).orderBy("week").collect(), expected)
 
 
 def test_the_network_analysis_publishes_every_table(spark, small_dir, out):
@@ -177,13 +178,14 @@ def test_the_network_analysis_publishes_every_table(spark, small_dir, out):
     assert_ranked(board, ["series_id"])
     traces = spark.read.parquet(f"{out}/overlay").toPandas().pivot(index="date", columns="trace", values="value")
     assert list(traces.train.notna()) == [True] * 90 + [False] * 28
-    np.testing.assert_allclose(board[METRICS], [measures(traces.actual[90:], traces[name][90:]) for name in board.model])
+    holdout = traces.tail(28)
+    np.testing.assert_allclose(board[METRICS], [measures(holdout.actual, holdout[name]) for name in board.model])
     for name, sql in (
         ("profile", exploration_sql.PROFILE),
         ("sales_box", exploration_sql.SALES_BOX),
         ("sales_by_store_segment", exploration_sql.SEGMENT_MEANS),
         ("series", f"FROM ({ROLLING_STATS}) WHERE series_id = 'network'"),
-        ("series", f"SELECT * EXCLUDE observed FROM ({diagnostics_sql.WEEKLY_DECOMPOSITION}) WHERE series_id = 'network'"),
+        ("series", f"SELECT * EXCLUDE observed FROM ({WEEKLY_DECOMPOSITION}) WHERE series_id = 'network'"),
     ):
         expected = run_sql(small_dir, sql)
         assert_same_rows(spark.read.parquet(f"{out}/{name}").select(expected.column_names), expected)

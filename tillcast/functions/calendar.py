@@ -51,8 +51,8 @@ def calendar_parts(date: Column, day_of_week: Column) -> dict[str, Column]:
     }
 
 
-def calendar_features(date: Column) -> dict[str, Column]:
-    """The calendar inputs of a forecaster, all of which follow from the date alone."""
-    weekday = iso_weekday(date)
-    parts = {"day_of_week": weekday, **calendar_parts(date, weekday)}
-    return {name: parts[name] for name in CALENDAR_FEATURES}
+def calendar_feature(name: str, date: Column | str) -> Column:
+    """One of the calendar inputs of a forecaster, all of which follow from the date alone."""
+    if name == "is_weekend":
+        return flag(iso_weekday(date) >= SATURDAY)
+    return {"day_of_week": iso_weekday, "month": F.month, "week_of_year": F.weekofyear, "day": F.dayofmonth}[name](date)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tillcast.functions.arrays import mean
-from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_features
+from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature
 from tillcast.models.base import Forecaster, steps
 from tillcast.models.boosting import Ensemble, boost
 from tillcast.operators.covariates import present, typical_ahead, with_typical_values
@@ -105,9 +105,12 @@ class BoostedTrees(Forecaster):
     def roll_forward(self, pooled: DataFrame, models: DataFrame) -> DataFrame:
         """Add ``prediction``. Each unclipped prediction becomes a lag of the next; covariates take typical values."""
         covariates = present(pooled)
-        dates = F.transform(steps(), lambda step: F.date_add(last_date(), step))
-        calendar = F.transform(dates, lambda date: F.struct(*(v.alias(k) for k, v in calendar_features(date).items())))
-        ahead = {name: typical_ahead(name) for name in covariates} | {name: calendar[name] for name in CALENDAR_FEATURES}
+
+        def calendar_ahead(name: str) -> Column:
+            return F.transform(steps(), lambda step: calendar_feature(name, F.date_add(last_date(), step)))
+
+        ahead = {name: typical_ahead(name) for name in covariates}
+        ahead |= {name: calendar_ahead(name) for name in CALENDAR_FEATURES}
         inputs = with_typical_values(pooled, covariates).select(
             *pooled.columns,
             F.when(n_days() >= self.min_days, F.slice(sales(), -LOOKBACK_DAYS, LOOKBACK_DAYS)).alias("recent"),

@@ -11,7 +11,7 @@ from tillcast.models.base import Forecaster
 from tillcast.operators.per_series import describe
 from tillcast.operators.series import SERIES
 from tillcast.session import run_together
-from tillcast.sources.storage import materialize, shared_dir
+from tillcast.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,5 @@ def run_models(histories: DataFrame, models: Sequence[Forecaster], keys: Sequenc
             log.exception("model %s failed", model.name)
             return model.outcome(assigned, F.lit(None), F.lit(describe(failure))).drop("history")
 
-    spark = histories.sparkSession
-    shared_dir(spark)
-    return reduce(DataFrame.unionByName, run_together(spark, (partial(attempt, model) for model in models)))
+    attempts = (partial(attempt, model) for model in models)
+    return reduce(DataFrame.unionByName, run_together(histories.sparkSession, attempts))

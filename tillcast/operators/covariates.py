@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import median_of_sorted
-from tillcast.functions.calendar import calendar_features, iso_weekday
+from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature, iso_weekday
 from tillcast.operators.histories import last_date, n_days, packed_columns
 from tillcast.operators.series import COVARIATES, SERIES
 from tillcast.options import WEEK
@@ -60,7 +60,7 @@ def future_days(histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
     covariates = present(histories)
     typical = with_typical_values(histories, covariates).withColumn("last_date", last_date())
     steps = typical.withColumn("step", F.explode(F.sequence(F.lit(1), "horizon")))
-    date = F.col("date")
-    inputs = {**calendar_features(date), **{name: typical_on(date, name) for name in covariates}}
+    inputs = {name: calendar_feature(name, "date") for name in CALENDAR_FEATURES}
+    inputs |= {name: typical_on(F.col("date"), name) for name in covariates}
     dated = steps.withColumn("date", F.date_add("last_date", "step"))
     return dated.withColumns(inputs).select(*keys, "date", "step", *inputs)

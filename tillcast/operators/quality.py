@@ -1,16 +1,18 @@
 """Where the sales history breaks the assumptions of the analysis."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import flag, iso_weekday
 from tillcast.functions.retail import MONTH_NAMES, is_open, promo2_months
+from tillcast.operators.day_sets import BLOCK_KEY, day_set, in_day_set, with_day_set
 from tillcast.operators.gaps import in_date_order
 from tillcast.operators.reports import DAY_KEY
 from tillcast.operators.series import SERIES
-from tillcast.operators.sizing import lookup_join
 
 # No holiday, public holiday, Easter and Christmas.
 HOLIDAY_CODES = ("0", "a", "b", "c")
@@ -20,8 +22,8 @@ LONG_CLOSURE_DAYS = 14
 def _rules() -> dict[str, Column]:
     flags_are_binary = F.col("open").isin(0, 1) & F.col("promo").isin(0, 1) & F.col("school_holiday").isin(0, 1)
     return {
-        "repeated_key": F.isnotnull("copies"),
-        "unlisted_store": F.isnull("listed"),
+        "repeated_key": in_day_set(),
+        "unlisted_store": F.col("unlisted"),
         "wrong_weekday": ~F.col("day_of_week").eqNullSafe(iso_weekday("date")),
         "bad_flag": ~flags_are_binary.eqNullSafe(True),
         "bad_holiday_code": ~F.col("state_holiday").isin(*HOLIDAY_CODES),
@@ -33,11 +35,13 @@ def _rules() -> dict[str, Column]:
 
 def offending_rows(days: DataFrame, stores: DataFrame) -> DataFrame:
     """The rows that break any rule, with the names of those ``rules``."""
-    repeated = days.groupBy(*DAY_KEY).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    checked = lookup_join(days, repeated, DAY_KEY, ["sales"])
-    checked = lookup_join(checked, stores.select("store", F.lit(True).alias("listed")), ["store"], ["date", "sales"])
-    broken = F.concat_ws(",", *(F.when(breach, name) for name, breach in _rules().items()))
-    return checked.where(broken != "").select(*days.columns, F.split(broken, ",").alias("rules"))
+    repeated = day_set(days.groupBy(*DAY_KEY).count().where(F.col("count") > 1))
+    unlisted = day_set(days).join(stores, "store", "left_anti").select(*BLOCK_KEY, F.lit(True).alias("unlisted"))
+    findings = repeated.unionByName(unlisted, allowMissingColumns=True).groupBy(*BLOCK_KEY)
+    checked = with_day_set(days, findings.agg(*(F.max(name).alias(name) for name in ("dates", "unlisted"))))
+    rules = _rules()
+    broken = F.array_compact(F.array(*(F.when(breach, name) for name, breach in rules.items())))
+    return checked.where(reduce(or_, rules.values())).select(*days.columns, broken.alias("rules"))
 
 
 def count_breaches(offenders: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.sizing import lookup_join
+from tillcast.operators.day_sets import day_set, in_day_set, with_day_set
 from tillcast.schemas import REPORT_STAMP
 
 DAY_KEY = ("store", "date")
@@ -39,7 +39,6 @@ def apply_reports(saved: DataFrame, reports: DataFrame) -> DataFrame:
     Rows that came from earlier reports keep their stamp and compete again. The result therefore does not depend on the
     order of the reports, their grouping into batches, or how often they are applied.
     """
-    reported_days = reports.where(names_its_day()).select(*DAY_KEY).distinct()
     history, earlier = saved.where(F.isnull("report_id")), saved.where(F.isnotnull("report_id"))
-    untouched = lookup_join(history, reported_days, DAY_KEY, ["sales"], "left_anti")
+    untouched = with_day_set(history, day_set(reports.where(names_its_day()))).where(~in_day_set()).drop("dates")
     return untouched.unionByName(newest_reports(earlier.unionByName(reports)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import retail
-from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_features
+from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature
 from tillcast.operators.gaps import fill_gaps
 from tillcast.operators.sizing import lookup_join
 
@@ -84,9 +84,8 @@ def regular_series(
     scope = Scope.of(scope)
     from_date = [name for name in covariates if name in CALENDAR_FEATURES]
     if from_date:
-        calendar = calendar_features(F.col("date"))
         series = regular_series(days, scope, [name for name in covariates if name not in from_date], stores)
-        return series.withColumns({name: calendar[name] for name in from_date})
+        return series.withColumns({name: calendar_feature(name, "date") for name in from_date})
 
     looks_up_promo2 = "promo2_active" in covariates and "promo2_active" not in days.columns
     if looks_up_promo2 and stores is None:

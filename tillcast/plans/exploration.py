@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.retail import has_sales, is_open
 from tillcast.operators import network, summaries
+from tillcast.operators.day_sets import number_days
 from tillcast.operators.quality import LONG_CLOSURE_DAYS, long_closures
 from tillcast.operators.sampling import sample_rows
 from tillcast.operators.series import network_shares, only_stores
@@ -55,7 +56,7 @@ def store_daily(
 ) -> DataFrame:
     """The trading days of the chosen stores, or of all, numbered in date order. Gaps stay gaps."""
     days = only_stores(_days(spark, data_dir), stores)
-    return summaries.number_days(days if keep_closed else days.where(is_open()))
+    return number_days(days if keep_closed else days.where(is_open()))
 
 
 def network_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ known AS (
 BASELINE_HOLDOUT = f"""
 holdout AS (
     SELECT test.*, test.day_no - (test.n - 28) AS step, test.sales AS actual, train.sales AS forecast
-    FROM series AS test JOIN series AS train
-        ON train.series_id = test.series_id AND train.day_no = {repeated_day("test.n - 28", "test.day_no - test.n + 28")}
+    FROM series AS test JOIN series AS train ON train.series_id = test.series_id
+        AND train.day_no = {repeated_day("test.n - 28", "test.day_no - test.n + 28")}
     WHERE test.n > 28 AND test.day_no > test.n - 28
 )"""

@@ -54,11 +54,10 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     Rewrites the months that have reports, and the rows with a stand-in distance if the median has moved. A change to
     the store list itself calls for a rebuild instead.
     """
-    table = feature_table(OutputFolder(spark, output_dir))
+    table, stores = feature_table(OutputFolder(spark, output_dir)), read_table(spark, data_dir, "stores")
     if not table.exists():
-        build_feature_table(table, data_dir)
-    saved, stores = table.read(), read_table(spark, data_dir, "stores")
-    reports = read_table(spark, data_dir, "day_reports").where(names_its_day())
+        build_feature_table(table, read_table(spark, data_dir, "store_days"), stores)
+    saved, reports = table.read(), read_table(spark, data_dir, "day_reports").where(names_its_day())
     changes = mark_unknown_distance(enrich(reports, stores))
 
     touched = table.touched_by(changes)
@@ -75,20 +74,22 @@ def refresh_store_forecasts(
 ) -> DataFrame:
     """The nightly run: replace the published baseline forecasts of the stores that have reports, and keep the others.
 
-    Keeps ``store_forecasts`` with one row per store; its forecast is null once reports have closed all its days.
+    Keeps ``store_forecasts`` with one row per store; its forecast is null once reports have closed all its days. The
+    day reports must include all that are not yet part of the store days.
     """
 
-    def baseline(days: DataFrame) -> DataFrame:
-        forecasts = SeasonalNaive().forecast(look_ahead(pack(regular_series(days, "stores")), horizon))
+    def baseline(series: DataFrame) -> DataFrame:
+        forecasts = SeasonalNaive().forecast(look_ahead(pack(series), horizon))
         return forecasts.select("store", "last_date", "horizon", "forecast")
 
     table = store_table(OutputFolder(spark, output_dir), "store_forecasts", STORE_FORECAST)
     history, reports = (read_table(spark, data_dir, name) for name in ("store_days", "day_reports"))
     if not table.exists():
-        table.create(with_bucket(baseline(history)).withColumn("refreshed", F.lit(False)))
+        table.create(with_bucket(baseline(regular_series(history, "stores"))).withColumn("refreshed", F.lit(False)))
 
     def replace(saved: DataFrame, reported: DataFrame) -> DataFrame:
-        fresh = reported.join(baseline(apply_reports(as_unreported(history), reports)), "store", "left")
+        merged = regular_series(apply_reports(as_unreported(history), reports), "stores")
+        fresh = reported.join(baseline(merged.join(reported, "store", "left_semi")), "store", "left")
         return saved.join(reported, "store", "left_anti").unionByName(fresh.withColumn("refreshed", F.lit(True)))
 
     table.merge(with_bucket(reports.where(names_its_day()).select("store").distinct()), replace)

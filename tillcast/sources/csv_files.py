@@ -20,8 +20,9 @@ LINE_PLACE = {"file_id": "bigint", "line_no": "int"}
 REJECTED_LINE = {**LINE_PLACE, "reason": "string", "line": "string"}
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# One field and the comma after it. Group 2 is the field without its enclosing quotes.
-FIELD = r'("?)((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)\1,'
+# One field and the comma after it. Group 2 is the field without its enclosing quotes. Matching ends at a quote that is
+# never closed, so a line that was cut inside one comes out short.
+FIELD = r'\G("?+)((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)\1,'
 # What a readable value of each type looks like. Casts alone would also let through "1.5", " 7" and "2019-2".
 READABLE = {
     "int": r"-?[0-9]+",

@@ -4,8 +4,6 @@ Each table must have one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_, or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -58,28 +56,19 @@ class PartitionedTable:
 
     def touched_by(self, changes: DataFrame) -> Column:
         """A filter for the partitions that hold any of the changes. Only the partitions' names are collected."""
-        partitions = changes.select(*self.partition_by).distinct().collect()
-        *outer, inner = self.partition_by
-        values: dict[tuple, list] = {}
-        for *parents, value in partitions:
-            values.setdefault(tuple(parents), []).append(value)
-        matches = (
-            reduce(and_, (F.col(name) == parent for name, parent in zip(outer, parents)), F.col(inner).isin(chosen))
-            for parents, chosen in values.items()
-        )
-        return reduce(or_, matches, F.lit(False))
+        partition = F.concat_ws("/", *self.partition_by)
+        return partition.isin([name for (name,) in changes.select(partition).distinct().collect()])
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: str | None = None
-    ) -> None:
-        """Replace the partitions that the changes touch by ``combine(their saved rows, changes)``.
+    ) -> Column:
+        """Replace the partitions that the changes touch by ``combine(their saved rows, changes)``; return their filter.
 
         A change with an id takes effect once however often it is replayed, so ``combine`` may add things up.
         """
-        saved = self.read()
-        if self.exists():
-            saved = saved.where(self.touched_by(changes))
-        self.update(combine(saved, changes), change_id)
+        touched = self.touched_by(changes) if self.exists() else F.lit(True)
+        self.update(combine(self.read().where(touched), changes), change_id)
+        return touched
 
     def update(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Replace every partition that occurs in ``rows``, which may be computed from the table itself."""

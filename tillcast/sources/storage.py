@@ -1,10 +1,12 @@
 """The cluster's shared folder, and the few file operations that the DataFrame API lacks."""
 
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+_CHOOSING_SHARED_DIR = threading.Lock()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -13,12 +15,13 @@ def shared_dir(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_DIR_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillcast-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_SHARED_DIR:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(SHARED_DIR_SETTING, None)
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillcast-"))
+        return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

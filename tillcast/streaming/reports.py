@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import METRICS, error_measures, error_sums
@@ -80,10 +80,10 @@ def stream_forecast_scores(
         return totals.withColumns(error_measures()).select("model", "n_days", *METRICS)
 
     def rescore(reports: DataFrame, batch_id: int) -> None:
-        _keep_newest(actuals, reports, batch_id)
-        months = with_month(reports.where(names_its_day())).select("year_month").distinct()
-        touched = actuals.touched_by(months)
-        known = actuals.read().where(touched & has_sales()).select(*DAY_KEY, F.col("sales").alias("actual"))
+        touched = _keep_newest(actuals, reports, batch_id)
+        current = actuals.read().where(touched)
+        months = current.select("year_month").distinct()
+        known = current.where(has_sales()).select(*DAY_KEY, F.col("sales").alias("actual"))
         pairs = forecasts.where(touched).join(known, list(DAY_KEY))
         monthly = pairs.groupBy("year_month", "model").agg(*(sum_.alias(name) for name, sum_ in error_sums().items()))
         # A row without a model makes sure that a month is replaced even if its last scored day was withdrawn.
@@ -94,6 +94,6 @@ def stream_forecast_scores(
     return scores()
 
 
-def _keep_newest(table: PartitionedTable, reports: DataFrame, batch_id: int) -> None:
+def _keep_newest(table: PartitionedTable, reports: DataFrame, batch_id: int) -> Column:
     changes = with_month(reports.where(names_its_day()))
-    table.merge(changes, lambda saved, new: newest_reports(saved.unionByName(new)), str(batch_id))
+    return table.merge(changes, lambda saved, new: newest_reports(saved.unionByName(new)), str(batch_id))

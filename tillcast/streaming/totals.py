@@ -33,10 +33,12 @@ def stream_network_daily(
     blocks = monthly_table(folder, "network_blocks", STORE_BLOCK)
     totals = monthly_table(folder, "network_daily", NETWORK_DAY, ["date"])
 
+    def add_up(saved: DataFrame, new: DataFrame) -> DataFrame:
+        return with_month(combine_blocks(saved.unionByName(new)))
+
     def add(days: DataFrame, batch_id: int) -> None:
-        arrived = with_month(store_blocks(days))
-        blocks.merge(arrived, lambda saved, new: with_month(combine_blocks(saved.unionByName(new))), str(batch_id))
-        totals.overwrite_partitions(with_month(total_blocks(blocks.read().where(blocks.touched_by(arrived)))))
+        touched = blocks.merge(with_month(store_blocks(days)), add_up, str(batch_id))
+        totals.overwrite_partitions(with_month(total_blocks(blocks.read().where(touched))))
 
     catch_up(read_stream(spark, data_dir, "store_days", files_per_batch), folder, "network_daily", add)
     return totals.read().select(*NETWORK_DAY)
