@@ -38,15 +38,16 @@ def stop_while_swapping(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(PartitionedTable, "_write", lose_partitions)
 
 
-def stop_before_marker(patch: pytest.MonkeyPatch, folder: str) -> None:
-    touch = Location.touch
+def stop_while_staging(patch: pytest.MonkeyPatch) -> None:
+    """Stop before the staged copy of an update is marked as complete."""
+    write = Location.write
 
-    def touch_or_stop(marker: Location) -> None:
-        if folder in str(marker):
+    def write_or_stop(marker: Location, text: str = "") -> None:
+        if "_staged" in str(marker):
             raise Stopped
-        touch(marker)
+        write(marker, text)
 
-    patch.setattr(Location, "touch", touch_or_stop)
+    patch.setattr(Location, "write", write_or_stop)
 
 
 def files_by_month(out: str, table: str) -> dict[str, set[str]]:
@@ -55,7 +56,7 @@ def files_by_month(out: str, table: str) -> dict[str, set[str]]:
 
 @pytest.mark.parametrize("job", UPDATES)
 def test_an_update_that_stopped_midway_is_finished_by_the_next_run(spark, awkward_dir, out, monkeypatch, job):
-    for stop in (lambda patch: stop_before_marker(patch, "_staged"), stop_while_swapping):
+    for stop in (stop_while_staging, stop_while_swapping):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             stop(patch)
             job(spark, awkward_dir, out)

@@ -193,6 +193,14 @@ def test_falling_sales_stop_at_zero_and_short_series_say_why(spark, name):
     assert rows[3].forecast is None and "too short" in rows[3].error
 
 
+@pytest.mark.parametrize("name", [*FITTED, "boosted_trees"])
+def test_an_infinite_value_harms_only_its_own_series(spark, name):
+    series = {1: weekly_sales(90), 2: np.r_[weekly_sales(89), np.inf]}
+    rows = by_store(BUILT_IN.create(name).forecast(look_ahead(histories_of(spark, series).coalesce(1), 7)))
+    assert rows[1].forecast == pytest.approx(weekly_sales(97, noise=0)[90:], rel=0.1)
+    assert rows[2].forecast is None and rows[2].error
+
+
 @pytest.mark.parametrize(
     "name, options",
     [

@@ -25,12 +25,6 @@ def sample_std(values: Column, centre: Column) -> Column:
     return F.sqrt(F.try_divide(total(squares), F.size(values) - 1))
 
 
-def median_of_sorted(values: Column) -> Column:
-    """The middle value, or the mean of the middle two; null for none."""
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
-
-
 def differences(values: Column) -> Column:
     """The change from each value to the next."""
     length = F.greatest(F.size(values) - 1, F.lit(0))

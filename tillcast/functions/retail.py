@@ -13,12 +13,12 @@ LARGEST_INT = 2**31 - 1
 
 def is_open() -> Column:
     """The store traded, whatever it sold."""
-    return F.col("open") == 1
+    return F.expr("open = 1")
 
 
 def has_sales() -> Column:
     """The store traded and its sales are known."""
-    return is_open() & F.col("sales").isNotNull()
+    return F.expr("open = 1 AND sales IS NOT NULL")
 
 
 def promo_label(promo: str = "promo") -> Column:
@@ -38,9 +38,9 @@ def state_holiday_flag() -> Column:
 
 def competition_open_months() -> Column:
     """Months since the nearest competitor opened, never negative. An unknown year or month is the day's own."""
-    years = F.coalesce(F.year("date") - F.col("competition_open_since_year").cast("long"), F.lit(0))
-    months = F.coalesce(F.month("date") - F.col("competition_open_since_month").cast("long"), F.lit(0))
-    return F.least(F.greatest(years * 12 + months, F.lit(0)), F.lit(LARGEST_INT)).cast("int")
+    years = "coalesce(year(date) - bigint(competition_open_since_year), 0)"
+    months = "coalesce(month(date) - bigint(competition_open_since_month), 0)"
+    return F.expr(f"int(least(greatest(12 * {years} + {months}, 0), {LARGEST_INT}))")
 
 
 def promo2_months() -> Column:
@@ -49,14 +49,11 @@ def promo2_months() -> Column:
     Names must match exactly, so ``Sept`` and `` May`` count for nothing. The list is decoded once per store, which
     leaves a single bit test for each of its days.
     """
+    month_bit = f"shiftleft(1, find_in_set(name, '{','.join(MONTH_NAMES)}'))"
+    months = f"aggregate(split(promo_interval, ','), 0, (months, name) -> months | {month_bit})"
+    return F.expr(f"IF(promo2 = 1, {months}, NULL)")
 
-    def add_month(months: Column, name: Column) -> Column:
-        number = F.find_in_set(name, F.lit(",".join(MONTH_NAMES)))
-        return months.bitwiseOR(F.call_function("shiftleft", F.lit(1), number))
 
-    return F.when(F.col("promo2") == 1, F.aggregate(F.split("promo_interval", ","), F.lit(0), add_month))
-
-
-def promo2_active(months: Column | str) -> Column:
-    """1 if the day's month is in the store's :func:`promo2_months`."""
-    return flag(F.bit_get(months, F.month("date")) == 1)
+def promo2_active() -> Column:
+    """1 if the day's month is among those in the column :func:`promo2_months`."""
+    return F.expr("IF(bit_get(promo2_months, month(date)) = 1, 1, 0)")

@@ -52,8 +52,3 @@ class Forecaster(ABC):
         described = {"model": F.lit(self.name), "n_train": n_days(), "last_date": last_date(), "error": error}
         forecast = F.when(F.isnull("error"), values).cast("array<double>")
         return histories.withColumns(described).withColumn("forecast", forecast)
-
-
-def steps() -> Column:
-    """1 to the row's ``horizon``."""
-    return F.sequence(F.lit(1), "horizon")

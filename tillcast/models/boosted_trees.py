@@ -17,10 +17,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tillcast.functions.arrays import mean
 from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature
-from tillcast.models.base import Forecaster, steps
+from tillcast.models.base import Forecaster
 from tillcast.models.boosting import Ensemble, boost
 from tillcast.operators.covariates import present, typical_ahead, with_typical_values
-from tillcast.operators.histories import last_date, n_days, sales, supervised_rows
+from tillcast.operators.histories import last_date, n_days, sales, steps, supervised_rows
 from tillcast.operators.series import COVARIATES, SERIES
 from tillcast.operators.windows import LAG_FEATURES, LAGS, LOOKBACK_DAYS, WIDTHS
 from tillcast.options import require_count
@@ -79,24 +79,29 @@ class BoostedTrees(Forecaster):
         level = mean(F.transform(sales(), lambda value: F.abs(value)))
         scaled = materialize(histories.withColumn("scale", F.coalesce(F.nullifzero(level), F.lit(1.0))))
         fold = F.col("fold") if "fold" in histories.columns else F.lit(0)
-        per_fold = scaled.groupBy(fold.alias("fold")).agg(F.count(keys[0]).alias("n_series"))
-        last_fold, n_series = per_fold.agg(F.max("fold"), F.max("n_series")).fillna(0).first()
-        shared = max(1, math.ceil(n_series / self.pool_size))
-        hashed = F.pmod(F.xxhash64(F.lit(self.seed), *keys), F.lit(shared))
-        pool = fold * (shared + 1) + F.when(F.isnull(keys[0]), shared).otherwise(hashed)
-        cores = histories.sparkSession.sparkContext.defaultParallelism
-        tasks = min((last_fold + 1) * (shared + 1), cores * TASKS_PER_CORE)
+        n_series = dict(scaled.groupBy(fold.alias("fold")).agg(F.count(keys[0])).collect())
+
+        # Within a fold, the hashed pools are numbered first and the network's comes last.
+        hashed_pools = max(1, math.ceil(max(n_series.values(), default=0) / self.pool_size))
+        hashed = F.pmod(F.xxhash64(F.lit(self.seed), *keys), F.lit(hashed_pools))
+        pool = fold * (hashed_pools + 1) + F.when(F.isnull(keys[0]), hashed_pools).otherwise(hashed)
+        n_pools = (max(n_series, default=0) + 1) * (hashed_pools + 1)
+        tasks = min(n_pools, histories.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)
         return scaled.withColumn("pool", pool.cast("int")).repartitionById(tasks, "pool")
 
     def training_rows(self, pooled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-        """The complete rows of every pool. They are unpacked where the pool already is, so they are never shuffled."""
-        return supervised_rows(pooled, ["pool", *keys, "scale"])
+        """The complete rows of every pool. They are unpacked where the pool already is, so they are never shuffled.
+
+        A series with an infinite value is left out, since it would spoil the model for all others in its pool.
+        """
+        return supervised_rows(pooled.where(F.col("scale") < math.inf), ["pool", *keys, "scale"])
 
     def fit(self, pooled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """One row per pool with its trees and their feature names: a table that can be saved and used later."""
         names = [*LAG_FEATURES, *present(pooled, COVARIATES + CALENDAR_FEATURES)]
-        train = partial(_train, keys, names, (self.trees, self.depth, self.learning_rate))
-        return self.training_rows(pooled, keys).groupBy("pool").applyInArrow(lambda rows: train(rows), ddl(MODEL))
+        learn = partial(boost, trees=self.trees, depth=self.depth, learning_rate=self.learning_rate)
+        pools = self.training_rows(pooled, keys).groupBy("pool")
+        return pools.applyInArrow(lambda rows: _train(rows, keys, names, learn), ddl(MODEL))
 
     def apply(self, rows: DataFrame, models: DataFrame) -> DataFrame:
         """Add ``fitted``, the prediction for each row of features. A feature that the rows lack counts as 0."""
@@ -134,9 +139,10 @@ def _with_model(rows: DataFrame, models: DataFrame, compute: PoolRoutine, added:
     return pools.applyInArrow(append, StructType([*rows.schema, added]))
 
 
-def _train(keys: Sequence[str], names: Sequence[str], settings: tuple, rows: pa.Table) -> pa.Table:
+def _train(rows: pa.Table, keys: Sequence[str], names: Sequence[str], learn: Callable[..., Ensemble]) -> pa.Table:
+    """One pool's row of the model table. The fixed order of the rows makes a retried task give the same trees."""
     rows = rows.sort_by([(name, "ascending") for name in (*keys, "date")])
-    model = boost(_feature_matrix(rows, names), rows["sales"].to_numpy() / rows["scale"].to_numpy(), *settings)
+    model = learn(_feature_matrix(rows, names), rows["sales"].to_numpy() / rows["scale"].to_numpy())
     trees = (model.features.astype(np.int32), model.thresholds, model.leaves)
     return pa.table([rows["pool"][:1], [names], [model.base], *([list(part)] for part in trees)], list(MODEL))
 
@@ -177,13 +183,13 @@ def _roll(members: pa.Table, model: pa.Table) -> pa.Array:
     path = np.hstack([np.stack(ready["recent"].to_numpy()) / scale, np.zeros(wanted.shape)])
     lag_columns = [names.index(name) for name in LAG_FEATURES]
     for step in range(wanted.shape[1]):
-        features[:, step, lag_columns] = lag_features(path[:, step : step + LOOKBACK_DAYS])
+        features[:, step, lag_columns] = _lag_features(path[:, step : step + LOOKBACK_DAYS])
         path[:, step + LOOKBACK_DAYS] = ensemble.predict(features[:, step])
     predictions = (values[:horizon] for values, horizon in zip(path[:, LOOKBACK_DAYS:] * scale, horizons))
     return pa.array([next(predictions) if flag else None for flag in is_ready.to_pylist()], pa.list_(pa.float64()))
 
 
-def lag_features(recent: np.ndarray) -> np.ndarray:
+def _lag_features(recent: np.ndarray) -> np.ndarray:
     """The lag features of the next day, from one row of recent sales per series."""
     frames = [recent[:, -width:] for width in WIDTHS]
     rolling = [statistic for frame in frames for statistic in (frame.mean(axis=1), frame.std(axis=1, ddof=1))]

@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.base import Forecaster, steps
+from tillcast.models.base import Forecaster
 from tillcast.models.least_squares import minimise, one_step_errors
-from tillcast.operators.histories import n_days, sales
+from tillcast.operators.histories import n_days, sales, steps
 from tillcast.operators.per_series import map_blocks
 from tillcast.options import WEEK, require_count
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import value_or_last
-from tillcast.models.base import Forecaster, steps
-from tillcast.operators.histories import n_days, sales
+from tillcast.models.base import Forecaster
+from tillcast.operators.histories import n_days, sales, steps
 from tillcast.options import WEEK, require_count
 
 

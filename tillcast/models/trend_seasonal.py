@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import total
-from tillcast.models.base import Forecaster, steps
+from tillcast.models.base import Forecaster
 from tillcast.operators.covariates import present, typical_on, with_typical_values
-from tillcast.operators.histories import last_date, sales
+from tillcast.operators.histories import last_date, sales, steps
 from tillcast.operators.per_series import map_series
 from tillcast.operators.series import SERIES
 from tillcast.options import require_count

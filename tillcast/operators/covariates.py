@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import median_of_sorted
 from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature, iso_weekday
-from tillcast.operators.histories import last_date, n_days, packed_columns
+from tillcast.operators.histories import last_date, n_days, packed_columns, steps
 from tillcast.operators.series import COVARIATES, SERIES
 from tillcast.options import WEEK
 
@@ -19,16 +18,16 @@ def present(histories: DataFrame, wanted: Sequence[str] = COVARIATES) -> list[st
 
 def with_typical_values(histories: DataFrame, covariates: Sequence[str]) -> DataFrame:
     """Add ``typical_<covariate>``: seven exact medians, Monday's first, each null if that weekday has no value."""
+    first = f"pmod(weekday - weekday(first_date), {WEEK})"
+    positions = f"sequence({first}, {first} + size(history.sales), {WEEK})"
+    middle = "(get(known, (size(known) - 1) DIV 2) + get(known, size(known) DIV 2)) / 2"
 
-    def medians(values: Column) -> Column:
-        def sorted_values_on(weekday: Column) -> Column:
-            first = F.pmod(weekday - F.weekday("first_date"), F.lit(WEEK))
-            positions = F.sequence(first, first + F.size(values), F.lit(WEEK))
-            return F.sort_array(F.array_compact(F.transform(positions, lambda position: F.get(values, position))))
+    def medians(name: str) -> Column:
+        sorted_values = f"sort_array(array_compact(transform({positions}, day -> get(history.{name}, day))))"
+        by_weekday = f"transform(sequence(0, {WEEK - 1}), weekday -> {sorted_values})"
+        return F.expr(f"transform({by_weekday}, known -> {middle})")
 
-        return F.transform(F.transform(F.sequence(F.lit(0), F.lit(WEEK - 1)), sorted_values_on), median_of_sorted)
-
-    return histories.withColumns({f"typical_{name}": medians(F.col("history")[name]) for name in covariates})
+    return histories.withColumns({f"typical_{name}": medians(name) for name in covariates})
 
 
 def typical_on(date: Column, name: str) -> Column:
@@ -59,8 +58,8 @@ def future_days(histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
     """One row per ``step`` of each history's ``horizon``, with its calendar features and typical covariates."""
     covariates = present(histories)
     typical = with_typical_values(histories, covariates).withColumn("last_date", last_date())
-    steps = typical.withColumn("step", F.explode(F.sequence(F.lit(1), "horizon")))
+    days = typical.withColumn("step", F.explode(steps()))
     inputs = {name: calendar_feature(name, "date") for name in CALENDAR_FEATURES}
     inputs |= {name: typical_on(F.col("date"), name) for name in covariates}
-    dated = steps.withColumn("date", F.date_add("last_date", "step"))
+    dated = days.withColumn("date", F.date_add("last_date", "step"))
     return dated.withColumns(inputs).select(*keys, "date", "step", *inputs)

@@ -20,15 +20,23 @@ MIN_FOLD_HORIZONS = 4
 
 
 def sales() -> Column:
+    """The history's daily sales as an array."""
     return F.col("history.sales")
 
 
 def n_days() -> Column:
-    return F.size(sales())
+    """The length of the history."""
+    return F.expr("size(history.sales)")
 
 
 def last_date() -> Column:
-    return F.date_add("first_date", n_days() - 1)
+    """The history's last day; for an empty one, the day before it would start."""
+    return F.expr("date_add(first_date, size(history.sales) - 1)")
+
+
+def steps() -> Column:
+    """1 to the row's ``horizon``: how many days after :func:`last_date` each forecast lies."""
+    return F.expr("sequence(1, horizon)")
 
 
 def packed_columns(histories: DataFrame) -> list[str]:
@@ -39,13 +47,13 @@ def packed_columns(histories: DataFrame) -> list[str]:
 def pack(series: DataFrame, columns: Sequence[str] = ("sales",), keys: Sequence[str] = SERIES) -> DataFrame:
     """One history row per regular series."""
     days = series.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("date", *columns))).alias("days"))
-    history = F.struct(*(F.col("days")[name].alias(name) for name in columns))
-    return days.select(*keys, F.col("days")[0]["date"].alias("first_date"), history.alias("history"))
+    history = F.struct(*(F.expr(f"days.{name} AS {name}") for name in columns))
+    return days.select(*keys, F.expr("days[0].date AS first_date"), history.alias("history"))
 
 
 def unpack(histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per day again."""
-    days = F.arrays_zip(*(F.col("history")[name].alias(name) for name in packed_columns(histories)))
+    days = F.arrays_zip(*(F.expr(f"history.{name} AS {name}") for name in packed_columns(histories)))
     rows = histories.select(*keys, "first_date", F.posexplode(days).alias("position", "values"))
     return rows.select(*keys, F.date_add("first_date", "position").alias("date"), "values.*")
 
@@ -58,7 +66,7 @@ def look_ahead(histories: DataFrame, horizon: int) -> DataFrame:
 def cut(histories: DataFrame, n_train: Column, horizon: Column) -> DataFrame:
     """Keep the first ``n_train`` days as the history, and the sales of the next ``horizon`` days as ``actual``."""
     sized = histories.withColumns({"n_train": n_train, "horizon": horizon})
-    kept = (F.slice(F.col("history")[name], 1, F.col("n_train")).alias(name) for name in packed_columns(histories))
+    kept = (F.expr(f"slice(history.{name}, 1, n_train) AS {name}") for name in packed_columns(histories))
     actual = F.slice(sales(), F.col("n_train") + 1, F.col("horizon"))
     return sized.withColumns({"history": F.struct(*kept), "actual": actual}).drop("n_train")
 

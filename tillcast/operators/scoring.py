@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import tail
 from tillcast.functions.metrics import METRICS, error_measures, error_sums
-from tillcast.operators.histories import last_date, n_days, sales
+from tillcast.operators.histories import last_date, n_days, sales, steps
 from tillcast.operators.series import SERIES
 from tillcast.options import BACKTEST_CONTEXT_DAYS
 
 
 def forecast_days(forecasts: DataFrame) -> DataFrame:
     """A forecaster's output as one row per ``step`` and ``date``, with ``forecast`` and any ``actual`` as numbers."""
-    steps = forecasts.withColumn("step", F.explode(F.sequence(F.lit(1), "horizon")))
+    days = forecasts.withColumn("step", F.explode(steps()))
     values = {name: F.get(name, F.col("step") - 1) for name in ("actual", "forecast") if name in forecasts.columns}
-    return steps.withColumns({"date": F.date_add("last_date", "step"), **values})
+    return days.withColumns({"date": F.date_add("last_date", "step"), **values})
+
+
+def sum_errors(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The error sums per group of rows with an ``actual`` and a ``forecast``."""
+    return pairs.groupBy(*keys).agg(*(total.alias(name) for name, total in error_sums().items()))
 
 
 def score_days(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_days`` and the four error measures per group of rows with an ``actual`` and a ``forecast``."""
-    sums = pairs.groupBy(*keys).agg(*(total.alias(name) for name, total in error_sums().items()))
-    return sums.withColumns(error_measures()).select(*keys, "n_days", *METRICS)
+    """``n_days`` and the four error measures per group of such rows."""
+    return sum_errors(pairs, keys).withColumns(error_measures()).select(*keys, "n_days", *METRICS)
 
 
 def score_forecasts(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:

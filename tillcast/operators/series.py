@@ -56,7 +56,7 @@ def only_stores(days: DataFrame, store_ids: Sequence[int] | None) -> DataFrame:
 
 def series_id() -> Column:
     """``network`` or ``store_<id>``."""
-    return F.coalesce(F.concat(F.lit("store_"), F.col("store").cast("string")), F.lit("network"))
+    return F.expr("coalesce('store_' || store, 'network')")
 
 
 def labelled(rows: DataFrame, *columns: str | Column) -> DataFrame:
@@ -81,32 +81,10 @@ def regular_series(
     ``days`` may be raw store days or the feature table. Raw days need ``stores`` for ``promo2_active``. Calendar
     features may be named among the covariates; they are taken from the date instead of being filled.
     """
-    scope = Scope.of(scope)
-    from_date = [name for name in covariates if name in CALENDAR_FEATURES]
-    if from_date:
-        series = regular_series(days, scope, [name for name in covariates if name not in from_date], stores)
-        return series.withColumns({name: calendar_feature(name, "date") for name in from_date})
-
-    looks_up_promo2 = "promo2_active" in covariates and "promo2_active" not in days.columns
-    if looks_up_promo2 and stores is None:
-        raise ValueError("promo2_active needs the stores table")
-    if "state_holiday_flag" in covariates and "state_holiday_flag" not in days.columns:
-        days = days.withColumn("state_holiday_flag", retail.state_holiday_flag())
-
-    parts = []
-    if scope.stores:
-        parts.append(_store_observations(only_stores(days, scope.store_ids), covariates))
-    if scope.network:
-        parts.append(_network_observations(_with_promo2(days, stores) if looks_up_promo2 else days, covariates))
-    known = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
-
-    if looks_up_promo2 and scope.stores:
-        # Joined this late, the stores meet one row per day and share the shuffle that gap filling needs anyway.
-        own = retail.promo2_active("promo2_months")
-        value = F.coalesce("promo2_active", own) if scope.network else own
-        known = known.join(_promo2_months(stores), "store", "left").withColumn("promo2_active", value)
-    columns = ["sales", *covariates]
-    return fill_gaps(known.select("store", "date", *columns), SERIES, columns, complete=NEVER_NULL)
+    observed = [name for name in covariates if name not in CALENDAR_FEATURES]
+    known = _known_days(days, Scope.of(scope), observed, stores).select("store", "date", "sales", *observed)
+    series = fill_gaps(known, SERIES, ["sales", *observed], complete=NEVER_NULL)
+    return series.withColumns({name: calendar_feature(name, "date") for name in covariates if name not in observed})
 
 
 def network_shares(days: DataFrame, stores: DataFrame) -> DataFrame:
@@ -131,6 +109,27 @@ def store_calendars(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     return filled.select("store", "date", (~F.col("is_imputed")).alias("has_row"), *columns)
 
 
+def _known_days(days: DataFrame, scope: Scope, covariates: Sequence[str], stores: DataFrame | None) -> DataFrame:
+    looks_up_promo2 = "promo2_active" in covariates and "promo2_active" not in days.columns
+    if looks_up_promo2 and stores is None:
+        raise ValueError("promo2_active needs the stores table")
+    if "state_holiday_flag" in covariates and "state_holiday_flag" not in days.columns:
+        days = days.withColumn("state_holiday_flag", retail.state_holiday_flag())
+
+    parts = []
+    if scope.stores:
+        parts.append(_store_observations(only_stores(days, scope.store_ids), covariates))
+    if scope.network:
+        parts.append(_network_observations(_with_promo2(days, stores) if looks_up_promo2 else days, covariates))
+    known = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+    if not (looks_up_promo2 and scope.stores):
+        return known
+
+    # Joined this late, the stores meet one row per day and share the shuffle that gap filling needs anyway.
+    promo2 = F.coalesce("promo2_active", retail.promo2_active()) if scope.network else retail.promo2_active()
+    return known.join(_promo2_months(stores), "store", "left").withColumn("promo2_active", promo2)
+
+
 def _store_observations(days: DataFrame, covariates: Sequence[str]) -> DataFrame:
     means = (F.avg(name).alias(name) for name in ("sales", *covariates) if name in days.columns)
     return days.where(retail.has_sales()).groupBy("store", "date").agg(*means)
@@ -138,15 +137,15 @@ def _store_observations(days: DataFrame, covariates: Sequence[str]) -> DataFrame
 
 def _network_observations(days: DataFrame, covariates: Sequence[str]) -> DataFrame:
     rows = days if covariates else days.where(retail.has_sales())
-    sales = F.sum(F.when(retail.is_open(), F.col("sales").cast("double"))).alias("sales")
+    sales = F.expr("sum(double(sales)) FILTER (WHERE open = 1) AS sales")
     totals = rows.groupBy("date").agg(sales, *map(_share, covariates)).where(F.isnotnull("sales"))
-    return totals.select(F.lit(None).cast("long").alias("store"), "*")
+    return totals.selectExpr("bigint(NULL) AS store", "*")
 
 
 def _share(name: str) -> Column:
     """Only open stores can run a promotion; holidays and enrolment also apply to closed ones."""
-    value = F.when(retail.is_open(), F.col(name)) if name == "promo" else F.col(name)
-    return F.coalesce(F.avg(value), F.lit(0.0)).alias(name)
+    counted = "FILTER (WHERE open = 1)" if name == "promo" else ""
+    return F.expr(f"coalesce(avg({name}) {counted}, 0) AS {name}")
 
 
 def _promo2_months(stores: DataFrame) -> DataFrame:
@@ -155,4 +154,4 @@ def _promo2_months(stores: DataFrame) -> DataFrame:
 
 def _with_promo2(days: DataFrame, stores: DataFrame) -> DataFrame:
     enrolled = lookup_join(days, _promo2_months(stores), ["store"], ["date"])
-    return enrolled.withColumn("promo2_active", retail.promo2_active("promo2_months"))
+    return enrolled.withColumn("promo2_active", retail.promo2_active())

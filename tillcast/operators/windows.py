@@ -1,6 +1,7 @@
 """Rolling statistics, lags and differences along each series."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,22 +55,42 @@ def _with_rolling(series: DataFrame, keys: Sequence[str], widths: Mapping[str, i
     merged from those (Chan, Golub and LeVeque 1979), which unlike a running sum of squares loses no precision.
     """
     in_order = in_date_order(keys)
-    pieces = {
-        suffix: [(min(WEEK, width - back), back) for back in range(0, width, WEEK)] for suffix, width in widths.items()
-    }
+    pieces = sorted({piece for width in widths.values() for piece in _pieces(width)})
     newest, older = {}, {}
-    for size, back in sorted({piece for frame in pieces.values() for piece in frame}):
-        if f"mean_{size}_0" not in newest:
-            frame = in_order.rowsBetween(last_row - size + 1, last_row)
-            newest[f"mean_{size}_0"] = F.when(F.count("sales").over(frame) == size, F.avg("sales").over(frame))
-            newest[f"var_{size}_0"] = F.var_pop("sales").over(frame)
-        if back:
-            older |= {f"{s}_{size}_{back}": F.lag(f"{s}_{size}_0", back).over(in_order) for s in ("mean", "var")}
-
-    merged = []
-    for suffix, width in widths.items():
-        terms = [(size, f"mean_{size}_{back}", f"var_{size}_{back}") for size, back in pieces[suffix]]
-        mean = "(" + " + ".join(f"{size} * {piece_mean}" for size, piece_mean, _ in terms) + f") / {width}"
-        squares = " + ".join(f"{size} * ({var} + pow({piece_mean} - {mean}, 2))" for size, piece_mean, var in terms)
-        merged += [f"{mean} AS roll_mean{suffix}", f"sqrt(({squares}) / {width - 1}) AS roll_std{suffix}"]
+    for size in sorted({piece.size for piece in pieces}):
+        frame = in_order.rowsBetween(last_row - size + 1, last_row)
+        newest[_Piece(size).mean] = F.when(F.count("sales").over(frame) == size, F.avg("sales").over(frame))
+        newest[_Piece(size).variance] = F.var_pop("sales").over(frame)
+    for piece in pieces:
+        if piece.rows_back:
+            older[piece.mean] = F.lag(_Piece(piece.size).mean, piece.rows_back).over(in_order)
+            older[piece.variance] = F.lag(_Piece(piece.size).variance, piece.rows_back).over(in_order)
+    merged = (statistic for suffix, width in widths.items() for statistic in _merge_pieces(width, suffix))
     return series.withColumns(newest).withColumns(older).selectExpr(*series.columns, *merged)
+
+
+class _Piece(NamedTuple):
+    """A stretch of a rolling frame, and the names of the columns that sum it up."""
+
+    size: int
+    rows_back: int = 0
+
+    @property
+    def mean(self) -> str:
+        return f"mean_{self.size}_{self.rows_back}"
+
+    @property
+    def variance(self) -> str:
+        return f"variance_{self.size}_{self.rows_back}"
+
+
+def _pieces(width: int) -> list[_Piece]:
+    return [_Piece(min(WEEK, width - rows_back), rows_back) for rows_back in range(0, width, WEEK)]
+
+
+def _merge_pieces(width: int, suffix: str) -> tuple[str, str]:
+    """A frame's squared deviations are those within its pieces plus those between them."""
+    pieces = _pieces(width)
+    mean = "(" + " + ".join(f"{piece.size} * {piece.mean}" for piece in pieces) + f") / {width}"
+    squares = " + ".join(f"{piece.size} * ({piece.variance} + pow({piece.mean} - {mean}, 2))" for piece in pieces)
+    return f"{mean} AS roll_mean{suffix}", f"sqrt(({squares}) / {width - 1}) AS roll_std{suffix}"

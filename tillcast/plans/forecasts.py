@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.forecasts import floor_at_zero
 from tillcast.models import BUILT_IN, BoostedTrees, Forecaster, HoltWinters, Sarima, SeasonalNaive, TrendSeasonal
-from tillcast.models.base import steps
 from tillcast.models.custom import ForecastFunction, recent_mean
 from tillcast.models.holt_winters import PARAMETERS
 from tillcast.models.sarima import TERMS
-from tillcast.operators.histories import hold_out, last_date, look_ahead, n_days
+from tillcast.operators.histories import hold_out, last_date, look_ahead, n_days, steps
 from tillcast.operators.scoring import forecast_days
 from tillcast.operators.series import ScopeChoice, join_series, labelled
 from tillcast.operators.sizing import lookup_join

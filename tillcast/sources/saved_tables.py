@@ -38,7 +38,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether the table was written to the end. A half-written one counts as absent."""
-        return (self.location / COMPLETE).exists()
+        return (self.location / COMPLETE).size() > 0
 
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist."""
@@ -49,10 +49,12 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Write the whole table anew."""
+        # Old files do not vanish all at once, so the marker is blanked before Spark starts on them.
+        (self.location / COMPLETE).write("")
         self._write(rows, "static")
         if change_id:
-            (self.location / APPLIED / change_id).touch()
-        (self.location / COMPLETE).touch()
+            (self.location / APPLIED / change_id).write()
+        (self.location / COMPLETE).write("complete")
 
     def touched_by(self, changes: DataFrame) -> Column:
         """A filter for the partitions that hold any of the changes. Only the partitions' names are collected."""
@@ -81,7 +83,7 @@ class PartitionedTable:
             return
         staged = self.location / STAGED / f"{change_id}.{uuid4().hex}"
         rows.select(*self.schema).write.parquet(str(staged))
-        (staged / COMPLETE).touch()
+        (staged / COMPLETE).write()
         self._apply(staged, change_id)
         staged.remove()
 
@@ -100,7 +102,7 @@ class PartitionedTable:
 
     def _apply(self, staged: Location, change_id: str) -> None:
         self._write(self._scan(staged), "dynamic")
-        (self.location / APPLIED / change_id).touch()
+        (self.location / APPLIED / change_id).write()
 
     def _scan(self, location: Location) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(str(location)).select(*self.schema)

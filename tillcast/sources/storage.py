@@ -59,12 +59,17 @@ class Location:
     def version(self) -> str:
         """A label that changes when the file is replaced or files are added to the folder."""
         status = self._files.getFileStatus(self._path)
-        size = self._files.getContentSummary(self._path).getLength()
-        return f"{status.getPath().toString()}@{status.getModificationTime()}:{size}"
+        return f"{status.getPath().toString()}@{status.getModificationTime()}:{self.size()}"
 
-    def touch(self) -> None:
-        """Create an empty marker file."""
-        self._files.create(self._path).close()
+    def size(self) -> int:
+        """Bytes in the file or under the folder; 0 if it does not exist."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def write(self, text: str = "") -> None:
+        """Create a small marker file, or replace what it says."""
+        stream = self._files.create(self._path)
+        stream.writeBytes(text)
+        stream.close()
 
     def remove(self) -> None:
         """Delete scratch data. Meant only for a folder that the caller has just written."""

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.metrics import METRICS, error_measures, error_sums
+from tillcast.functions.metrics import ERROR_SUMS, METRICS, error_measures
 from tillcast.functions.retail import has_sales
 from tillcast.operators.features import FEATURES, enrich
 from tillcast.operators.reports import DAY_KEY, names_its_day, newest_reports
+from tillcast.operators.scoring import sum_errors
 from tillcast.plans.inputs import read_planner_forecasts
 from tillcast.plans.updates import quarantine_reports
 from tillcast.schemas import DAY_REPORT, STORE_DAY
@@ -71,12 +72,12 @@ def stream_forecast_scores(
     """
     folder = OutputFolder(spark, output_dir)
     forecasts = with_month(read_planner_forecasts(spark, data_dir).where(F.isnotnull("forecast")))
-    sums = {name: "bigint" if name.startswith("n_") else "double" for name in error_sums()}
     actuals = monthly_table(folder, "reported_actuals", DAY_REPORT, DAY_KEY)
-    errors = monthly_table(folder, "monthly_errors", {"model": "string", **sums})
+    errors = monthly_table(folder, "monthly_errors", {"model": "string", **ERROR_SUMS})
 
     def scores() -> DataFrame:
-        totals = errors.read().where(F.isnotnull("model")).groupBy("model").agg(*(F.sum(n).alias(n) for n in sums))
+        by_model = errors.read().where(F.isnotnull("model")).groupBy("model")
+        totals = by_model.agg(*(F.sum(name).alias(name) for name in ERROR_SUMS))
         return totals.withColumns(error_measures()).select("model", "n_days", *METRICS)
 
     def rescore(reports: DataFrame, batch_id: int) -> None:
@@ -84,8 +85,7 @@ def stream_forecast_scores(
         current = actuals.read().where(touched)
         months = current.select("year_month").distinct()
         known = current.where(has_sales()).select(*DAY_KEY, F.col("sales").alias("actual"))
-        pairs = forecasts.where(touched).join(known, list(DAY_KEY))
-        monthly = pairs.groupBy("year_month", "model").agg(*(sum_.alias(name) for name, sum_ in error_sums().items()))
+        monthly = sum_errors(forecasts.where(touched).join(known, list(DAY_KEY)), ["year_month", "model"])
         # A row without a model makes sure that a month is replaced even if its last scored day was withdrawn.
         errors.overwrite_partitions(monthly.unionByName(months, allowMissingColumns=True))
         folder.save("forecast_scores", scores())
