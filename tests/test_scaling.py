@@ -43,9 +43,9 @@ def largest_share(rows: DataFrame) -> float:
         (forecasts.forecast_custom_model, 1),
     ],
 )
-def test_series_are_reduced_to_days_first_and_shuffled_by_store_once(spark, small_dir, job, python_steps):
+def test_rows_are_read_once_reduced_to_days_and_shuffled_by_store_once(spark, small_dir, job, python_steps):
     plan = plan_of(job(spark, small_dir))
-    assert shuffle_keys(plan) == ["date", "store", "store, date"]
+    assert shuffle_keys(plan) == ["store", "store, date"] and plan.count("FileScan") == 1
     assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == python_steps
     assert "Join" not in plan and "SinglePartition" not in plan
 

@@ -120,7 +120,8 @@ class TrendSeasonal(Forecaster):
 
 
 def _wave(name: str, date: Column) -> Column:
-    angle = F.unix_date(date) * (2 * math.pi / WAVES[name][0])
+    length, _ = WAVES[name]
+    angle = F.unix_date(date) % length * (2 * math.pi / length)
     sines = F.transform(f"fit.{name}_sin", lambda weight, index: weight * F.sin(angle * (index + 1)))
     cosines = F.transform(f"fit.{name}_cos", lambda weight, index: weight * F.cos(angle * (index + 1)))
     return total(sines) + total(cosines)
@@ -143,7 +144,7 @@ def fit_series(values: np.ndarray, first_day: int, *regressors: np.ndarray, bend
         "effects": (inputs - centres, spreads, EFFECT_PRIOR),
     }
     for wave, (length, harmonics) in WAVES.items():
-        angles = np.outer(days + first_day, np.arange(1, harmonics + 1)) * (2 * math.pi / length)
+        angles = np.outer((days + first_day) % length, np.arange(1, harmonics + 1)) * (2 * math.pi / length)
         prior = EFFECT_PRIOR if n >= 2 * length else UNSEEN_WAVE_PRIOR
         terms |= {f"{wave}_sin": (np.sin(angles), 1, prior), f"{wave}_cos": (np.cos(angles), 1, prior)}
 

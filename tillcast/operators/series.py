@@ -7,7 +7,6 @@ books, its series is only as long as the calendar.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +48,9 @@ class Scope:
 ScopeChoice = Scope | str | Sequence[int]
 
 
-def only_stores(days: DataFrame, store_ids: Sequence[int] | None) -> DataFrame:
-    """The rows of the given stores; of all if none are named."""
-    return days if store_ids is None else days.where(F.col("store").isin(list(store_ids)))
+def is_chosen(store_ids: Sequence[int] | None) -> Column:
+    """The row belongs to one of the given stores, or none are named."""
+    return F.lit(True) if store_ids is None else F.col("store").isin(list(store_ids))
 
 
 def series_id() -> Column:
@@ -90,7 +89,7 @@ def regular_series(
 def network_shares(days: DataFrame, stores: DataFrame) -> DataFrame:
     """The share of the chain on promotion or holiday for each date on which any store traded."""
     flagged = _with_promo2(days, stores).withColumn("state_holiday_flag", retail.state_holiday_flag())
-    shares = flagged.groupBy("date").agg(F.bool_or(retail.is_open()).alias("trades"), *map(_share, COVARIATES))
+    shares = flagged.groupBy("date").agg(F.bool_or(retail.is_open()).alias("trades"), *map(_mean, COVARIATES))
     return shares.where("trades").drop("trades")
 
 
@@ -110,42 +109,39 @@ def store_calendars(days: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _known_days(days: DataFrame, scope: Scope, covariates: Sequence[str], stores: DataFrame | None) -> DataFrame:
-    looks_up_promo2 = "promo2_active" in covariates and "promo2_active" not in days.columns
-    if looks_up_promo2 and stores is None:
-        raise ValueError("promo2_active needs the stores table")
+    """:func:`_observations`, after deriving the covariates that raw store days lack."""
     if "state_holiday_flag" in covariates and "state_holiday_flag" not in days.columns:
         days = days.withColumn("state_holiday_flag", retail.state_holiday_flag())
-
-    parts = []
-    if scope.stores:
-        parts.append(_store_observations(only_stores(days, scope.store_ids), covariates))
+    if "promo2_active" not in covariates or "promo2_active" in days.columns:
+        return _observations(days, scope, covariates)
+    if stores is None:
+        raise ValueError("promo2_active needs the stores table")
     if scope.network:
-        parts.append(_network_observations(_with_promo2(days, stores) if looks_up_promo2 else days, covariates))
-    known = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
-    if not (looks_up_promo2 and scope.stores):
-        return known
-
-    # Joined this late, the stores meet one row per day and share the shuffle that gap filling needs anyway.
-    promo2 = F.coalesce("promo2_active", retail.promo2_active()) if scope.network else retail.promo2_active()
-    return known.join(_promo2_months(stores), "store", "left").withColumn("promo2_active", promo2)
-
-
-def _store_observations(days: DataFrame, covariates: Sequence[str]) -> DataFrame:
-    means = (F.avg(name).alias(name) for name in ("sales", *covariates) if name in days.columns)
-    return days.where(retail.has_sales()).groupBy("store", "date").agg(*means)
-
-
-def _network_observations(days: DataFrame, covariates: Sequence[str]) -> DataFrame:
-    rows = days if covariates else days.where(retail.has_sales())
-    sales = F.expr("sum(double(sales)) FILTER (WHERE open = 1) AS sales")
-    totals = rows.groupBy("date").agg(sales, *map(_share, covariates)).where(F.isnotnull("sales"))
-    return totals.selectExpr("bigint(NULL) AS store", "*")
-
-
-def _share(name: str) -> Column:
+        return _observations(_with_promo2(days, stores), scope, covariates)
+    # Without the network the lookup can wait, and share the shuffle by store that gap filling needs anyway.
+    known = _observations(days, scope, [name for name in covariates if name != "promo2_active"])
+    return known.join(_promo2_months(stores), "store", "left").withColumn("promo2_active", retail.promo2_active())
+
+
+def _observations(days: DataFrame, scope: Scope, covariates: Sequence[str]) -> DataFrame:
+    """One row per series and known date. A single scan counts each row under its store and under the network."""
+    for_store = retail.has_sales() & is_chosen(scope.store_ids)
+    for_network = days if covariates else days.where(retail.has_sales())
+    if not scope.network:
+        rows = days.where(for_store)
+    elif not scope.stores:
+        rows = for_network.withColumn("store", F.lit(None).cast("long"))
+    else:
+        rows = for_network.withColumn("store", F.expr("stack(2, store, NULL)")).where(F.isnull("store") | for_store)
+    sales = "sum(double(sales)) FILTER (WHERE open = 1) / IF(store IS NULL, 1, count(*)) AS sales"
+    means = (_mean(name, if_none="IF(store IS NULL, 0, NULL)") for name in covariates)
+    return rows.groupBy("store", "date").agg(F.expr(sales), *means).where(F.isnotnull("sales"))
+
+
+def _mean(covariate: str, if_none: str = "0") -> Column:
     """Only open stores can run a promotion; holidays and enrolment also apply to closed ones."""
-    counted = "FILTER (WHERE open = 1)" if name == "promo" else ""
-    return F.expr(f"coalesce(avg({name}) {counted}, 0) AS {name}")
+    counted = "FILTER (WHERE open = 1)" if covariate == "promo" else ""
+    return F.expr(f"coalesce(avg({covariate}) {counted}, {if_none}) AS {covariate}")
 
 
 def _promo2_months(stores: DataFrame) -> DataFrame:

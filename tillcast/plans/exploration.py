@@ -10,7 +10,7 @@ from tillcast.operators import network, summaries
 from tillcast.operators.day_sets import number_days
 from tillcast.operators.quality import LONG_CLOSURE_DAYS, long_closures
 from tillcast.operators.sampling import sample_rows
-from tillcast.operators.series import network_shares, only_stores
+from tillcast.operators.series import is_chosen, network_shares
 from tillcast.operators.windows import with_rolling_stats
 from tillcast.options import ROLLING_DAYS
 from tillcast.sources.outputs import OutputFolder
@@ -55,7 +55,7 @@ def store_daily(
     spark: SparkSession, data_dir: str, stores: Sequence[int] | None = None, keep_closed: bool = False
 ) -> DataFrame:
     """The trading days of the chosen stores, or of all, numbered in date order. Gaps stay gaps."""
-    days = only_stores(_days(spark, data_dir), stores)
+    days = _days(spark, data_dir).where(is_chosen(stores))
     return number_days(days if keep_closed else days.where(is_open()))
 
 
