@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_chain import awkward_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 from tillcast.session import build_session
 
 
@@ -47,6 +47,5 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def no_broadcast(spark):
     """Plan as if every table were too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import session_settings
 from tillcast.operators.day_sets import number_days
 from tillcast.operators.sizing import lookup_join
 from tillcast.plans import backtests, diagnostics, exploration, forecasts, ingest, planners, series
+from tillcast.sources.outputs import OutputFolder
+from tillcast.sources.saved_tables import monthly_table, with_month
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -20,7 +23,7 @@ def shuffle_keys(plan: str) -> list[str]:
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()]
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.max(F.hash(*rows.columns))).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -87,9 +90,27 @@ def test_a_store_with_a_third_of_the_rows_is_spread_over_tasks(spark, no_broadca
         "IF(id % 3 = 0, 900, id % 500) AS store", "date '2021-01-01' + int(id % 301) AS date", "id AS sales"
     )
     stores = spark.range(1000).selectExpr("id AS store", "'a' AS store_type")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_share(lookup_join(days, stores, ["store"], ["date"])) < 0.2
         assert largest_share(number_days(days)) < 0.2
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_identical_rows_that_share_a_salt_are_split_by_adaptive_execution(spark, no_broadcast):
+    days = spark.range(0, 300_000, 1, 20).selectExpr("IF(id % 3 = 0, 0, id % 500) AS store", "1 AS date", "id")
+    stores = spark.range(500).selectExpr("id AS store").distinct().withColumn("listed", F.lit(True))
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+    }
+    with session_settings(spark, scaled_down):
+        assert largest_share(lookup_join(days, stores, ["store"], ["date"])) < 0.1
+
+
+def test_an_update_reads_only_the_partitions_that_it_touches(spark, out):
+    days = spark.range(365).selectExpr("date '2021-01-01' + int(id) AS date")
+    table = monthly_table(OutputFolder(spark, out), "days", {"date": "date"})
+    table.create(with_month(days))
+    plan = plan_of(table.read().where(table.touched_by(with_month(days.where("month(date) = 3")))))
+    assert re.search(r"DataFilters: \[\].*PartitionFilters: \[.*202103", plan)

@@ -22,6 +22,7 @@ from tillcast.models.boosting import Ensemble, boost
 from tillcast.operators.covariates import present, typical_ahead, with_typical_values
 from tillcast.operators.histories import last_date, n_days, sales, steps, supervised_rows
 from tillcast.operators.series import COVARIATES, SERIES
+from tillcast.operators.sizing import deal_out
 from tillcast.operators.windows import LAG_FEATURES, LAGS, LOOKBACK_DAYS, WIDTHS
 from tillcast.options import require_count
 from tillcast.schemas import ddl
@@ -38,8 +39,6 @@ MODEL = {
     "leaves": "array<array<double>>",
 }
 MAX_DEPTH = 12
-# Each pool trains in a task of its own until there are this many tasks per core.
-TASKS_PER_CORE = 32
 
 
 class BoostedTrees(Forecaster):
@@ -86,8 +85,7 @@ class BoostedTrees(Forecaster):
         hashed = F.pmod(F.xxhash64(F.lit(self.seed), *keys), F.lit(hashed_pools))
         pool = fold * (hashed_pools + 1) + F.when(F.isnull(keys[0]), hashed_pools).otherwise(hashed)
         n_pools = (max(n_series, default=0) + 1) * (hashed_pools + 1)
-        tasks = min(n_pools, histories.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)
-        return scaled.withColumn("pool", pool.cast("int")).repartitionById(tasks, "pool")
+        return deal_out(scaled.withColumn("pool", pool.cast("int")), "pool", n_pools)
 
     def training_rows(self, pooled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """The complete rows of every pool. They are unpacked where the pool already is, so they are never shuffled.

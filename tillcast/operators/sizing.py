@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
+TASKS_PER_CORE = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,5 +48,12 @@ def regroup(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def deal_out(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Deal costly groups, numbered from 0, evenly to tasks. Hashing would give some tasks several and others none."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most_tasks = max(cores * TASKS_PER_CORE, _sql_settings(rows).numShufflePartitions())
+    return rows.repartitionById(min(n_groups, most_tasks), group)
+
+
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
