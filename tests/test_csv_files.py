@@ -46,7 +46,7 @@ def test_columns_are_found_by_name_and_empty_lines_are_numbered(spark):
     assert (row.line_no, row.store, row.date, row.sales, row.customers) == (3, 3, dt.date(2019, 1, 2), 7, None)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), database=None)
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), derandomize=True)
 @given(
     texts=st.lists(st.text(st.sampled_from('a é,"\\#\t'), max_size=6), min_size=40, max_size=60),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),

@@ -5,9 +5,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, column, day, days, frame, histories_of, on, series_of
-from tillcast.operators.histories import expanding_folds, hold_out, n_days, pack, supervised_rows, unpack
+from tillcast.operators.histories import expanding_folds, hold_out, n_days, pack, unpack
 from tillcast.operators.series import COVARIATES, Scope, labelled, regular_series, store_calendars
-from tillcast.operators.windows import LOG_DIFFERENCED, changes, with_rolling_stats
+from tillcast.operators.windows import LOG_DIFFERENCED, changes, supervised_rows, with_rolling_stats
 from tillcast.plans.ingest import load_feature_table
 from tillcast.plans.inputs import read_series
 
@@ -18,7 +18,7 @@ def test_a_closed_day_is_filled_between_its_neighbours(spark):
     assert (sunday.date, sunday.sales, sunday.promo, sunday.is_imputed) == (on(6), 150, 0.5, True)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), database=None)
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), derandomize=True)
 @given(st.lists(st.dictionaries(st.integers(0, 25), st.none() | st.integers(-99, 99), min_size=1), min_size=15))
 def test_gap_filling_matches_pandas(spark, stores):
     rows = [day(store, offset, sales) for store, known in enumerate(stores) for offset, sales in known.items()]
@@ -63,8 +63,8 @@ def test_short_folds_are_skipped_and_the_others_keep_their_numbers(spark):
 
 
 def test_training_rows_use_the_covariates_that_are_there(spark):
-    plain = supervised_rows(histories_of(spark, {1: range(40)}))
-    with_promo = supervised_rows(histories_of(spark, {1: range(40)}, promo=[None] * 30 + [1] * 10))
+    plain = supervised_rows(series_of(spark, {1: range(40)}))
+    with_promo = supervised_rows(series_of(spark, {1: range(40)}, promo=[None] * 30 + [1] * 10))
     assert (plain.count(), with_promo.count()) == (12, 10)
     assert set(with_promo.columns) - set(plain.columns) == {"promo"}
 

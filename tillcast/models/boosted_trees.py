@@ -20,10 +20,10 @@ from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature
 from tillcast.models.base import Forecaster
 from tillcast.models.boosting import Ensemble, boost
 from tillcast.operators.covariates import present, typical_ahead, with_typical_values
-from tillcast.operators.histories import last_date, n_days, sales, steps, supervised_rows
+from tillcast.operators.histories import last_date, n_days, sales, steps, unpack
 from tillcast.operators.series import COVARIATES, SERIES
 from tillcast.operators.sizing import deal_out
-from tillcast.operators.windows import LAG_FEATURES, LAGS, LOOKBACK_DAYS, WIDTHS
+from tillcast.operators.windows import LAG_FEATURES, LAGS, LOOKBACK_DAYS, WIDTHS, supervised_rows
 from tillcast.options import require_count
 from tillcast.schemas import ddl
 from tillcast.sources.storage import materialize
@@ -92,7 +92,8 @@ class BoostedTrees(Forecaster):
 
         A series with an infinite value is left out, since it would spoil the model for all others in its pool.
         """
-        return supervised_rows(pooled.where(F.col("scale") < math.inf), ["pool", *keys, "scale"])
+        carried = ["pool", *keys, "scale"]
+        return supervised_rows(unpack(pooled.where(F.col("scale") < math.inf), carried), carried)
 
     def fit(self, pooled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """One row per pool with its trees and their feature names: a table that can be saved and used later."""

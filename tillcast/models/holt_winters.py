@@ -25,8 +25,10 @@ PARAMETERS = {
 }
 FINAL_STATE = {"level": "double", "trend": "double", "seasons": "array<double>"}
 
-# Values of alpha, beta and gamma. The search sets out from the best combination.
-START_WEIGHTS = ((0.005, 0.0, 0.0), *product((0.05, 0.1, 0.2, 0.4, 0.7), (0.0, 0.01), (0.0, 0.1, 0.25)))
+# Values of alpha, beta and gamma, tried with the seasons of the opening period and with those of the whole series.
+# The search sets out from the best of them all.
+OPENING_WEIGHTS = tuple(product((0.05, 0.1, 0.2, 0.4, 0.7), (0.0, 0.01), (0.0, 0.1, 0.25)))
+AVERAGE_WEIGHTS = tuple(product((0.05, 0.2, 0.4, 0.6, 0.9), (0.0,), (0.0, 0.03, 0.08)))
 
 
 class HoltWinters(Forecaster):
@@ -86,9 +88,7 @@ def _estimate(series: Sequence[np.ndarray], period: int) -> np.ndarray:
     """The search runs on sales of unit size, and on ``beta / alpha`` and ``gamma / (1 - alpha)``, both in [0, 1]."""
     scales = np.array([np.abs(values).max() or 1.0 for values in series])
     scaled = [values / scale for values, scale in zip(series, scales)]
-    shares = [(alpha, beta / alpha, gamma / (1 - alpha)) for alpha, beta, gamma in START_WEIGHTS]
-    states = ((_opening_state(values, period), _average_state(values, period)) for values in scaled)
-    starts = np.array([[(*share, *state) for state in pair for share in shares] for pair in states])
+    starts = np.array([_starts(values, period) for values in scaled])
     free = np.full(period + 2, np.inf)
 
     def smooth_shares(values: np.ndarray, trials: np.ndarray) -> None:
@@ -99,6 +99,11 @@ def _estimate(series: Sequence[np.ndarray], period: int) -> np.ndarray:
     return found
 
 
+def _starts(values: np.ndarray, period: int) -> list[tuple]:
+    grids = ((_opening_state(values, period), OPENING_WEIGHTS), (_average_state(values, period), AVERAGE_WEIGHTS))
+    return [(alpha, beta / alpha, gamma / (1 - alpha), *state) for state, grid in grids for alpha, beta, gamma in grid]
+
+
 def _shares_to_weights(trials: np.ndarray) -> np.ndarray:
     parameters = trials.copy()
     parameters[..., 1] *= trials[..., 0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import arrays
 from tillcast.operators.series import SERIES
-from tillcast.operators.windows import LAGS, WIDTHS, with_lag_features
+from tillcast.operators.windows import LAGS, WIDTHS
 from tillcast.options import FOLDS, HOLDOUT_DAYS, require_count
 
 # A fold is worth scoring only if it trains on more than this many horizons.
@@ -126,12 +126,6 @@ def split_days(splits: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def supervised_rows(histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The days on which sales, every packed covariate and all lag features are known."""
-    rows = with_lag_features(unpack(histories, keys), keys)
-    return rows.dropna(subset=rows.drop(*keys).columns)
-
-
 def lags_for(date: Column) -> dict[str, Column]:
     """Sales a fixed number of calendar days before ``date``, or the latest sales if the history lacks that day."""
     position = F.datediff(date, "first_date")

@@ -36,6 +36,13 @@ def with_lag_features(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     return _with_rolling(lagged, keys, {f"_{width}": width for width in WIDTHS}, last_row=-1)
 
 
+def supervised_rows(series: DataFrame, keys: Sequence[str] = SERIES, held_out: int = 0) -> DataFrame:
+    """The days on which sales, every covariate and all lag features are known, but for each series' last few."""
+    rows = series.withColumn("later_day", F.lead("date", held_out).over(in_date_order(keys))) if held_out else series
+    rows = with_lag_features(rows, keys)
+    return rows.dropna(subset=[name for name in rows.columns if name not in keys]).drop("later_day")
+
+
 def changes(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Day-to-day changes and log changes as ``variant`` and ``value``. Log changes skip days without positive sales."""
     in_order = in_date_order(keys)

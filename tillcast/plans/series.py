@@ -14,8 +14,8 @@ from tillcast.operators.quality import coverage
 from tillcast.operators.reports import DAY_KEY
 from tillcast.operators.series import COVARIATES, Scope, ScopeChoice, labelled, store_calendars
 from tillcast.operators.sizing import lookup_join
-from tillcast.operators.windows import LAG_FEATURES, changes, with_lag_features, with_rolling_stats
-from tillcast.options import FOLDS, FUTURE_DAYS, HOLDOUT_DAYS, ROLLING_DAYS
+from tillcast.operators.windows import LAG_FEATURES, changes, supervised_rows, with_lag_features, with_rolling_stats
+from tillcast.options import FOLDS, FUTURE_DAYS, HOLDOUT_DAYS, ROLLING_DAYS, require_count
 from tillcast.plans.inputs import read_histories, read_series
 from tillcast.sources.tables import read_table
 
@@ -60,8 +60,8 @@ def training_rows(
     covariates: Sequence[str] = COVARIATES,
 ) -> DataFrame:
     """The days before the holdout on which the target and all features of the tree model are known."""
-    training = packed.hold_out(read_histories(spark, data_dir, scope, covariates), horizon)
-    return labelled(packed.supervised_rows(training), "date", "sales", *LAG_FEATURES, *covariates)
+    rows = supervised_rows(read_series(spark, data_dir, scope, covariates), held_out=require_count("horizon", horizon))
+    return labelled(rows, "date", "sales", *LAG_FEATURES, *covariates)
 
 
 def series_differences(spark: SparkSession, data_dir: str, scope: ScopeChoice = "all") -> DataFrame:
