@@ -8,8 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Each feature is cut into this many bins of equal row count, and trees split only between bins.
 BINS = 32
+# Added to a leaf's row count, which pulls the values of small leaves towards 0.
 LEAF_PENALTY = 1.0
+# Rows sent through all trees at once; few enough to stay in the processor's cache.
 PREDICTION_ROWS = 512
 _UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
 
@@ -41,6 +44,7 @@ def boost(rows: np.ndarray, target: np.ndarray, trees: int, depth: int, learning
     """Grow each tree on what the earlier ones left unexplained."""
     edges = np.quantile(rows, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
     bins = np.array([np.searchsorted(edge, column) for edge, column in zip(edges, rows.T)], np.uint8)
+    # For every row, the position of each of its features' bins in a node's flattened totals.
     cells = np.ascontiguousarray(bins.T + BINS * np.arange(len(bins)), np.min_scalar_type(edges.size << depth))
     shape = (trees, depth)
     model = Ensemble(target.mean(), np.zeros(shape, int), np.zeros(shape), np.zeros((trees, 2**depth)))
@@ -72,7 +76,14 @@ def _tally(cells: np.ndarray, residuals: np.ndarray, nodes: int) -> tuple[np.nda
     return mixed - counts * unit, counts
 
 
-def _split(left, right, cells, residuals, node, goes_right) -> None:
+def _split(
+    left: np.ndarray,
+    right: np.ndarray,
+    cells: np.ndarray,
+    residuals: np.ndarray,
+    node: np.ndarray,
+    goes_right: np.ndarray,
+) -> None:
     """Move the totals of the rows that go right out of ``left``. Only the smaller side has to be tallied."""
     right_is_smaller = 2 * np.count_nonzero(goes_right) < len(node)
     (chosen,) = (goes_right == right_is_smaller).nonzero()

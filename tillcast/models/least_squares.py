@@ -11,9 +11,13 @@ import numpy as np
 
 # Turns values of shape (day, series, trial) into errors in place, given parameters (series, trial, parameter).
 Recursion = Callable[[np.ndarray, np.ndarray], None]
+Bound = np.ndarray | float
 
+# Every iteration tries all these dampings, from a full Gauss-Newton step to a short one down the gradient.
 DAMPINGS = np.array([1e-6, 1e-3, 0.03, 0.3, 2.0, 20.0])
+# How far a parameter is nudged to measure its effect on the errors.
 PROBE = 1e-7
+# A series is settled once an iteration lowers its squared error by less than this share.
 MIN_GAIN = 1e-5
 MAX_ITERATIONS = 40
 
@@ -32,8 +36,8 @@ def minimise(
     recursion: Recursion,
     series: Sequence[np.ndarray],
     starts: np.ndarray,
-    lower: np.ndarray | float = -np.inf,
-    upper: np.ndarray | float = np.inf,
+    lower: Bound = -np.inf,
+    upper: Bound = np.inf,
 ) -> np.ndarray:
     """Parameters for each series, improved from the best of its ``starts`` and kept within the bounds."""
     best, loss = _best_trial(recursion, series, starts)
@@ -56,9 +60,12 @@ def _best_trial(recursion: Recursion, series: Sequence[np.ndarray], trials: np.n
     return trials[np.arange(len(series)), losses.argmin(axis=1)], losses.min(axis=1)
 
 
-def _damped_steps(recursion: Recursion, series: Sequence[np.ndarray], at: np.ndarray, lower, upper) -> np.ndarray:
+def _damped_steps(
+    recursion: Recursion, series: Sequence[np.ndarray], at: np.ndarray, lower: Bound, upper: Bound
+) -> np.ndarray:
     """One Gauss-Newton step from ``at`` per damping. A parameter that presses against its bound stays there."""
     size = at.shape[1]
+    # Trial 0 is the point itself and the others nudge one parameter each; their differences are the Jacobian.
     probes = at[:, None] + PROBE * np.eye(size + 1, size, -1)
     to_slopes = np.eye(size + 1)
     to_slopes[0, 1:] = -1
@@ -66,6 +73,7 @@ def _damped_steps(recursion: Recursion, series: Sequence[np.ndarray], at: np.nda
     products = np.nan_to_num(np.array([column.T @ column for column in columns]), posinf=0, neginf=0)
     gradient, curvature = products[:, 0, 1:], products[:, 1:, 1:]
 
+    # Measuring each parameter in units of its own effect lets one set of dampings serve them all.
     norms = np.sqrt(np.diagonal(curvature, axis1=1, axis2=2))
     frozen = (norms == 0) | ((at <= lower) & (gradient > 0)) | ((at >= upper) & (gradient < 0))
     units = np.where(frozen, 0, 1 / np.where(frozen, 1, norms))

@@ -20,6 +20,7 @@ class Registry:
 
     @property
     def names(self) -> tuple[str, ...]:
+        """The registered names, oldest first."""
         return tuple(self._factories)
 
     def create(self, name: str, options: Mapping[str, Any] | None = None) -> Forecaster:

@@ -82,7 +82,9 @@ def regular_series(
     """
     observed = [name for name in covariates if name not in CALENDAR_FEATURES]
     known = _known_days(days, Scope.of(scope), observed, stores).select("store", "date", "sales", *observed)
-    series = fill_gaps(known, SERIES, ["sales", *observed], complete=NEVER_NULL)
+    # A quick radix sort on the store alone lets the window's comparison sort find each series' days close together.
+    clustered = known.repartition(*SERIES).sortWithinPartitions(*SERIES)
+    series = fill_gaps(clustered, SERIES, ["sales", *observed], complete=NEVER_NULL)
     return series.withColumns({name: calendar_feature(name, "date") for name in covariates if name not in observed})
 
 

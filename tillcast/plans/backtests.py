@@ -100,6 +100,7 @@ def backtest_and_forecast(
     """
     forecaster = registry.create(model, model_options)
     histories = read_histories(spark, data_dir, scope, forecaster.covariates)
+    # The two fits of a series are two folds: 0 stops short of the holdout and 1 takes every day.
     is_backtest = F.col("fold") == 0
     held_out = F.when(is_backtest, F.least(n_days(), F.lit(require_count("horizon", horizon)))).otherwise(0)
     phases = cut(histories.withColumn("fold", F.explode(F.lit([0, 1]))), n_days() - held_out, F.lit(horizon))

@@ -29,6 +29,7 @@ class OutputFolder:
         self.root = root or f"{shared_dir(spark)}/output-{uuid4().hex}"
 
     def path(self, name: str) -> str:
+        """Where the named table lies."""
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.storage import Location
 from tillcast.sources.tables import no_rows
 
+# Entries in a table's folder, which Spark's readers skip: its completion marker, staged updates, and finished ones.
 COMPLETE, STAGED, APPLIED = "_COMPLETE", "_staged", "_applied"
 STORE_BUCKETS = 16
 
@@ -143,6 +144,7 @@ class BatchTable:
         self.schema = schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the batch's partition."""
         rows.select(*self.schema).write.mode("overwrite").parquet(f"{self.location}/batch_id={batch_id}")
 
     def read(self, before_batch: int | None = None) -> DataFrame:
