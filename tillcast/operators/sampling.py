@@ -4,25 +4,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.options import require_count
+from tillcast.sources.storage import materialize
 
+# Groups whose sizes are looked at one by one. The smallest of them stands for all the others.
+LARGE_GROUPS = 64
 
-def sample_rows(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+
+def sample_rows(rows: DataFrame, size: int, seed: int = 0, group: str | None = None) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, whatever the order and partitioning of the input.
 
     Every row gets an exponential waiting time from a hash of its values, and the earliest win. Identical rows must
     be separate candidates, yet numbering them would put all copies in one task. They are counted instead: among c
     copies the first arrives c times as fast as one row does, the next c - 1 times as fast after that, and so on.
+
+    Naming a ``group`` column gives the same sample with a far smaller shuffle; see :func:`possible_arrivals`.
     """
     require_count("size", size)
-    columns = rows.columns
+    if group is None:
+        return _earliest(rows, size, seed).drop("arrival")
+    sizes = materialize(rows.groupBy(group).count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    largest = sizes.orderBy(F.desc("count")).limit(LARGE_GROUPS).collect()
+    deadline = 1.25 * size / max(total, 1)
+    while deadline < 1:
+        drawn = materialize(_earliest(possible_arrivals(rows, seed, group, largest, deadline), size, seed))
+        if drawn.where(F.col("arrival") <= deadline).count() == size:
+            return drawn.drop("arrival")
+        deadline *= 4
+    return _earliest(rows, size, seed).drop("arrival")
+
+
+def possible_arrivals(rows: DataFrame, seed: int, group: str, largest: list[tuple], deadline: float) -> DataFrame:
+    """The rows that could arrive by the deadline, given that none has more copies than its group has rows."""
+    own_size = (F.when(F.col(group).eqNullSafe(name), count) for name, count in largest if count > largest[-1][1])
+    return rows.where(_wait(rows, seed, F.lit(1)) / F.coalesce(*own_size, F.lit(largest[-1][1])) <= deadline)
 
+
+def _wait(rows: DataFrame, seed: int, copy: Column) -> Column:
+    bits = F.xxhash64(F.lit(seed), copy.cast("long"), *rows.columns, *(F.isnull(name) for name in rows.columns))
+    return -F.log((F.shiftrightunsigned(bits, 12) + 0.5) / 2**52)
+
+
+def _earliest(rows: DataFrame, size: int, seed: int) -> DataFrame:
     def wait_for(copy: Column) -> Column:
-        bits = F.xxhash64(F.lit(seed), copy.cast("long"), *columns, *(F.isnull(name) for name in columns))
-        uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
-        return -F.log(uniform) / (F.col("copies") - copy + 1)
+        return _wait(rows, seed, copy) / (F.col("copies") - copy + 1)
 
+    columns = rows.columns
     counted = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
     contenders = counted.withColumn("arrival", wait_for(F.lit(1))).orderBy("arrival", *columns).limit(size)
     copies = contenders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
     arrival = F.sum(wait_for(F.col("copy"))).over(Window.partitionBy(*columns).orderBy("copy"))
-    return copies.withColumn("arrival", arrival).orderBy("arrival", *columns).limit(size).select(*columns)
+    return copies.withColumn("arrival", arrival).orderBy("arrival", *columns).limit(size).select(*columns, "arrival")

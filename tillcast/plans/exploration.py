@@ -87,7 +87,7 @@ def sales_by_store_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_customers_sample(spark: SparkSession, data_dir: str, size: int = 5000, seed: int = 0) -> DataFrame:
     """A repeatable sample of trading days, small enough to plot sales against customers."""
     points = _days(spark, data_dir).where(is_open()).select("store", "date", "customers", "sales", "promo")
-    return sample_rows(points, size, seed)
+    return sample_rows(points, size, seed, group="store")
 
 
 def sales_customers_relation(spark: SparkSession, data_dir: str) -> DataFrame:

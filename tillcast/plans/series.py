@@ -13,7 +13,6 @@ from tillcast.operators.covariates import future_days, weekday_medians
 from tillcast.operators.quality import coverage
 from tillcast.operators.reports import DAY_KEY
 from tillcast.operators.series import COVARIATES, Scope, ScopeChoice, labelled, store_calendars
-from tillcast.operators.sizing import lookup_join
 from tillcast.operators.windows import LAG_FEATURES, changes, supervised_rows, with_lag_features, with_rolling_stats
 from tillcast.options import FOLDS, FUTURE_DAYS, HOLDOUT_DAYS, ROLLING_DAYS, require_count
 from tillcast.plans.inputs import read_histories, read_series
@@ -108,4 +107,4 @@ def date_offset_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = read_table(spark, data_dir, "planned_days").select("plan_id", *DAY_KEY)
     lags = packed.lags_for(F.col("date"))
     days = plan.select(*DAY_KEY).distinct().join(read_histories(spark, data_dir, "stores").hint("merge"), "store")
-    return lookup_join(plan, days.withColumns(lags).select(*DAY_KEY, *lags), DAY_KEY, ["plan_id"])
+    return plan.join(days.withColumns(lags), list(DAY_KEY), "left").select(*plan.columns, *lags)
