@@ -1,17 +1,29 @@
+from collections.abc import Iterable
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, by_store, days, histories_of, on, run_sql, write_tables
 from tests.test_statistical_models import weekly_sales
-from tillcast.models import BoostedTrees
+from tillcast.models import BoostedTrees, Registry
 from tillcast.models.boosting import LEAF_PENALTY, boost
 from tillcast.operators.histories import expanding_folds, hold_out, look_ahead, with_next_day_features
 from tillcast.operators.series import COVARIATES
 from tillcast.operators.windows import LAG_FEATURES
-from tillcast.plans.forecasts import fit_boosted_trees, forecast_boosted_trees, forecast_saved_trees
+from tillcast.plans.analysis import store_analysis_run
+from tillcast.plans.comparison import compare_models, serve_forecast_requests
+from tillcast.plans.forecasts import (
+    fit_boosted_trees,
+    forecast_boosted_trees,
+    forecast_saved_trees,
+    forecast_trees_per_series,
+)
 from tillcast.plans.series_sql import TRAINING_ROWS
 
+SMALL = {"trees": 25, "depth": 3, "bins": 16}
+
 
 def test_boosting_matches_a_search_over_all_splits():
     random = np.random.default_rng(8)
@@ -88,14 +100,54 @@ def test_no_held_out_day_of_any_series_or_fold_reaches_the_model(spark):
 def test_pools_multiply_with_the_series_instead_of_growing(spark):
     histories = hold_out(histories_of(spark, {store: [1.0] for store in range(1000)}))
     sizes = [row["count"] for row in BoostedTrees(pool_size=20).pool(histories).groupBy("pool").count().collect()]
-    assert len(sizes) == 50 and max(sizes) < 40
+    assert len(sizes) == 50 and max(sizes) == 20
+
+
+def chain(stores: Iterable[int], length: int = 100) -> list[dict]:
+    """Every seventh store is too young for the trees."""
+    sales = {store: weekly_sales(120, seed=store)[: length if store % 7 else 20] for store in stores}
+    return [row for store, values in sales.items() for row in days(store, values.astype(int).tolist())]
+
+
+def test_saved_trees_forecast_later_without_training_and_name_the_series_they_lack(spark, tmp_path, out):
+    whole = write_tables(tmp_path / "whole", store_days=chain([1, 2, 7], 120))
+    later = write_tables(tmp_path / "later", store_days=chain([1, 2, 3, 7], 92))
+    fit_boosted_trees(spark, whole, out, **SMALL)
+    expected = forecast_boosted_trees(spark, whole, "stores", **SMALL).drop("actual")
+    saved = forecast_saved_trees(spark, later, out, "stores").checkpoint()
+    assert_same_rows(saved.where("status = 'ok'").drop("status"), expected)
+    lacking = saved.where("status = 'no_model' AND forecast IS NULL").groupBy("series_id").count()
+    assert dict(lacking.collect()) == {"store_3": 28, "store_7": 28}
 
 
-def test_saved_trees_forecast_later_without_training(spark, tmp_path, out):
-    sales = {store: weekly_sales(120, seed=store).astype(int).tolist() for store in (1, 2)}
-    whole, shorter = (
-        write_tables(tmp_path / str(n), store_days=days(1, sales[1][:n]) + days(2, sales[2][:n])) for n in (120, 92)
+def test_a_store_has_the_same_model_whichever_job_asks_and_whatever_other_pools_hold(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "chain", store_days=chain(range(70)))
+    held_out = forecast_boosted_trees(spark, data_dir, "stores", **SMALL).checkpoint()
+    errors = held_out.groupBy("series_id").agg(F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae"))
+    options = {"models": ["boosted_trees"], "model_options": {"boosted_trees": SMALL}}
+    assert_same_rows(compare_models(spark, data_dir, scope="stores", **options).select(errors.columns).dropna(), errors)
+    chosen = store_analysis_run(spark, data_dir, [3, 66], **options).select(errors.columns)
+    assert_same_rows(chosen, errors.where("series_id IN ('store_3', 'store_66')"))
+
+    grown = write_tables(tmp_path / "grown", store_days=chain([*range(70), *range(128, 200)]))
+    beside_others = forecast_boosted_trees(spark, grown, "stores", **SMALL).join(errors, "series_id", "left_semi")
+    assert_same_rows(beside_others, held_out, rtol=0)
+
+
+def test_a_request_gets_the_same_answer_alone_and_in_a_batch(spark, tmp_path):
+    requests = [{"request_id": n, "store": n, "model": "boosted_trees", "horizon": 7 + n} for n in (1, 2)]
+    registry = Registry({"boosted_trees": partial(BoostedTrees, **SMALL)})
+    folders = (
+        write_tables(tmp_path / str(n), store_days=chain(range(9)), forecast_requests=requests[:n]) for n in (1, 2)
     )
-    fit_boosted_trees(spark, whole, out, trees=25, depth=3)
-    expected = forecast_boosted_trees(spark, whole, trees=25, depth=3).drop("actual")
-    assert_same_rows(forecast_saved_trees(spark, shorter, out), expected)
+    alone, batched = (serve_forecast_requests(spark, folder, registry=registry) for folder in folders)
+    assert_same_rows(alone.dropna(), batched.where("request_id = 1"), rtol=0)
+
+
+def test_a_model_per_series_depends_on_that_series_alone(spark, tmp_path):
+    twins = [row | {"store": store} for store in (1, 500) for row in chain([1])]
+    data_dir = write_tables(tmp_path, store_days=twins + chain([2, 7]) + days(3, [40] * 70))
+    days_ahead = forecast_trees_per_series(spark, data_dir, "stores", **SMALL).toPandas().sort_values("step")
+    paths = days_ahead.groupby("series_id").forecast.agg(list)
+    assert sorted(paths.index) == ["store_1", "store_2", "store_3", "store_500"]
+    assert paths["store_1"] == paths["store_500"] and paths["store_3"] == pytest.approx([40] * 28)

@@ -1,19 +1,24 @@
 """Updates of saved tables, including ones that are cut short."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_chain import awkward_tables
 from tests.support import assert_same_rows, day, days, report, run_sql, write_tables
 from tillcast.plans import updates, updates_sql
-from tillcast.sources.saved_tables import PartitionedTable
+from tillcast.sources import saved_tables
+from tillcast.sources.outputs import OutputFolder
+from tillcast.sources.saved_tables import UpdatedTable
 from tillcast.sources.storage import Location, shared_dir
 
 UPDATES = {
     updates.merge_day_reports: updates_sql.MERGED_HISTORY,
+    updates.compact_sales_history: updates_sql.MONTHLY_ACCOUNT,
     updates.refresh_feature_table: updates_sql.MERGED_FEATURES,
     updates.refresh_store_forecasts: updates_sql.REFRESHED_FORECASTS,
 }
@@ -25,9 +30,9 @@ class Stopped(Exception):
 
 def stop_while_swapping(patch: pytest.MonkeyPatch) -> None:
     """Stop at the worst moment of a partition overwrite: the old files are gone and the new ones not yet in place."""
-    write = PartitionedTable._write
+    write = UpdatedTable._write
 
-    def lose_partitions(table: PartitionedTable, rows, overwrite_mode: str) -> None:
+    def lose_partitions(table: UpdatedTable, rows, overwrite_mode: str) -> None:
         if overwrite_mode == "static":
             return write(table, rows, overwrite_mode)
         for partition in rows.select(*table.partition_by).distinct().collect():
@@ -35,32 +40,35 @@ def stop_while_swapping(patch: pytest.MonkeyPatch) -> None:
             shutil.rmtree(Path(str(table.location), *folders), ignore_errors=True)
         raise Stopped
 
-    patch.setattr(PartitionedTable, "_write", lose_partitions)
+    patch.setattr(UpdatedTable, "_write", lose_partitions)
+    patch.setattr(saved_tables, "COMPACT_AFTER", 1)
 
 
-def stop_while_staging(patch: pytest.MonkeyPatch) -> None:
-    """Stop before the staged copy of an update is marked as complete."""
+def stop_before_marking(folder: str, patch: pytest.MonkeyPatch) -> None:
+    """Stop when a batch or a staged copy is written but not yet marked as complete."""
     write = Location.write
 
     def write_or_stop(marker: Location, text: str = "") -> None:
-        if "_staged" in str(marker):
+        if f"_changes/{folder}" in str(marker):
             raise Stopped
         write(marker, text)
 
     patch.setattr(Location, "write", write_or_stop)
+    patch.setattr(saved_tables, "COMPACT_AFTER", 1)
 
 
-def files_by_month(out: str, table: str) -> dict[str, set[str]]:
-    return {month.name: {path.name for path in month.iterdir()} for month in Path(out, table).glob("year_month=*")}
+def stored_rows(out: str, table: str) -> dict[Path, int]:
+    return {path: pq.read_metadata(path).num_rows for path in Path(out, table).rglob("*.parquet")}
 
 
 @pytest.mark.parametrize("job", UPDATES)
 def test_an_update_that_stopped_midway_is_finished_by_the_next_run(spark, awkward_dir, out, monkeypatch, job):
-    for stop in (stop_while_staging, stop_while_swapping):
+    for stop in (partial(stop_before_marking, "batch"), partial(stop_before_marking, "staged"), stop_while_swapping):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             stop(patch)
             job(spark, awkward_dir, out)
     assert_same_rows(job(spark, awkward_dir, out), run_sql(awkward_dir, UPDATES[job]))
+    assert not list(Path(out).glob("*/staged"))
 
 
 @pytest.mark.parametrize("job", [updates.merge_day_reports, updates.refresh_feature_table])
@@ -72,16 +80,21 @@ def test_reports_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path, o
     assert_same_rows(merged, run_sql(awkward_dir, UPDATES[job]))
 
 
-def test_only_months_with_reports_are_rewritten_and_keyless_reports_are_kept_once(spark, tmp_path, out):
+def test_a_correction_leaves_the_base_files_alone_until_its_month_is_compacted(spark, tmp_path, out):
     history, keyless = days(1, [10] * 80), [report(1, 0, day(None, 3)), report(2, 0, day(1, None))] * 2
     updates.merge_day_reports(spark, write_tables(tmp_path / "a", store_days=history, day_reports=keyless), out)
-    before = files_by_month(out, "sales_history")
-    reports = [report(3, 0, day(1, 40, 99)), keyless[0]]
+    before = stored_rows(out, "sales_history")
+    reports = [report(4, 5, day(1, 40, 99)), keyless[0]]
     updates.merge_day_reports(spark, write_tables(tmp_path / "b", day_reports=reports), out)
-    after = files_by_month(out, "sales_history")
-    assert len(before) == 3 and [month for month in before if before[month] != after[month]] == ["year_month=202102"]
+    assert stored_rows(out, "sales_history") == before and sum(stored_rows(out, "sales_history_changes").values()) == 1
     assert sorted(row.report_id for row in spark.read.parquet(f"{out}/report_quarantine").collect()) == [1, 2]
-    assert not list(Path(out).glob("*/_staged/*"))
+
+    updates.sales_history(OutputFolder(spark, out)).compact()
+    after = stored_rows(out, "sales_history")
+    assert len(before) == 3 and [path.parent.name for path in after.keys() - before] == ["year_month=202102"]
+    assert sum(after.values()) == 80 and not any(stored_rows(out, "sales_history_changes").values())
+    older = write_tables(tmp_path / "c", day_reports=[report(3, 0, day(1, 40, 7))])
+    assert updates.merge_day_reports(spark, older, out).groupBy().sum("sales").first()[0] == 790 + 99
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:

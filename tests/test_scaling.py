@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.support import session_settings
 from tillcast.operators.day_sets import number_days
+from tillcast.operators.sampling import possible_arrivals, sample_rows
 from tillcast.operators.sizing import lookup_join
-from tillcast.plans import backtests, diagnostics, exploration, forecasts, ingest, planners, series
+from tillcast.plans import backtests, diagnostics, exploration, forecasts, ingest, planners, series, updates
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.saved_tables import monthly_table, with_month
+from tillcast.sources.tables import read_table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -110,7 +112,25 @@ def test_identical_rows_that_share_a_salt_are_split_by_adaptive_execution(spark,
 
 def test_an_update_reads_only_the_partitions_that_it_touches(spark, out):
     days = spark.range(365).selectExpr("date '2021-01-01' + int(id) AS date")
-    table = monthly_table(OutputFolder(spark, out), "days", {"date": "date"})
+    table = monthly_table(OutputFolder(spark, out), "days", {"date": "date"}, DataFrame.union)
     table.create(with_month(days))
     plan = plan_of(table.read().where(table.touched_by(with_month(days.where("month(date) = 3")))))
     assert re.search(r"DataFilters: \[\].*PartitionFilters: \[.*202103", plan)
+
+
+def test_a_refresh_narrows_the_history_to_reported_stores_before_building_series(spark, small_dir, no_broadcast):
+    history, reports = (read_table(spark, small_dir, name) for name in ("store_days", "day_reports"))
+    lines = plan_of(updates.reported_store_forecasts(history, reports, 7)).splitlines()
+    narrowing = next(place for place, line in enumerate(lines) if "Join" in line and "Inner" in line)
+    assert max(place for place, line in enumerate(lines) if "Window" in line) < narrowing
+
+
+def test_planned_days_meet_their_lags_without_salted_copies(spark, small_dir, no_broadcast):
+    assert "salt" not in plan_of(series.date_offset_lookup(spark, small_dir))
+
+
+def test_a_sample_shuffles_only_rows_that_can_win_and_stays_the_same(spark, no_broadcast):
+    rows = spark.range(100_000).selectExpr("IF(id < 5000, -1, id DIV 20) store", "IF(id < 3000, 0, id DIV 2) sales")
+    assert possible_arrivals(rows, 0, "store", [(-1, 5000), (7, 20)], 1.25 * 100 / 100_000).count() < 8000
+    for size in (2, 100):
+        assert sorted(sample_rows(rows, size, group="store").collect()) == sorted(sample_rows(rows, size).collect())

@@ -119,6 +119,21 @@ def test_the_promotion_lift_and_the_final_slope_are_recovered(spark):
     assert abs((sharpest.since - on(560)).days) < 40
 
 
+def test_one_more_day_hardly_moves_the_yearly_wave(spark):
+    sales = weekly_sales(731) + 300 * np.sin(2 * np.pi * np.arange(731) / 365.25)
+    fits = by_store(TrendSeasonal().fit(histories_of(spark, {730: sales[:730], 731: sales})))
+    shorter, longer = (fits[length].fit.yearly_sin + fits[length].fit.yearly_cos for length in (730, 731))
+    assert shorter == pytest.approx(longer, abs=2)
+    assert np.hypot(longer[0], longer[10]) == pytest.approx(300, rel=0.1)
+
+
+@pytest.mark.parametrize("name", FITTED)
+def test_a_search_that_runs_out_of_iterations_says_so(spark, name):
+    histories = histories_of(spark, {1: weekly_sales(300)})
+    fits = (BUILT_IN.create(name, options).fit(histories).first().fit for options in ({"max_iterations": 1}, {}))
+    assert [fit.settled for fit in fits] == [False, True]
+
+
 def test_the_coefficient_table_is_enough_to_forecast(spark, small_dir):
     table = forecasts.fit_trend_seasonal(spark, small_dir, "network").toPandas()
     assert table.groupby("component").size().to_dict() == {"effects": 2, "trend": 27, "weekly": 6, "yearly": 20}

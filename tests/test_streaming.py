@@ -1,6 +1,7 @@
 """Streams whose input arrives in pieces, out of order, across stops and restarts."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from tests.awkward_chain import awkward_tables
 from tests.support import arrow_table, assert_same_rows, day, days, on, report, run_sql, write_tables
 from tests.test_against_sql import STATEMENTS
 from tests.test_saved_tables import stop_while_swapping
+from tillcast.plans.exploration import overview_report
 from tillcast.streaming.exports import stream_csv_ingest
 from tillcast.streaming.reports import stream_enrich_reports, stream_forecast_scores, stream_latest_reports
 from tillcast.streaming.totals import stream_network_daily, stream_next_step_features, stream_store_weekly
@@ -73,6 +75,16 @@ def test_a_stop_in_the_middle_of_a_write_loses_and_doubles_nothing(spark, tmp_pa
     assert_same_rows(job(spark, inbox.data_dir, out), run_sql(inbox.data_dir, STATEMENTS[job]))
 
 
+def test_running_totals_outlive_another_job_in_their_folder_and_their_own_loss(spark, tmp_path, out):
+    inbox = Inbox(tmp_path / "data", "store_days")
+    inbox.deliver(days(1, [10] * 40))
+    expected = stream_network_daily(spark, inbox.data_dir, out).toArrow()
+    overview_report(spark, inbox.data_dir, out)
+    assert_same_rows(stream_network_daily(spark, inbox.data_dir, out), expected)
+    shutil.rmtree(Path(out, "running_totals"))
+    assert_same_rows(stream_network_daily(spark, inbox.data_dir, out), expected)
+
+
 def test_late_days_move_the_anchor_of_a_gap_and_old_ones_are_forgotten(spark, tmp_path, out):
     inbox = Inbox(tmp_path / "data", "store_days")
     inbox.deliver(days(1, range(100)) + [day(1, 200, 900)] + days(2, range(100)))
@@ -81,7 +93,7 @@ def test_late_days_move_the_anchor_of_a_gap_and_old_ones_are_forgotten(spark, tm
     os.utime(copied_with_its_old_timestamp, (1e9, 1e9))
     features = stream_next_step_features(spark, inbox.data_dir, out)
     assert_same_rows(features, run_sql(inbox.data_dir, STATEMENTS[stream_next_step_features]))
-    kept = spark.read.parquet(f"{out}/next_step_features").collect()
+    kept = spark.read.parquet(f"{out}/next_step_features_changes/batch-1").collect()
     assert {row.store: len(row.recent) for row in kept} == {1: 2, 2: 28}
 
 

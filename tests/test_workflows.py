@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.awkward_chain import FLAT, LONG_LIVED
 from tests.support import assert_same_rows, run_sql, sales_by_series
-from tillcast.models import BUILT_IN, Forecaster
-from tillcast.plans import analysis, backtests, backtests_sql, comparison, exploration_sql, forecasts
+from tillcast.models import BUILT_IN, Forecaster, Registry, SeasonalNaive
+from tillcast.plans import analysis, backtests, backtests_sql, comparison, exploration_sql, forecasts, saved_fits
 from tillcast.plans.diagnostics_sql import WEEKLY_DECOMPOSITION
 from tillcast.plans.series_sql import ROLLING_STATS, STORE_SERIES
 
@@ -232,6 +232,19 @@ def test_a_failing_model_or_series_stops_no_other(spark, awkward_dir):
         BUILT_IN.with_function("sarima", picky)
 
 
+class BrokenRefit(SeasonalNaive):
+    def predict(self, histories, keys):
+        return (super() if "actual" in histories.columns else BrokenJob()).predict(histories, keys)
+
+
+def test_a_crashed_model_job_is_never_published(spark, awkward_dir):
+    registry = Registry({BrokenRefit.name: BrokenRefit})
+    with pytest.raises(Exception, match="out of order"):
+        comparison.serve_forecast_requests(spark, awkward_dir, registry=registry)
+    with pytest.raises(Exception, match="out of order"):
+        comparison.best_model_forecast(spark, awkward_dir, models=registry.names, registry=registry)
+
+
 def test_a_failing_fold_reports_its_message(spark, awkward_dir):
     def last_value(history, dates, at_least):
         if len(history) < at_least:
@@ -255,6 +268,10 @@ def test_a_failing_fold_reports_its_message(spark, awkward_dir):
         forecasts.fit_trend_seasonal,
         forecasts.fit_boosted_trees,
         forecasts.forecast_planned_days,
+        forecasts.forecast_saved_trees,
+        saved_fits.forecast_saved_fits,
+        saved_fits.refit_stale_models,
+        backtests.forecast_intervals,
         backtests.backtest_and_forecast,
         comparison.best_model_forecast,
         comparison.future_forecast_export,

@@ -19,13 +19,15 @@ from tillcast.plans import (
     forecasts,
     ingest,
     planners,
+    saved_fits,
     series,
     updates,
 )
 from tillcast.session import build_session
 from tillcast.streaming import exports, reports, totals
 
-BATCH_JOBS = (ingest, updates, exploration, series, diagnostics, forecasts, backtests, planners, comparison, analysis)
+DATA_JOBS = (ingest, updates, exploration, series, diagnostics)
+MODEL_JOBS = (forecasts, saved_fits, backtests, planners, comparison, analysis)
 STREAMING_JOBS = (exports, reports, totals)
 
 # Decimal places on screen. Saved tables are never rounded.
@@ -36,7 +38,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start with a session and a data folder."""
     return {
         name: function
-        for module in BATCH_JOBS + STREAMING_JOBS
+        for module in DATA_JOBS + MODEL_JOBS + STREAMING_JOBS
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -25,6 +25,13 @@ def sample_std(values: Column, centre: Column) -> Column:
     return F.sqrt(F.try_divide(total(squares), F.size(values) - 1))
 
 
+def quantile(ascending: Column, share: float) -> Column:
+    """The exact quantile of sorted values, interpolated linearly; null for none."""
+    position = share * (F.size(ascending) - 1)
+    below, above = (F.get(ascending, rounded(position).cast("int")) for rounded in (F.floor, F.ceil))
+    return below + (position - F.floor(position)) * (above - below)
+
+
 def differences(values: Column) -> Column:
     """The change from each value to the next."""
     length = F.greatest(F.size(values) - 1, F.lit(0))

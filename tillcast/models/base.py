@@ -8,28 +8,32 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.forecasts import floor_at_zero
 from tillcast.operators.histories import last_date, n_days
-from tillcast.operators.series import SERIES
+from tillcast.operators.series import SERIES, only_wanted
+from tillcast.schemas import Schema
 
 
 class Forecaster(ABC):
     """A way to continue daily series.
 
     ``min_days`` is the shortest history it accepts, ``covariates`` the columns it uses if the history has them, and
-    ``floored`` whether negative predictions are published as 0.
+    ``floored`` whether negative predictions are published as 0. Stores share a model if their ids lie in the same
+    block of ``pool_size``, so whoever wants one of them has to supply the histories of all.
     """
 
     name: str
     min_days: int = 1
     covariates: Sequence[str] = ()
     floored: bool = True
+    pool_size: int = 1
 
     def forecast(self, histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """Fit each history and predict the ``horizon`` days after it.
 
-        Every row is kept and gains ``model``, ``n_train``, ``last_date``, the ``forecast`` array and ``error``. Exactly
-        one of the last two is null. ``keys`` identify a series; its rows for different folds never inform each other.
+        Every wanted row is kept and gains ``model``, ``n_train``, ``last_date``, the ``forecast`` array and ``error``.
+        Exactly one of the last two is null. ``keys`` identify a series; its different folds never inform each other.
         """
-        return self.checked(self.predict(histories, keys))
+        needed = histories if self.pool_size > 1 else only_wanted(histories)
+        return only_wanted(self.checked(self.predict(needed, keys)))
 
     @abstractmethod
     def predict(self, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,3 +56,20 @@ class Forecaster(ABC):
         described = {"model": F.lit(self.name), "n_train": n_days(), "last_date": last_date(), "error": error}
         forecast = F.when(F.isnull("error"), values).cast("array<double>")
         return histories.withColumns(described).withColumn("forecast", forecast)
+
+
+class FittedForecaster(Forecaster):
+    """A forecaster whose estimates for a series, the ``fields``, can be saved and used again on a longer history.
+
+    Among them ``settled`` is false if the search was ended by ``max_iterations`` rather than by its tolerance.
+    """
+
+    fields: Schema
+
+    @abstractmethod
+    def fit(self, histories: DataFrame) -> DataFrame:
+        """Add the struct ``fit`` with the ``fields``."""
+
+    @abstractmethod
+    def resume(self, fitted: DataFrame) -> DataFrame:
+        """Add ``prediction`` from an earlier ``fit`` of a history with the same first day; null where there is none."""

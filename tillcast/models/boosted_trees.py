@@ -1,7 +1,7 @@
 """Boosted regression trees on lag features, forecasting a day at a time from their own predictions.
 
-Series are hashed into pools of a few dozen, and each pool gets one model of sales relative to each series' own level.
-A pool is small enough for one task and the number of pools grows with the data, so training is a single pass over all
+Stores with neighbouring ids form a pool, and each pool gets one model of sales relative to each series' own level. A
+pool is small enough for one task and the number of pools grows with the data, so training is a single pass over all
 rows. One model for everything would need a pass over the whole cluster for every level of every tree.
 """
 
@@ -18,34 +18,34 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from tillcast.functions.arrays import mean
 from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature
 from tillcast.models.base import Forecaster
-from tillcast.models.boosting import Ensemble, boost
+from tillcast.models.boosting import BINS, Ensemble, boost
 from tillcast.operators.covariates import present, typical_ahead, with_typical_values
 from tillcast.operators.histories import last_date, n_days, sales, steps, unpack
-from tillcast.operators.series import COVARIATES, SERIES
-from tillcast.operators.sizing import deal_out
+from tillcast.operators.series import COVARIATES, SERIES, pool_start
+from tillcast.operators.sizing import scatter
 from tillcast.operators.windows import LAG_FEATURES, LAGS, LOOKBACK_DAYS, WIDTHS, supervised_rows
 from tillcast.options import require_count
 from tillcast.schemas import ddl
-from tillcast.sources.storage import materialize
 
 PoolRoutine = Callable[[pa.Table, pa.Table], pa.Array]
 
 MODEL = {
-    "pool": "int",
+    "pool": "string",
     "feature_names": "array<string>",
     "base": "double",
     "features": "array<array<int>>",
     "thresholds": "array<array<double>>",
     "leaves": "array<array<double>>",
 }
-MAX_DEPTH = 12
+MAX_DEPTH, MAX_BINS = 12, 256
 
 
 class BoostedTrees(Forecaster):
     """Trees on the lag features and on whichever covariates and calendar features the histories hold.
 
-    ``pool_size`` is the average number of series that share a model, and ``seed`` decides which ones do. With
-    ``calendar``, jobs add the calendar features to the histories that they build for this model.
+    A pool is a block of ``pool_size`` consecutive store ids, so 1 gives every series a model of its own. Trees split
+    between ``bins`` quantiles of each feature, and training draws no random numbers. With ``calendar``, jobs add the
+    calendar features to the histories that they build for this model.
     """
 
     name = "boosted_trees"
@@ -56,8 +56,8 @@ class BoostedTrees(Forecaster):
         trees: int = 400,
         depth: int = 6,
         learning_rate: float = 0.05,
-        seed: int = 42,
-        pool_size: int = 32,
+        bins: int = BINS,
+        pool_size: int = 64,
         calendar: bool = False,
     ):
         if not 0 < learning_rate <= 1:
@@ -65,27 +65,22 @@ class BoostedTrees(Forecaster):
         self.trees = require_count("trees", trees)
         self.depth = require_count("depth", depth, 1, MAX_DEPTH)
         self.learning_rate = learning_rate
-        self.seed = seed
+        self.bins = require_count("bins", bins, 2, MAX_BINS)
         self.pool_size = require_count("pool_size", pool_size)
         self.covariates = COVARIATES + CALENDAR_FEATURES if calendar else COVARIATES
 
     def pool(self, histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """Add each history's ``pool`` and ``scale``, and bring every pool together in one partition.
 
-        The network, whose key is null, behaves unlike any store and has a pool to itself. Folds never share a pool,
-        because a later fold trains on the days that an earlier one is tested on.
+        The pool follows from the series' key alone. The network behaves unlike any store and has one to itself, as has
+        any series that is not keyed by store. Folds never share a pool, because a later fold trains on the days that an
+        earlier one is tested on.
         """
         level = mean(F.transform(sales(), lambda value: F.abs(value)))
-        scaled = materialize(histories.withColumn("scale", F.coalesce(F.nullifzero(level), F.lit(1.0))))
-        fold = F.col("fold") if "fold" in histories.columns else F.lit(0)
-        n_series = dict(scaled.groupBy(fold.alias("fold")).agg(F.count(keys[0])).collect())
-
-        # Within a fold, the hashed pools are numbered first and the network's comes last.
-        hashed_pools = max(1, math.ceil(max(n_series.values(), default=0) / self.pool_size))
-        hashed = F.pmod(F.xxhash64(F.lit(self.seed), *keys), F.lit(hashed_pools))
-        pool = fold * (hashed_pools + 1) + F.when(F.isnull(keys[0]), hashed_pools).otherwise(hashed)
-        n_pools = (max(n_series, default=0) + 1) * (hashed_pools + 1)
-        return deal_out(scaled.withColumn("pool", pool.cast("int")), "pool", n_pools)
+        members = [pool_start(self.pool_size).alias("first_store")] if tuple(keys) == SERIES else keys
+        pool = F.to_json(F.struct(*members, *({"fold"} & set(histories.columns))))
+        pooled = histories.withColumns({"pool": pool, "scale": F.coalesce(F.nullifzero(level), F.lit(1.0))})
+        return scatter(pooled, "pool")
 
     def training_rows(self, pooled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """The complete rows of every pool. They are unpacked where the pool already is, so they are never shuffled.
@@ -98,7 +93,7 @@ class BoostedTrees(Forecaster):
     def fit(self, pooled: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """One row per pool with its trees and their feature names: a table that can be saved and used later."""
         names = [*LAG_FEATURES, *present(pooled, COVARIATES + CALENDAR_FEATURES)]
-        learn = partial(boost, trees=self.trees, depth=self.depth, learning_rate=self.learning_rate)
+        learn = partial(boost, trees=self.trees, depth=self.depth, learning_rate=self.learning_rate, n_bins=self.bins)
         pools = self.training_rows(pooled, keys).groupBy("pool")
         return pools.applyInArrow(lambda rows: _train(rows, keys, names, learn), ddl(MODEL))
 

@@ -8,13 +8,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Each feature is cut into this many bins of equal row count, and trees split only between bins.
+# By default each feature is cut into this many bins of equal row count, and trees split only between bins.
 BINS = 32
 # Added to a leaf's row count, which pulls the values of small leaves towards 0.
 LEAF_PENALTY = 1.0
 # Rows sent through all trees at once; few enough to stay in the processor's cache.
 PREDICTION_ROWS = 512
-_UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
 
 
 class Ensemble(NamedTuple):
@@ -40,18 +39,21 @@ class Ensemble(NamedTuple):
         return self.base + self.leaves.take(leaf.T + first_leaves).sum(axis=1)
 
 
-def boost(rows: np.ndarray, target: np.ndarray, trees: int, depth: int, learning_rate: float) -> Ensemble:
+def boost(
+    rows: np.ndarray, target: np.ndarray, trees: int, depth: int, learning_rate: float, n_bins: int = BINS
+) -> Ensemble:
     """Grow each tree on what the earlier ones left unexplained."""
-    edges = np.quantile(rows, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
+    edges = np.quantile(rows, np.arange(1, n_bins + 1) / n_bins, axis=0, method="lower").T
     bins = np.array([np.searchsorted(edge, column) for edge, column in zip(edges, rows.T)], np.uint8)
     # For every row, the position of each of its features' bins in a node's flattened totals.
-    cells = np.ascontiguousarray(bins.T + BINS * np.arange(len(bins)), np.min_scalar_type(edges.size << depth))
+    cells = np.ascontiguousarray(bins.T + n_bins * np.arange(len(bins)), np.min_scalar_type(edges.size << depth))
     shape = (trees, depth)
     model = Ensemble(target.mean(), np.zeros(shape, int), np.zeros(shape), np.zeros((trees, 2**depth)))
     residuals = target - model.base
     # Residual sums and row counts of every node, by feature and up to each bin. Node 0 starts out with all rows.
-    sums, counts = totals = np.zeros((2, 2**depth, len(bins), BINS))
-    totals[:, :1] = _tally(cells, residuals, 1)
+    sums, counts = totals = np.zeros((2, 2**depth, len(bins), n_bins))
+    up_to_bin = np.triu(np.ones((n_bins, n_bins)))
+    totals[:, :1] = _tally(cells, residuals, 1, up_to_bin)
     for tree in range(trees):
         node = np.zeros(len(rows), cells.dtype)
         for level in range(depth):
@@ -59,7 +61,7 @@ def boost(rows: np.ndarray, target: np.ndarray, trees: int, depth: int, learning
             feature, edge = _best_split(sums[:nodes], counts[:nodes])
             model.features[tree, level], model.thresholds[tree, level] = feature, edges[feature, edge]
             goes_right = bins[feature] > edge
-            _split(totals[:, :nodes], totals[:, nodes : 2 * nodes], cells, residuals, node, goes_right)
+            _split(totals[:, :nodes], totals[:, nodes : 2 * nodes], cells, residuals, node, goes_right, up_to_bin)
             node += goes_right * node.dtype.type(nodes)
         leaves = model.leaves[tree] = learning_rate * sums[:, 0, -1] / (counts[:, 0, -1] + LEAF_PENALTY)
         residuals -= leaves.take(node)
@@ -67,11 +69,11 @@ def boost(rows: np.ndarray, target: np.ndarray, trees: int, depth: int, learning
     return model
 
 
-def _tally(cells: np.ndarray, residuals: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+def _tally(cells: np.ndarray, residuals: np.ndarray, nodes: int, up_to_bin: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sums and counts in one pass: every row also adds a unit that no sum of residuals can be mistaken for."""
-    width, unit = cells.shape[1], 4 * np.abs(residuals).sum() + 1
-    mixed = np.bincount(cells.ravel(), (residuals + unit).repeat(width), nodes * width * BINS)
-    mixed = (mixed.reshape(-1, BINS) @ _UP_TO_BIN).reshape(nodes, width, BINS)
+    width, n_bins, unit = cells.shape[1], len(up_to_bin), 4 * np.abs(residuals).sum() + 1
+    mixed = np.bincount(cells.ravel(), (residuals + unit).repeat(width), nodes * width * n_bins)
+    mixed = (mixed.reshape(-1, n_bins) @ up_to_bin).reshape(nodes, width, n_bins)
     counts = np.rint(mixed * (1 / unit))
     return mixed - counts * unit, counts
 
@@ -83,13 +85,14 @@ def _split(
     residuals: np.ndarray,
     node: np.ndarray,
     goes_right: np.ndarray,
+    up_to_bin: np.ndarray,
 ) -> None:
     """Move the totals of the rows that go right out of ``left``. Only the smaller side has to be tallied."""
     right_is_smaller = 2 * np.count_nonzero(goes_right) < len(node)
     (chosen,) = (goes_right == right_is_smaller).nonzero()
     in_node = cells.take(chosen, axis=0)
-    in_node += node.take(chosen)[:, None] * (BINS * cells.shape[1])
-    right[0], right[1] = _tally(in_node, residuals.take(chosen), left.shape[1])
+    in_node += node.take(chosen)[:, None] * (len(up_to_bin) * cells.shape[1])
+    right[0], right[1] = _tally(in_node, residuals.take(chosen), left.shape[1], up_to_bin)
     if not right_is_smaller:
         np.subtract(left, right, out=right)
     left -= right
@@ -99,4 +102,4 @@ def _best_split(sums: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
     """The feature and bin edge that lower the squared error most, summed over the level's nodes."""
     gains = sums**2 / (counts + LEAF_PENALTY)
     gains += (sums[:, :1, -1:] - sums) ** 2 / (counts[:, :1, -1:] + LEAF_PENALTY - counts)
-    return divmod(int(gains.sum(axis=0).argmax()), BINS)
+    return divmod(int(gains.sum(axis=0).argmax()), sums.shape[-1])

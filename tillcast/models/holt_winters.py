@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.base import Forecaster
-from tillcast.models.least_squares import minimise, one_step_errors
+from tillcast.models.base import FittedForecaster
+from tillcast.models.least_squares import MAX_ITERATIONS, minimise, one_step_errors
 from tillcast.operators.histories import n_days, sales, steps
 from tillcast.operators.per_series import map_blocks
 from tillcast.options import WEEK, require_count
@@ -31,43 +31,63 @@ OPENING_WEIGHTS = tuple(product((0.05, 0.1, 0.2, 0.4, 0.7), (0.0, 0.01), (0.0, 0
 AVERAGE_WEIGHTS = tuple(product((0.05, 0.2, 0.4, 0.6, 0.9), (0.0,), (0.0, 0.03, 0.08)))
 
 
-class HoltWinters(Forecaster):
+class HoltWinters(FittedForecaster):
     """Smoothing whose weights and starting state are estimated per series by least squares.
 
     With known ``weights`` (alpha, beta, gamma) nothing is estimated, and the first two periods give the starting state.
     """
 
     name = "holt_winters"
+    fields = PARAMETERS | FINAL_STATE | {"settled": "boolean"}
 
-    def __init__(self, period: int = WEEK, weights: Sequence[float] | None = None):
+    def __init__(
+        self, period: int = WEEK, weights: Sequence[float] | None = None, max_iterations: int = MAX_ITERATIONS
+    ):
         if weights is not None and (len(weights) != 3 or not all(0 <= weight <= 1 for weight in weights)):
             raise ValueError(f"weights must be alpha, beta and gamma, each from 0 to 1, not {weights!r}")
         self.period = require_count("period", period, 2)
         self.weights = weights
+        self.max_iterations = require_count("max_iterations", max_iterations)
         self.min_days = 2 * period
 
     def fit(self, histories: DataFrame) -> DataFrame:
         """Add the struct ``fit``: weights, starting state, squared error and final state. Seasons start at day 1."""
-        routine = partial(fit_block, period=self.period, weights=self.weights)
-        return histories.withColumn("fit", map_blocks(routine, PARAMETERS | FINAL_STATE, [sales()], self.min_days))
+        routine = partial(fit_block, period=self.period, weights=self.weights, max_iterations=self.max_iterations)
+        return histories.withColumn("fit", map_blocks(routine, self.fields, [sales()], self.min_days))
 
     def predict(self, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
-        def ahead(step: Column) -> Column:
-            season = F.get("fit.seasons", (n_days() + step - 1) % self.period)
-            return F.col("fit.level") + step * F.col("fit.trend") + season
-
-        predicted = {"prediction": F.transform(steps(), ahead), "error": F.col("fit.error")}
+        predicted = {"prediction": self._path(F.col("fit")), "error": F.col("fit.error")}
         return self.fit(histories).withColumns(predicted).drop("fit")
 
+    def resume(self, fitted: DataFrame) -> DataFrame:
+        """Smooth the whole history with the saved weights and starting state."""
+        saved = F.concat(F.array("fit.alpha", "fit.beta", "fit.gamma", "fit.level0", "fit.trend0"), "fit.seasons0")
+        values = F.when(saved.isNotNull(), sales()).otherwise(F.array())
+        state = map_blocks(smooth_block, PARAMETERS | FINAL_STATE, [values, saved], self.min_days)
+        return fitted.withColumn("state", state).withColumn("prediction", self._path(F.col("state"))).drop("state")
+
+    def value_ahead(self, state: Column, days_seen: Column, step: Column) -> Column:
+        """The prediction ``step`` days after a final state that ``days_seen`` days led to."""
+        return state["level"] + step * state["trend"] + F.get(state["seasons"], (days_seen + step - 1) % self.period)
+
+    def _path(self, state: Column) -> Column:
+        return F.transform(steps(), lambda step: self.value_ahead(state, n_days(), step))
 
-def fit_block(rows: Sequence[tuple], period: int, weights: Sequence[float] | None = None) -> list[dict]:
+
+def fit_block(rows: Sequence[tuple], period: int, weights: Sequence[float] | None, max_iterations: int) -> list[dict]:
     """The fields of ``fit`` for a block of series."""
     series = [values for (values,) in rows]
     if weights is None:
-        parameters = _estimate(series, period)
+        parameters, settled = _estimate(series, period, max_iterations)
     else:
-        parameters = np.array([[*weights, *_opening_state(values, period)] for values in series])
-    errors = one_step_errors(_smooth, series, parameters[:, None])
+        parameters, settled = [[*weights, *_opening_state(values, period)] for values in series], [True] * len(rows)
+    return [fit | {"settled": bool(flag)} for fit, flag in zip(smooth_block(list(zip(series, parameters))), settled)]
+
+
+def smooth_block(rows: Sequence[tuple]) -> list[dict]:
+    """The parameters and final state for a block of series, each given with its weights and starting state."""
+    parameters = np.array([own for _, own in rows])
+    errors = one_step_errors(_smooth, [values for values, _ in rows], parameters[:, None])
     return [_fitted(chosen, its_errors[:, 0].copy()) for chosen, its_errors in zip(parameters, errors)]
 
 
@@ -84,7 +104,7 @@ def _smooth(values: np.ndarray, parameters: np.ndarray) -> None:
         season += gamma * error
 
 
-def _estimate(series: Sequence[np.ndarray], period: int) -> np.ndarray:
+def _estimate(series: Sequence[np.ndarray], period: int, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
     """The search runs on sales of unit size, and on ``beta / alpha`` and ``gamma / (1 - alpha)``, both in [0, 1]."""
     scales = np.array([np.abs(values).max() or 1.0 for values in series])
     scaled = [values / scale for values, scale in zip(series, scales)]
@@ -94,9 +114,11 @@ def _estimate(series: Sequence[np.ndarray], period: int) -> np.ndarray:
     def smooth_shares(values: np.ndarray, trials: np.ndarray) -> None:
         _smooth(values, _shares_to_weights(trials))
 
-    found = _shares_to_weights(minimise(smooth_shares, scaled, starts, np.r_[0, 0, 0, -free], np.r_[1, 1, 1, free]))
+    bounds = np.r_[0, 0, 0, -free], np.r_[1, 1, 1, free]
+    shares, settled = minimise(smooth_shares, scaled, starts, *bounds, max_iterations)
+    found = _shares_to_weights(shares)
     found[:, 3:] *= scales[:, None]
-    return found
+    return found, settled
 
 
 def _starts(values: np.ndarray, period: int) -> list[tuple]:

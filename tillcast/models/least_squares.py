@@ -19,7 +19,7 @@ DAMPINGS = np.array([1e-6, 1e-3, 0.03, 0.3, 2.0, 20.0])
 PROBE = 1e-7
 # A series is settled once an iteration lowers its squared error by less than this share.
 MIN_GAIN = 1e-5
-MAX_ITERATIONS = 40
+MAX_ITERATIONS = 200
 
 
 def one_step_errors(recursion: Recursion, series: Sequence[np.ndarray], trials: np.ndarray) -> list[np.ndarray]:
@@ -38,11 +38,12 @@ def minimise(
     starts: np.ndarray,
     lower: Bound = -np.inf,
     upper: Bound = np.inf,
-) -> np.ndarray:
-    """Parameters for each series, improved from the best of its ``starts`` and kept within the bounds."""
+    max_iterations: int = MAX_ITERATIONS,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' parameters, improved from the best of its ``starts`` within the bounds, and whether they settled."""
     best, loss = _best_trial(recursion, series, starts)
     active = np.flatnonzero(np.isfinite(loss) & (loss > 0))
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         if not best[active].size:
             break
         unsettled = [series[index] for index in active]
@@ -51,7 +52,7 @@ def minimise(
         gain = 1 - trial_loss / loss[active]
         best[active[gain > 0]], loss[active[gain > 0]] = trial[gain > 0], trial_loss[gain > 0]
         active = active[gain > MIN_GAIN]
-    return best
+    return best, np.isfinite(loss) & ~(np.isin(np.arange(len(best)), active) & bool(best.size))
 
 
 def _best_trial(recursion: Recursion, series: Sequence[np.ndarray], trials: np.ndarray) -> tuple[np.ndarray, ...]:

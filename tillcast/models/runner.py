@@ -1,7 +1,10 @@
-"""Running several forecasters so that the failure of one leaves the others' results standing."""
+"""Running several forecasters side by side, each as a Spark job of its own.
+
+The histories are read once or twice per model, so they should be materialized.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models.base import Forecaster
 from tillcast.operators.per_series import describe
-from tillcast.operators.series import SERIES
+from tillcast.operators.series import SERIES, WANTED, join_series, only_wanted, pool_start
 from tillcast.session import run_together
 from tillcast.sources.storage import materialize
 
@@ -22,21 +25,30 @@ def covariates_of(models: Sequence[Forecaster]) -> list[str]:
 
 
 def run_models(histories: DataFrame, models: Sequence[Forecaster], keys: Sequence[str] = SERIES) -> DataFrame:
-    """Every model's forecasts, without the histories. If those have a ``model`` column, each takes only its own rows.
-
-    Each model is a Spark job of its own, and one that fails as a whole yields its error on all its rows. The histories
-    are read once per model, so they should be materialized.
-    """
+    """Every model's forecasts, without the histories. One that fails as a whole yields its error on all its rows."""
 
     def attempt(model: Forecaster) -> DataFrame:
-        assigned = histories
-        if "model" in histories.columns:
-            assigned = histories.where(F.col("model") == model.name).drop("model")
         try:
-            return materialize(model.forecast(assigned, keys).drop("history"))
+            return materialize(model.forecast(histories, keys).drop("history"))
         except Exception as failure:
             log.exception("model %s failed", model.name)
-            return model.outcome(assigned, F.lit(None), F.lit(describe(failure))).drop("history")
+            return model.outcome(only_wanted(histories), F.lit(None), F.lit(describe(failure))).drop("history")
+
+    return _side_by_side(histories, models, attempt)
+
+
+def run_orders(histories: DataFrame, orders: DataFrame, models: Sequence[Forecaster]) -> DataFrame:
+    """The forecasts that ``orders`` ask for by ``store``, ``model`` and ``horizon``. A model job that fails raises."""
+
+    def fill(model: Forecaster) -> DataFrame:
+        own = orders.where(F.col("model") == model.name).drop("model")
+        pools = own.select(pool_start(model.pool_size).alias("ordered_pool"))
+        members = histories.join(pools, pool_start(model.pool_size).eqNullSafe(F.col("ordered_pool")), "left_semi")
+        roles = {WANTED: F.isnotnull("horizon"), "horizon": F.coalesce("horizon", F.lit(1))}
+        return materialize(model.forecast(join_series(members, own, "left").withColumns(roles)).drop("history"))
+
+    return _side_by_side(histories, models, fill)
+
 
-    attempts = (partial(attempt, model) for model in models)
-    return reduce(DataFrame.unionByName, run_together(histories.sparkSession, attempts))
+def _side_by_side(rows: DataFrame, models: Sequence[Forecaster], job: Callable[[Forecaster], DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, run_together(rows.sparkSession, (partial(job, model) for model in models)))

@@ -13,14 +13,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.base import Forecaster
-from tillcast.models.least_squares import minimise, one_step_errors
+from tillcast.models.base import FittedForecaster
+from tillcast.models.least_squares import MAX_ITERATIONS, minimise, one_step_errors
 from tillcast.operators.histories import sales
 from tillcast.operators.per_series import map_blocks
 from tillcast.options import WEEK, require_count
 
 TERMS = ("ar", "ma", "sar", "sma")
-FIELDS = {**dict.fromkeys(TERMS, "array<double>"), "sse": "double", "prediction": "array<double>"}
+PREDICTION = {"prediction": "array<double>"}
 
 # Values for the first coefficient of each term. The search sets out from the best combination.
 START_AR, START_MA = (0.0, 0.3), (0.0, -0.6, -0.9)
@@ -50,7 +50,7 @@ class Orders(NamedTuple):
         return reduce(np.convolve, (_lag_polynomial([-1.0], spacing) for spacing in spacings), np.ones(1))
 
 
-class Sarima(Forecaster):
+class Sarima(FittedForecaster):
     """Seasonal ARIMA of ``order`` (p, d, q) and ``seasonal_order`` (P, D, Q), estimated per series.
 
     The estimates need not be stationary or invertible. With known ``coefficients``, listed in the order ar, ma, sar,
@@ -58,6 +58,7 @@ class Sarima(Forecaster):
     """
 
     name = "sarima"
+    fields = dict.fromkeys(TERMS, "array<double>") | {"sse": "double", "settled": "boolean"} | PREDICTION
 
     def __init__(
         self,
@@ -65,6 +66,7 @@ class Sarima(Forecaster):
         seasonal_order: Sequence[int] = (1, 1, 1),
         period: int = WEEK,
         coefficients: Sequence[float] | None = None,
+        max_iterations: int = MAX_ITERATIONS,
     ):
         if len(order) != 3 or len(seasonal_order) != 3:
             raise ValueError("order and seasonal_order each take three numbers")
@@ -73,27 +75,42 @@ class Sarima(Forecaster):
         if coefficients is not None and len(coefficients) != sum(orders.sizes()):
             raise ValueError(f"these orders take {sum(orders.sizes())} coefficients, not {len(coefficients)}")
         self.coefficients = coefficients
+        self.max_iterations = require_count("max_iterations", max_iterations)
         reach = len(orders.differencing()) + max(orders.ar + orders.sar * period, orders.ma + orders.sma * period)
         self.min_days = max(MIN_PERIODS * period, reach)
 
     def fit(self, histories: DataFrame) -> DataFrame:
         """Add the struct ``fit``: an array of coefficients per term, the squared shocks, and any prediction wanted."""
         horizon = F.col("horizon") if "horizon" in histories.columns else F.lit(0)
-        routine = partial(fit_block, orders=self.orders, known=self.coefficients)
-        return histories.withColumn("fit", map_blocks(routine, FIELDS, [sales(), horizon], self.min_days))
+        routine = partial(fit_block, orders=self.orders, known=self.coefficients, max_iterations=self.max_iterations)
+        return histories.withColumn("fit", map_blocks(routine, self.fields, [sales(), horizon], self.min_days))
 
     def predict(self, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
         return self.fit(histories).select(*histories.columns, "fit.prediction", "fit.error")
 
+    def resume(self, fitted: DataFrame) -> DataFrame:
+        """Run the equations over the whole history with the saved coefficients."""
+        saved = F.concat(*(f"fit.{term}" for term in TERMS))
+        inputs = [F.when(saved.isNotNull(), sales()).otherwise(F.array()), F.col("horizon"), saved]
+        result = map_blocks(partial(run_block, orders=self.orders), PREDICTION, inputs, self.min_days)
+        return fitted.withColumn("prediction", result["prediction"])
 
-def fit_block(rows: Sequence[tuple], orders: Orders, known: Sequence[float] | None = None) -> list[dict]:
+
+def fit_block(rows: Sequence[tuple], orders: Orders, known: Sequence[float] | None, max_iterations: int) -> list[dict]:
     """The fields of ``fit`` for a block of series and their horizons."""
-    differenced = [np.convolve(values, orders.differencing(), "valid") for values, _ in rows]
-    recursion = partial(_to_shocks, orders)
+    coefficients, settled = [known] * len(rows), [True] * len(rows)
     if known is None:
-        coefficients = minimise(recursion, differenced, np.tile(_starts(orders), (len(rows), 1, 1)))
-    else:
-        coefficients = np.tile(np.array(known, float), (len(rows), 1))
+        differenced = [np.convolve(values, orders.differencing(), "valid") for values, _ in rows]
+        recursion, starts = partial(_to_shocks, orders), np.tile(_starts(orders), (len(rows), 1, 1))
+        coefficients, settled = minimise(recursion, differenced, starts, max_iterations=max_iterations)
+    fits = run_block([(*row, chosen) for row, chosen in zip(rows, coefficients)], orders)
+    return [fit | {"settled": bool(flag)} for fit, flag in zip(fits, settled)]
+
+
+def run_block(rows: Sequence[tuple], orders: Orders) -> list[dict]:
+    """The squared shocks and predictions for a block of series, each given with its horizon and coefficients."""
+    differenced = [np.convolve(values, orders.differencing(), "valid") for values, _, _ in rows]
+    recursion, coefficients = partial(_to_shocks, orders), np.array([chosen for _, _, chosen in rows], float)
     all_shocks = (shocks[:, 0].copy() for shocks in one_step_errors(recursion, differenced, coefficients[:, None]))
     return [
         {
@@ -101,7 +118,7 @@ def fit_block(rows: Sequence[tuple], orders: Orders, known: Sequence[float] | No
             "sse": np.square(shocks).sum(),
             "prediction": _continue(orders, chosen, values, shocks, horizon),
         }
-        for (values, horizon), chosen, shocks in zip(rows, coefficients, all_shocks)
+        for (values, horizon, _), chosen, shocks in zip(rows, coefficients, all_shocks)
     ]
 
 

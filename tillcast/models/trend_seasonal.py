@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import total
-from tillcast.models.base import Forecaster
+from tillcast.models.base import FittedForecaster
 from tillcast.operators.covariates import present, typical_on, with_typical_values
 from tillcast.operators.histories import last_date, sales, steps
 from tillcast.operators.per_series import map_series
@@ -27,10 +27,9 @@ WAVES = {"weekly": (7.0, 3), "yearly": (365.25, 10)}
 BENDING_SHARE = 0.8
 # Standard deviations of the priors, for sales scaled to at most 1 and a history scaled to length 1.
 TREND_PRIOR, EFFECT_PRIOR = 5.0, 10.0
-# Until a wave has been seen to repeat it cannot be told from the trend, and is held close to 0.
-UNSEEN_WAVE_PRIOR = 0.01
 NOISE_FLOOR = 1e-8
-REWEIGHTINGS = 30
+# A fit has settled once a reweighting moves the fitted values by less than this share of the largest day.
+TOLERANCE = 1e-5
 
 FIELDS = {
     "intercept": "double",
@@ -39,29 +38,39 @@ FIELDS = {
     "slope_changes": "array<double>",
     **{f"{wave}_{shape}": "array<double>" for wave in WAVES for shape in ("sin", "cos")},
     "effects": "array<double>",
+    "settled": "boolean",
 }
 
 
-class TrendSeasonal(Forecaster):
+class TrendSeasonal(FittedForecaster):
     """Regression on a trend with up to ``bends`` slope changes, two waves, and the covariates that the history has.
 
     ``flexibility`` is the scale of the Laplace prior on the slope changes, most of which it keeps near 0.
+    ``yearly_prior`` is the standard deviation of the yearly wave's coefficients, as a share of the largest day. It is
+    narrow because in a short history that wave cannot be told from the trend; the more years, the less it matters.
     """
 
     name = "trend_seasonal"
     min_days = 28
     covariates = ("promo", "school_holiday")
-
-    def __init__(self, bends: int = 25, flexibility: float = 0.05):
-        if not flexibility > 0:
-            raise ValueError(f"flexibility must be positive, not {flexibility!r}")
-        self.bends = require_count("bends", bends, 0)
-        self.flexibility = flexibility
+    fields = FIELDS
+
+    def __init__(
+        self, bends: int = 25, flexibility: float = 0.05, yearly_prior: float = 0.03, max_iterations: int = 500
+    ):
+        if not (flexibility > 0 and yearly_prior > 0):
+            raise ValueError(f"flexibility and yearly_prior must be positive, not {flexibility!r} and {yearly_prior!r}")
+        self.settings = {
+            "bends": require_count("bends", bends, 0),
+            "flexibility": flexibility,
+            "wave_priors": {"weekly": EFFECT_PRIOR, "yearly": yearly_prior},
+            "max_iterations": require_count("max_iterations", max_iterations),
+        }
 
     def fit(self, histories: DataFrame) -> DataFrame:
         """Add the struct ``fit`` with the coefficients, and each regressor's typical values."""
         regressors = present(histories, self.covariates)
-        routine = partial(fit_series, bends=self.bends, flexibility=self.flexibility)
+        routine = partial(fit_series, **self.settings)
         inputs = [sales(), F.unix_date("first_date"), *(F.col("history")[name] for name in regressors)]
         fit = map_series(routine, FIELDS, inputs, self.min_days)
         return with_typical_values(histories, regressors).withColumn("fit", fit)
@@ -85,14 +94,18 @@ class TrendSeasonal(Forecaster):
         return reduce(add, self.parts(fitted, date, planned).values())
 
     def predict(self, histories: DataFrame, keys: Sequence[str]) -> DataFrame:
-        fitted = self.fit(histories)
+        return self.resume(self.fit(histories)).select(*histories.columns, "prediction", "fit.error")
+
+    def resume(self, fitted: DataFrame) -> DataFrame:
+        """Add up the saved terms, with the covariates that are typical of the history as it is now."""
         prediction = F.transform(steps(), lambda step: self.value_on(fitted, F.date_add(last_date(), step)))
-        return fitted.select(*histories.columns, prediction.alias("prediction"), "fit.error")
+        return with_typical_values(fitted, present(fitted, self.covariates)).withColumn("prediction", prediction)
 
     def coefficients(self, histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """One row per series and coefficient: ``component``, ``term``, ``position``, ``since`` and ``coefficient``.
 
         ``position`` numbers the harmonics and the slope changes; ``since`` is the date from which a trend term acts.
+        ``settled`` is the same on all rows of a series.
         """
         fit, start, undated = F.col("fit"), F.array(F.lit(0)), F.lit(None).cast("array<int>")
         groups = [
@@ -107,7 +120,7 @@ class TrendSeasonal(Forecaster):
         ]
         names = ("component", "term", "values", "days")
         structs = (F.struct(*(F.lit(part).alias(name) for name, part in zip(names, group))) for group in groups)
-        terms = self.fit(histories).select(*keys, "first_date", F.inline(F.array(*structs)))
+        terms = self.fit(histories).select(*keys, "first_date", "fit.settled", F.inline(F.array(*structs)))
         rows = terms.select("*", F.posexplode("values").alias("index", "coefficient"))
         return rows.where(F.isnotnull("coefficient")).select(
             *keys,
@@ -116,6 +129,7 @@ class TrendSeasonal(Forecaster):
             (F.col("index") + 1).alias("position"),
             F.date_add("first_date", F.get("days", F.col("index"))).alias("since"),
             "coefficient",
+            "settled",
         )
 
 
@@ -127,7 +141,15 @@ def _wave(name: str, date: Column) -> Column:
     return total(sines) + total(cosines)
 
 
-def fit_series(values: np.ndarray, first_day: int, *regressors: np.ndarray, bends: int, flexibility: float) -> dict:
+def fit_series(
+    values: np.ndarray,
+    first_day: int,
+    *regressors: np.ndarray,
+    bends: int,
+    flexibility: float,
+    wave_priors: Mapping[str, float],
+    max_iterations: int,
+) -> dict:
     """The fields of ``fit`` for one series that starts ``first_day`` days after 1970-01-01."""
     n, scale = len(values), np.abs(values).max() or 1.0
     days, last_bend = np.arange(n), int(n * BENDING_SHARE) - 1
@@ -145,24 +167,29 @@ def fit_series(values: np.ndarray, first_day: int, *regressors: np.ndarray, bend
     }
     for wave, (length, harmonics) in WAVES.items():
         angles = np.outer((days + first_day) % length, np.arange(1, harmonics + 1)) * (2 * math.pi / length)
-        prior = EFFECT_PRIOR if n >= 2 * length else UNSEEN_WAVE_PRIOR
+        prior = wave_priors[wave]
         terms |= {f"{wave}_sin": (np.sin(angles), 1, prior), f"{wave}_cos": (np.cos(angles), 1, prior)}
 
     design = np.hstack([columns / unit for columns, unit, _ in terms.values()])
     widths = [columns.shape[1] for columns, _, _ in terms.values()]
     priors = np.repeat([prior for _, _, prior in terms.values()], widths)
-    solution = np.split(_posterior_mode(design, values / scale, priors, len(bend_days)), np.cumsum(widths)[:-1])
+    mode, settled = _posterior_mode(design, values / scale, priors, len(bend_days), max_iterations)
+    solution = np.split(mode, np.cumsum(widths)[:-1])
     fit = {name: weights * scale / unit for (name, (_, unit, _)), weights in zip(terms.items(), solution)}
     intercept = fit["intercept"][0] - fit["effects"] @ centres
-    return fit | {"intercept": intercept, "slope": fit["slope"][0], "bend_days": bend_days}
+    return fit | {"intercept": intercept, "slope": fit["slope"][0], "bend_days": bend_days, "settled": settled}
 
 
-def _posterior_mode(design: np.ndarray, target: np.ndarray, priors: np.ndarray, n_sparse: int) -> np.ndarray:
+def _posterior_mode(
+    design: np.ndarray, target: np.ndarray, priors: np.ndarray, n_sparse: int, max_iterations: int
+) -> tuple[np.ndarray, bool]:
     """Ridge regression, reweighted until the first ``n_sparse`` priors act as Laplace ones and the noise settles."""
     gram, moments, energy = design.T @ design, design.T @ target, target @ target
-    variances, noise = priors**2, max(target.var(), NOISE_FLOOR)
-    for _ in range(REWEIGHTINGS):
-        weights = np.linalg.solve(gram + np.diag(noise / variances), moments)
+    variances, noise, weights = priors**2, max(target.var(), NOISE_FLOOR), np.zeros(len(priors))
+    for _ in range(max_iterations):
+        before, weights = weights, np.linalg.solve(gram + np.diag(noise / variances), moments)
+        if (weights - before) @ gram @ (weights - before) < TOLERANCE**2 * len(target):
+            return weights, True
         noise = max((energy - weights @ (2 * moments - gram @ weights)) / len(target), NOISE_FLOOR)
         variances[:n_sparse] = priors[:n_sparse] * (np.abs(weights[:n_sparse]) + NOISE_FLOOR)
-    return weights
+    return weights, False

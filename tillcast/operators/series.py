@@ -5,8 +5,8 @@ publishing. Rows are averaged per store and date before anything is grouped by s
 books, its series is only as long as the calendar.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from tillcast.operators.sizing import lookup_join
 SERIES = ("store",)
 COVARIATES = ("promo", "school_holiday", "state_holiday_flag", "promo2_active")
 NEVER_NULL = ("sales", "state_holiday_flag", "promo2_active")
+# An optional column of histories. It is false for those that only help to train a model that others share.
+WANTED = "wanted"
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,18 @@ class Scope:
             raise ValueError(f"scope must be all, network, stores or a list of store ids, not {choice!r}")
         return cls(network=choice != "stores", stores=choice != "network")
 
+    def with_pools(self, pool_sizes: Iterable[int]) -> "Scope":
+        """This scope plus every store that shares a pool of any of these sizes with a chosen one."""
+        if self.store_ids is None:
+            return self
+        pools = {(store - store % size, size) for size in pool_sizes for store in self.store_ids}
+        return replace(self, store_ids=sorted({start + step for start, size in pools for step in range(size)}))
+
+    def mark_wanted(self, rows: DataFrame) -> DataFrame:
+        """Tell this scope's own series from those that :meth:`with_pools` added."""
+        is_own = F.isnull("store") | is_chosen(self.store_ids)
+        return rows if self.store_ids is None else rows.withColumn(WANTED, is_own)
+
 
 ScopeChoice = Scope | str | Sequence[int]
 
@@ -53,6 +67,16 @@ def is_chosen(store_ids: Sequence[int] | None) -> Column:
     return F.lit(True) if store_ids is None else F.col("store").isin(list(store_ids))
 
 
+def pool_start(pool_size: int) -> Column:
+    """The first of the ``pool_size`` consecutive ids among which the store's lies; null for the network."""
+    return F.col("store") - F.pmod("store", F.lit(pool_size))
+
+
+def only_wanted(rows: DataFrame) -> DataFrame:
+    """The rows without those that are there only to train a shared model."""
+    return rows.where(WANTED).drop(WANTED) if WANTED in rows.columns else rows
+
+
 def series_id() -> Column:
     """``network`` or ``store_<id>``."""
     return F.expr("coalesce('store_' || store, 'network')")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
-TASKS_PER_CORE = 32
+TASKS_PER_CORE, SCATTERED_TASKS_PER_CORE = 32, 12
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -55,5 +55,11 @@ def deal_out(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
     return rows.repartitionById(min(n_groups, most_tasks), group)
 
 
+def scatter(rows: DataFrame, group: str) -> DataFrame:
+    """Hash costly groups to many more tasks than there are cores, so that few of them queue up in the same task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores * SCATTERED_TASKS_PER_CORE, _sql_settings(rows).numShufflePartitions()), group)
+
+
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

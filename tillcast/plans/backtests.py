@@ -6,12 +6,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import tail
+from tillcast.functions.arrays import quantile, tail
 from tillcast.functions.calendar import flag
-from tillcast.functions.forecasts import release_columns
+from tillcast.functions.forecasts import floor_at_zero, release_columns
 from tillcast.functions.metrics import METRICS, error_measures, error_sums
 from tillcast.models import BUILT_IN, Registry, SeasonalNaive
-from tillcast.operators.histories import cut, expanding_folds, hold_out, hold_out_observed, n_days, pack
+from tillcast.operators.histories import cut, expanding_folds, hold_out, hold_out_observed, look_ahead, n_days, pack
 from tillcast.operators.scoring import (
     forecast_days,
     forecast_trace,
@@ -20,10 +20,10 @@ from tillcast.operators.scoring import (
     score_forecasts,
     trace_days,
 )
-from tillcast.operators.series import SERIES, ScopeChoice, labelled, summed_series
+from tillcast.operators.series import SERIES, ScopeChoice, join_series, labelled, summed_series
 from tillcast.operators.summaries import SEGMENT, store_segments
 from tillcast.options import FOLDS, HOLDOUT_DAYS, WEEK, require_count
-from tillcast.plans.inputs import read_baseline_holdouts, read_histories, read_series
+from tillcast.plans.inputs import read_baseline_holdouts, read_model_inputs, read_series
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.storage import materialize
 from tillcast.sources.tables import read_table
@@ -79,7 +79,7 @@ def walk_forward_eval(
 ) -> DataFrame:
     """Cross-validate one forecaster on expanding windows, with a fresh fit and scores per series and fold."""
     forecaster = registry.create(model, model_options)
-    splits = expanding_folds(read_histories(spark, data_dir, scope, forecaster.covariates), horizon, folds)
+    splits = expanding_folds(read_model_inputs(spark, data_dir, scope, [forecaster]), horizon, folds)
     forecasts = forecaster.forecast(splits).withColumn("test_start", F.date_add("last_date", 1))
     return labelled(score_forecasts(forecasts, [*SERIES, "fold", "model", "n_train", "test_start"]))
 
@@ -99,7 +99,7 @@ def backtest_and_forecast(
     Every row carries its series' holdout scores. Writes ``unscored_series``: those left out, and why.
     """
     forecaster = registry.create(model, model_options)
-    histories = read_histories(spark, data_dir, scope, forecaster.covariates)
+    histories = read_model_inputs(spark, data_dir, scope, [forecaster])
     # The two fits of a series are two folds: 0 stops short of the holdout and 1 takes every day.
     is_backtest = F.col("fold") == 0
     held_out = F.when(is_backtest, F.least(n_days(), F.lit(require_count("horizon", horizon)))).otherwise(0)
@@ -117,6 +117,44 @@ def backtest_and_forecast(
     return labelled(scored.withColumns(error_measures()), "date", phase, "step", "actual", "forecast", *METRICS)
 
 
+def forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: ScopeChoice = "all",
+    model: str = "holt_winters",
+    model_options: Mapping[str, Any] | None = None,
+    level: float = 0.8,
+    horizon: int = HOLDOUT_DAYS,
+    folds: int = FOLDS,
+    registry: Registry = BUILT_IN,
+) -> DataFrame:
+    """Forecast every series with an interval that held the share ``level`` of its own walk-forward errors.
+
+    The ``n_errors`` errors are those of the observed test days of all folds. Without any, the interval is null. It need
+    not hold the forecast, since a model can err to one side. Writes ``forecast_intervals``.
+    """
+    if not 0 < level < 1:
+        raise ValueError(f"level must lie between 0 and 1, not {level!r}")
+    forecaster = registry.create(model, model_options)
+    histories = read_model_inputs(spark, data_dir, scope, [forecaster], ["is_imputed"])
+    histories = materialize(histories.where(n_days() >= forecaster.min_days))
+
+    splits = expanding_folds(histories.withColumn("filled", F.col("history.is_imputed")), horizon, folds)
+    misses = F.zip_with("actual", "forecast", lambda actual, forecast: actual - forecast)
+    observed = F.array_compact(F.filter(misses, lambda _, step: ~F.get("filled", F.col("n_train") + step)))
+    by_series = forecaster.forecast(splits).groupBy(*SERIES)
+    errors = by_series.agg(F.sort_array(F.flatten(F.collect_list(observed))).alias("errors"))
+    sides = {"lower": (1 - level) / 2, "upper": (1 + level) / 2}
+    margins = errors.withColumns({side: quantile(F.col("errors"), share) for side, share in sides.items()})
+    margins = margins.select("store", F.size("errors").alias("n_errors"), *sides)
+
+    days = forecast_days(join_series(forecaster.forecast(look_ahead(histories, horizon)), margins, "left"))
+    bounds = (floor_at_zero(F.col("forecast") + F.col(side)).alias(side) for side in sides)
+    intervals = labelled(days.fillna({"n_errors": 0}), "date", "step", "n_errors", "forecast", *bounds)
+    return OutputFolder(spark, output_dir).save("forecast_intervals", intervals)
+
+
 def band_coverage(
     spark: SparkSession,
     data_dir: str,

@@ -13,13 +13,14 @@ from tillcast.models import BUILT_IN, BoostedTrees, Forecaster, HoltWinters, Sar
 from tillcast.models.custom import ForecastFunction, recent_mean
 from tillcast.models.holt_winters import PARAMETERS
 from tillcast.models.sarima import TERMS
-from tillcast.operators.histories import hold_out, last_date, look_ahead, n_days, steps
+from tillcast.operators.histories import hold_out, last_date, look_ahead, n_days
 from tillcast.operators.scoring import forecast_days
-from tillcast.operators.series import ScopeChoice, join_series, labelled
+from tillcast.operators.series import Scope, ScopeChoice, join_series, labelled, only_wanted, series_id
 from tillcast.operators.sizing import lookup_join
 from tillcast.options import HOLDOUT_DAYS, WEEK
-from tillcast.plans.inputs import read_histories
+from tillcast.plans.inputs import read_histories, read_model_inputs
 from tillcast.sources.outputs import OutputFolder
+from tillcast.sources.storage import materialize
 from tillcast.sources.tables import read_table
 
 
@@ -111,9 +112,7 @@ def forecast_trend_seasonal(
     """Each series' holdout beside a forecast that is broken down into trend, waves and effects."""
     model = TrendSeasonal()
     fitted = model.fit(_long_enough(hold_out(read_histories(spark, data_dir, scope, regressors), horizon), model))
-    days = fitted.withColumn("step", F.explode(steps())).withColumns(
-        {"date": F.date_add(last_date(), "step"), "actual": F.get("actual", F.col("step") - 1)}
-    )
+    days = forecast_days(fitted.withColumn("last_date", last_date()))
     parts = model.parts(fitted, F.col("date"))
     forecast = floor_at_zero(reduce(add, map(F.col, parts)))
     return labelled(days.withColumns(parts), "date", "step", "actual", *parts, forecast.alias("forecast"))
@@ -149,13 +148,9 @@ def fit_boosted_trees(
     ``tree_options`` are those of :class:`BoostedTrees`, such as ``trees``, ``depth`` and ``learning_rate``. Writes
     ``tree_models``, with each pool's trees and feature names, and ``tree_pools``, with each series' pool and scale.
     """
-    model = BoostedTrees(**tree_options)
-    pooled = model.pool(hold_out(read_histories(spark, data_dir, scope, model.covariates), horizon))
-    saved = OutputFolder(spark, output_dir).save_all(
-        tree_models=model.fit(pooled), tree_pools=pooled.select("store", "pool", "scale").hint("rebalance")
-    )
-    rows = model.training_rows(pooled.repartition("pool"))
-    return labelled(model.apply(rows, saved["tree_models"]), "date", "sales", "fitted")
+    model, scope = BoostedTrees(**tree_options), Scope.of(scope)
+    rows, trees = _save_trees(OutputFolder(spark, output_dir), data_dir, model, scope, horizon)
+    return labelled(model.apply(only_wanted(scope.mark_wanted(rows)), trees), "date", "sales", "fitted")
 
 
 def forecast_boosted_trees(
@@ -165,20 +160,43 @@ def forecast_boosted_trees(
 
     ``tree_options`` are those of :class:`BoostedTrees`.
     """
-    return _on_holdout(spark, data_dir, BoostedTrees(**tree_options), scope, horizon)
+    model = BoostedTrees(**tree_options)
+    return _beside_actuals(model, materialize(_holdouts(spark, data_dir, model, scope, horizon)))
+
+
+def forecast_trees_per_series(
+    spark: SparkSession, data_dir: str, scope: ScopeChoice = "all", horizon: int = HOLDOUT_DAYS, **tree_options: Any
+) -> DataFrame:
+    """Like :func:`forecast_boosted_trees` with a model for each series alone, which costs about ten times as much.
+
+    No store affects another's rows. A series without a complete training row has no model and gives no rows.
+    """
+    days = forecast_boosted_trees(spark, data_dir, scope, horizon, pool_size=1, **tree_options)
+    return days.where(F.isnotnull("forecast"))
 
 
 def forecast_saved_trees(
-    spark: SparkSession, data_dir: str, model_dir: str, scope: ScopeChoice = "all", horizon: int = HOLDOUT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: ScopeChoice = "all",
+    horizon: int = HOLDOUT_DAYS,
 ) -> DataFrame:
-    """Continue the series from their latest days with the trees that :func:`fit_boosted_trees` saved in ``model_dir``.
+    """Continue the series from their latest days with the trees that :func:`fit_boosted_trees` saved in ``output_dir``.
 
-    Nothing is trained, so this suits a daily run between retrainings. Series that were not known then are left out.
+    Only if none are saved there are they trained first, on all series. So this suits a daily run between retrainings.
+    ``status`` is ``ok``, or ``no_model`` with a null forecast for a series that the saved trees cannot continue.
     """
-    model, folder = BoostedTrees(), OutputFolder(spark, model_dir)
-    histories = look_ahead(_long_enough(read_histories(spark, data_dir, scope, model.covariates), model), horizon)
-    predicted = model.roll_forward(join_series(histories, folder.read("tree_pools")), folder.read("tree_models"))
-    return labelled(forecast_days(model.checked(predicted)), "date", "step", "forecast")
+    model, folder = BoostedTrees(), OutputFolder(spark, output_dir)
+    if not (folder.has("tree_models") and folder.has("tree_pools")):
+        _save_trees(folder, data_dir, model, "all", HOLDOUT_DAYS)
+    histories = look_ahead(read_histories(spark, data_dir, scope, model.covariates), horizon)
+    # A pool of its own keeps each unknown series from joining all the others in one task.
+    pool = F.coalesce("pool", series_id())
+    pooled = join_series(histories, folder.read("tree_pools"), "left").withColumn("pool", pool)
+    days = forecast_days(model.checked(model.roll_forward(pooled, folder.read("tree_models"))))
+    status = F.when(F.isnull("error"), "ok").otherwise("no_model").alias("status")
+    return labelled(days, "date", "step", status, "forecast")
 
 
 def forecast_custom_model(
@@ -211,5 +229,23 @@ def _beyond_end(spark: SparkSession, data_dir: str, model: Forecaster, scope: Sc
 
 
 def _on_holdout(spark: SparkSession, data_dir: str, model: Forecaster, scope: ScopeChoice, horizon: int) -> DataFrame:
-    histories = hold_out(read_histories(spark, data_dir, scope, model.covariates), horizon)
-    return labelled(forecast_days(model.forecast(_long_enough(histories, model))), "date", "step", "actual", "forecast")
+    return _beside_actuals(model, _holdouts(spark, data_dir, model, scope, horizon))
+
+
+def _holdouts(spark: SparkSession, data_dir: str, model: Forecaster, scope: ScopeChoice, horizon: int) -> DataFrame:
+    return _long_enough(hold_out(read_model_inputs(spark, data_dir, scope, [model]), horizon), model)
+
+
+def _beside_actuals(model: Forecaster, holdouts: DataFrame) -> DataFrame:
+    return labelled(forecast_days(model.forecast(holdouts)), "date", "step", "actual", "forecast")
+
+
+def _save_trees(
+    folder: OutputFolder, data_dir: str, model: BoostedTrees, scope: ScopeChoice, horizon: int
+) -> tuple[DataFrame, DataFrame]:
+    """Train and save the trees of the scope's pools; return the training rows and the trees as read back."""
+    pooled = model.pool(materialize(_holdouts(folder.spark, data_dir, model, scope, horizon)))
+    rows = model.training_rows(pooled)
+    members = rows.select("store", "pool", "scale").distinct()
+    saved = folder.save_all(tree_models=model.fit(pooled).hint("rebalance"), tree_pools=members.hint("rebalance"))
+    return rows, saved["tree_models"]

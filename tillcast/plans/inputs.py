@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.forecasts import nan_to_null
-from tillcast.models import SeasonalNaive
+from tillcast.models import Forecaster, SeasonalNaive
+from tillcast.models.runner import covariates_of
 from tillcast.operators.histories import hold_out, pack
-from tillcast.operators.series import ScopeChoice, regular_series
+from tillcast.operators.series import Scope, ScopeChoice, regular_series
 from tillcast.sources.tables import read_table
 
 
@@ -27,6 +28,15 @@ def read_histories(
     return pack(read_series(spark, data_dir, scope, covariates), ["sales", *covariates])
 
 
+def read_model_inputs(
+    spark: SparkSession, data_dir: str, scope: ScopeChoice, models: Sequence[Forecaster], extra: Sequence[str] = ()
+) -> DataFrame:
+    """The histories that the models need to forecast a scope, which include whole pools, with any ``extra`` columns."""
+    scope, covariates = Scope.of(scope), covariates_of(models)
+    series = read_series(spark, data_dir, scope.with_pools(model.pool_size for model in models), covariates)
+    return scope.mark_wanted(pack(series, ["sales", *covariates, *extra]))
+
+
 def read_baseline_holdouts(spark: SparkSession, data_dir: str, scope: ScopeChoice, horizon: int) -> DataFrame:
     """One row per series with its held-out sales and the baseline's forecast of them."""
     return SeasonalNaive().forecast(hold_out(read_histories(spark, data_dir, scope), horizon))

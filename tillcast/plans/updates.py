@@ -1,26 +1,32 @@
-"""Keeping saved tables current as day reports come in. Each job can be stopped and run again at any point."""
+"""Keeping saved tables current as day reports come in. Each job can be stopped and run again at any point.
+
+An update leaves a table's files alone and writes only its changes beside them; see :class:`UpdatedTable`.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.calendar import year_month
+from tillcast.functions.calendar import flag
 from tillcast.models import SeasonalNaive
-from tillcast.operators.features import FEATURES, enrich, fill_distance, mark_unknown_distance, median_distance
+from tillcast.operators.day_sets import day_set, in_day_set, with_day_set
+from tillcast.operators.features import FEATURES, enrich, mark_unknown_distance
 from tillcast.operators.histories import look_ahead, pack
-from tillcast.operators.reports import DAY_KEY, apply_reports, as_unreported, names_its_day
+from tillcast.operators.network import sum_or_zero
+from tillcast.operators.reports import DAY_KEY, apply_reports, as_unreported, names_its_day, newest_reports
 from tillcast.operators.scoring import forecast_days
 from tillcast.operators.series import regular_series
-from tillcast.options import HOLDOUT_DAYS
-from tillcast.plans.ingest import build_feature_table, feature_table
+from tillcast.operators.sizing import lookup_join
+from tillcast.options import HOLDOUT_DAYS, require_count
+from tillcast.plans.ingest import FeatureTable
 from tillcast.schemas import DAY_REPORT, STORE_DAY
 from tillcast.session import run_together
 from tillcast.sources.outputs import OutputFolder
-from tillcast.sources.saved_tables import PartitionedTable, monthly_table, store_table, with_bucket, with_month
+from tillcast.sources.saved_tables import UpdatedTable, keyed_table, monthly_table, with_month
+from tillcast.sources.storage import Location
 from tillcast.sources.tables import read_table
 
-SECONDS_PER_DAY = 86_400
 STORE_FORECAST = {
     "store": "bigint",
     "last_date": "date",
@@ -28,44 +34,49 @@ STORE_FORECAST = {
     "forecast": "array<double>",
     "refreshed": "boolean",
 }
+MONTH_ACCOUNT = ("rows_before", "rows_replaced", "rows_reported", "rows_after", "sales_before", "sales_after")
 
 
 def merge_day_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert new, late and corrected days into the saved history, rewriting only the months they fall in.
+    """Upsert new, late and corrected days into the saved history, writing only the winning reports.
 
     Keeps ``sales_history``, which the first run starts from the store days, and ``report_quarantine``.
     """
-    folder = OutputFolder(spark, output_dir)
-    history = monthly_table(folder, "sales_history", DAY_REPORT, DAY_KEY)
-    reports = read_table(spark, data_dir, "day_reports")
+    return _take_in_reports(OutputFolder(spark, output_dir), data_dir, 1).read().select(*STORE_DAY, "report_id")
 
-    def upsert() -> None:
-        if not history.exists():
-            history.create(with_month(as_unreported(read_table(spark, data_dir, "store_days"))))
-        history.merge(with_month(reports.where(names_its_day())), apply_reports)
 
-    run_together(spark, [upsert, partial(quarantine_reports, folder, reports)])
-    return history.read().select(*STORE_DAY, "report_id")
+def compact_sales_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Take in the reports in ``batches``, fold all corrections into the history, and account for every month.
+
+    The rows after, which are read back, must be the rows before less those replaced plus those reported. To compact
+    without taking anything in, call ``sales_history(folder).compact()``.
+    """
+    history = _take_in_reports(OutputFolder(spark, output_dir), data_dir, require_count("batches", batches))
+    history.compact()
+
+    days, reports = (read_table(spark, data_dir, name) for name in ("store_days", "day_reports"))
+    reported, one, sales = reports.where(names_its_day()).select(*DAY_KEY), F.lit(1), F.col("sales")
+    before = {"rows_before": one, "rows_replaced": flag(in_day_set()), "sales_before": sales}
+    entries = with_day_set(days, day_set(reported)).withColumns(before).select("date", *before)
+    for others in (
+        reported.distinct().select("date", one.alias("rows_reported")),
+        history.read().select("date", one.alias("rows_after"), sales.alias("sales_after")),
+    ):
+        entries = entries.unionByName(others, allowMissingColumns=True)
+    return entries.groupBy(F.trunc("date", "month").alias("month")).agg(*map(sum_or_zero, MONTH_ACCOUNT))
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert enriched day reports into the saved feature table, which then equals one built from the merged history.
 
-    Rewrites the months that have reports, and the rows with a stand-in distance if the median has moved. A change to
-    the store list itself calls for a rebuild instead.
+    A change to the store list itself calls for a rebuild instead.
     """
-    table, stores = feature_table(OutputFolder(spark, output_dir)), read_table(spark, data_dir, "stores")
+    table, stores = FeatureTable(OutputFolder(spark, output_dir)), read_table(spark, data_dir, "stores")
     if not table.exists():
-        build_feature_table(table, read_table(spark, data_dir, "store_days"), stores)
-    saved, reports = table.read(), read_table(spark, data_dir, "day_reports").where(names_its_day())
-    changes = mark_unknown_distance(enrich(reports, stores))
-
-    touched = table.touched_by(changes)
-    merged, others = apply_reports(saved.where(touched), changes), saved.where(~touched)
-    (median,) = spark.range(1).select(median_distance(merged.unionByName(others), stores)).first()
-    distance = F.lit(median).cast("double")
-    outdated = others.where(F.col("distance_unknown") & ~F.col("competition_distance").eqNullSafe(distance))
-    table.update(fill_distance(merged.unionByName(outdated), distance))
+        table.build(read_table(spark, data_dir, "store_days"), stores)
+    table.append(mark_unknown_distance(enrich(newest_reports(read_table(spark, data_dir, "day_reports")), stores)))
     return table.read().select(*FEATURES)
 
 
@@ -74,32 +85,50 @@ def refresh_store_forecasts(
 ) -> DataFrame:
     """The nightly run: replace the published baseline forecasts of the stores that have reports, and keep the others.
 
-    Keeps ``store_forecasts`` with one row per store; its forecast is null once reports have closed all its days. The
-    day reports must include all that are not yet part of the store days.
+    Keeps ``store_forecasts`` with one row per store, which goes once reports have closed all its days. The day reports
+    must include all that are not yet part of the store days.
     """
-
-    def baseline(series: DataFrame) -> DataFrame:
-        forecasts = SeasonalNaive().forecast(look_ahead(pack(series), horizon))
-        return forecasts.select("store", "last_date", "horizon", "forecast")
-
-    table = store_table(OutputFolder(spark, output_dir), "store_forecasts", STORE_FORECAST)
+    table = keyed_table(OutputFolder(spark, output_dir), "store_forecasts", STORE_FORECAST, "store", "forecast")
     history, reports = (read_table(spark, data_dir, name) for name in ("store_days", "day_reports"))
     if not table.exists():
-        table.create(with_bucket(baseline(regular_series(history, "stores"))).withColumn("refreshed", F.lit(False)))
+        table.create(_baseline(history, horizon).withColumn("refreshed", F.lit(False)))
+    table.append(reported_store_forecasts(history, reports, horizon).withColumn("refreshed", F.lit(True)))
+    return forecast_days(table.read()).select("store", "date", "step", "forecast", "refreshed")
+
 
-    def replace(saved: DataFrame, reported: DataFrame) -> DataFrame:
-        merged = regular_series(apply_reports(as_unreported(history), reports), "stores")
-        fresh = reported.join(baseline(merged.join(reported, "store", "left_semi")), "store", "left")
-        return saved.join(reported, "store", "left_anti").unionByName(fresh.withColumn("refreshed", F.lit(True)))
+def reported_store_forecasts(history: DataFrame, reports: DataFrame, horizon: int) -> DataFrame:
+    """The baseline of each store that has a report, null if it has no series left. No other store's series is built."""
+    reported = reports.where(names_its_day()).select("store").distinct()
+    own_history = lookup_join(history, reported, ["store"], ["date"], "inner")
+    return reported.join(_baseline(apply_reports(as_unreported(own_history), reports), horizon), "store", "left")
 
-    table.merge(with_bucket(reports.where(names_its_day()).select("store").distinct()), replace)
-    published = table.read().where(F.isnotnull("forecast"))
-    return forecast_days(published).select("store", "date", "step", "forecast", "refreshed")
+
+def sales_history(folder: OutputFolder) -> UpdatedTable:
+    """The saved history. Reported rows keep their stamp, so an older report changes nothing even after a compaction."""
+    return monthly_table(folder, "sales_history", DAY_REPORT, apply_reports, DAY_KEY)
 
 
 def quarantine_reports(folder: OutputFolder, reports: DataFrame) -> None:
-    """Add the reports that lack a store or a date to ``report_quarantine``, each once, by the month they were sent."""
-    table = PartitionedTable(folder, "report_quarantine", {**DAY_REPORT, "sent_month": "int"}, ["sent_month"])
-    sent_on = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / SECONDS_PER_DAY).cast("int"))
-    keyless = reports.where(~names_its_day()).withColumn("sent_month", year_month(sent_on))
-    table.merge(keyless, lambda saved, new: saved.unionByName(new).distinct())
+    """Add the reports that lack a store or a date to ``report_quarantine``, each once."""
+    path, keyless = folder.path("report_quarantine"), reports.where(~names_its_day()).distinct()
+    if Location(folder.spark, path).exists():
+        keyless = keyless.join(folder.spark.read.schema(reports.schema).parquet(path), "report_id", "left_anti")
+    keyless.write.mode("append").parquet(path)
+
+
+def _take_in_reports(folder: OutputFolder, data_dir: str, batches: int) -> UpdatedTable:
+    history, reports = sales_history(folder), read_table(folder.spark, data_dir, "day_reports")
+
+    def upsert() -> None:
+        if not history.exists():
+            history.create(with_month(as_unreported(read_table(folder.spark, data_dir, "store_days"))))
+        for batch in range(batches):
+            history.append(with_month(newest_reports(reports.where(F.pmod("report_id", F.lit(batches)) == batch))))
+
+    run_together(folder.spark, [upsert, partial(quarantine_reports, folder, reports)])
+    return history
+
+
+def _baseline(days: DataFrame, horizon: int) -> DataFrame:
+    forecasts = SeasonalNaive().forecast(look_ahead(pack(regular_series(days, "stores")), horizon))
+    return forecasts.select("store", "last_date", "horizon", "forecast")

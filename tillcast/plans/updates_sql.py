@@ -24,3 +24,19 @@ SELECT ahead.store, ahead.last_date + step AS date, step, sales AS forecast,
     ahead.store IN (SELECT store FROM newest) AS refreshed
 FROM ahead JOIN series ON series.store = ahead.store AND day_no = {repeated_day("ahead.n", "step")}
 """
+
+MONTHLY_ACCOUNT = f"""
+WITH {_MERGED},
+entries AS (
+    SELECT 'before' AS kind, date, sales FROM store_days
+    UNION ALL SELECT 'replaced', date, sales FROM store_days SEMI JOIN newest USING (store, date)
+    UNION ALL SELECT 'reported', date, sales FROM newest
+    UNION ALL SELECT 'after', date, sales FROM merged
+)
+SELECT date_trunc('month', date)::DATE AS month,
+    count(*) FILTER (kind = 'before') AS rows_before, count(*) FILTER (kind = 'replaced') AS rows_replaced,
+    count(*) FILTER (kind = 'reported') AS rows_reported, count(*) FILTER (kind = 'after') AS rows_after,
+    coalesce(sum(sales) FILTER (kind = 'before'), 0)::BIGINT AS sales_before,
+    coalesce(sum(sales) FILTER (kind = 'after'), 0)::BIGINT AS sales_after
+FROM entries GROUP BY ALL
+"""

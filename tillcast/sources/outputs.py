@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.session import run_together
-from tillcast.sources.storage import shared_dir
+from tillcast.sources.storage import Location, shared_dir
 
 # Standard CSV quoting with nothing trimmed, so that free text survives an export unchanged.
 CSV_DIALECT = {
@@ -32,6 +32,10 @@ class OutputFolder:
         """Where the named table lies."""
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether Spark has marked the named table as written to the end."""
+        return Location(self.spark, f"{self.path(name)}/_SUCCESS").exists()
+
     def read(self, name: str) -> DataFrame:
         """A Parquet table that an earlier job saved."""
         return self.spark.read.parquet(self.path(name))

@@ -1,12 +1,11 @@
-"""Plain Parquet tables that are added to or updated in place and stay right when a job stops midway.
+"""Plain Parquet tables that are added to or updated, and stay right when a job stops midway.
 
 Each table must have one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import year_month
@@ -15,98 +14,125 @@ from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.storage import Location
 from tillcast.sources.tables import no_rows
 
-# Entries in a table's folder, which Spark's readers skip: its completion marker, staged updates, and finished ones.
-COMPLETE, STAGED, APPLIED = "_COMPLETE", "_staged", "_applied"
-STORE_BUCKETS = 16
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A file that Spark's readers skip. It holds the number of the last batch in its folder once that is written to the end.
+MARKER, BUILDING = "_COMPLETE", "building"
+# So many waiting batches are folded in without being asked, which keeps reading cheap.
+COMPACT_AFTER = 16
 
-class PartitionedTable:
-    """A table that is updated by rewriting only the partitions that a change touches.
 
-    Spark's partition overwrite drops old files before the new ones are in place, so a stop in between would lose rows.
-    An update is therefore first written beside the table, and one that was cut short is finished from that copy before
-    the table is used again.
+class UpdatedTable:
+    """Base files under ``name``, and numbered batches of changes under ``<name>_changes``.
+
+    An update writes only its own rows. Reading applies the waiting batches as ``combine(saved rows, changes)`` to the
+    partitions that they touch, and compaction does the same for good.
     """
 
     def __init__(
-        self, folder: OutputFolder, name: str, schema: Schema, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        folder: OutputFolder,
+        name: str,
+        schema: Schema,
+        combine: Combine,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = folder.spark
         self.location = Location(folder.spark, folder.path(name))
+        self.changes = Location(folder.spark, folder.path(f"{name}_changes"))
+        self.staged = self.changes / "staged"
         self.schema = schema
+        self.combine = combine
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
 
     def exists(self) -> bool:
         """Whether the table was written to the end. A half-written one counts as absent."""
-        return (self.location / COMPLETE).size() > 0
+        return self._folded_through() is not None
 
     def read(self) -> DataFrame:
-        """All rows; none if the table does not exist."""
+        """All current rows; none if the table does not exist."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        self._finish_interrupted_update()
-        return self._scan(self.location)
-
-    def create(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Write the whole table anew."""
-        # Old files do not vanish all at once, so the marker is blanked before Spark starts on them.
-        (self.location / COMPLETE).write("")
-        self._write(rows, "static")
-        if change_id:
-            (self.location / APPLIED / change_id).write()
-        (self.location / COMPLETE).write("complete")
+        saved, waiting = self._scan(self.location), self.waiting_batches()
+        if not waiting:
+            return saved
+        touched, merged = self._merge(saved, self._scan(*map(self._batch, waiting)))
+        return saved.where(~touched).unionByName(merged)
+
+    def create(self, rows: DataFrame, batch_id: int = -1) -> None:
+        """Write the whole table anew, as it stands after the given batch."""
+        # Old files do not vanish all at once, so the marker is withdrawn before Spark starts on them.
+        (self.location / MARKER).write(BUILDING)
+        self._reset_changes()
+        self._write(rows.withColumn("version", F.lit(batch_id).cast("long")), "static")
+        (self.location / MARKER).write(str(batch_id))
+
+    def append(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch of changes, by default as the next. A numbered one counts once however often it is replayed."""
+        known = [self._folded_through(), *self.waiting_batches()] if self.exists() else []
+        batch_id = max(known, default=-1) + 1 if batch_id is None else batch_id
+        changes = changes.withColumn("version", F.lit(batch_id).cast("long")).select(*self.schema)
+        if not known:
+            self.create(self.combine(self.read(), changes), batch_id)
+        elif batch_id > max(known):
+            changes.hint("rebalance").write.mode("overwrite").parquet(str(self._batch(batch_id)))
+            (self._batch(batch_id) / MARKER).write(str(batch_id))
+        if len(known) >= COMPACT_AFTER or self.staged.exists():
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the waiting batches into the partitions that they touch, and leave the table of changes empty.
+
+        Spark drops a partition's old files before the new ones are in place. The new rows are therefore staged first,
+        and a swap that was cut short is finished from that copy before the table is used again.
+        """
+        if waiting := self.waiting_batches():
+            _, merged = self._merge(self._scan(self.location), self._scan(*map(self._batch, waiting)))
+            merged.select(*self.schema).write.mode("overwrite").parquet(str(self.staged))
+            (self.staged / MARKER).write(str(waiting[-1]))
+            self._swap_in_staged()
+        self._reset_changes()
+
+    def waiting_batches(self) -> list[int]:
+        """The numbers of the complete batches that are not yet part of the base files."""
+        folded = self._folded_through()
+        marks = ((self.changes / name / MARKER).read() for name in self.changes.names() if name.startswith("batch-"))
+        return [] if folded is None else sorted(int(mark) for mark in marks if mark and int(mark) > folded)
 
     def touched_by(self, changes: DataFrame) -> Column:
         """A filter for the partitions that hold any of the changes. Only the partitions' names are collected."""
+        if not self.partition_by:
+            return F.lit(True)
         partition = F.concat_ws("/", *self.partition_by)
         return partition.isin([name for (name,) in changes.select(partition).distinct().collect()])
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: str | None = None
-    ) -> Column:
-        """Replace the partitions that the changes touch by ``combine(their saved rows, changes)``; return their filter.
+    def _merge(self, saved: DataFrame, changes: DataFrame) -> tuple[Column, DataFrame]:
+        """A filter for the partitions that the changes alter, and the new rows of those."""
+        touched = self.touched_by(changes)
+        return touched, self.combine(saved.where(touched), changes)
 
-        A change with an id takes effect once however often it is replayed, so ``combine`` may add things up.
-        """
-        touched = self.touched_by(changes) if self.exists() else F.lit(True)
-        self.update(combine(self.read().where(touched), changes), change_id)
-        return touched
+    def _folded_through(self) -> int | None:
+        self._swap_in_staged()
+        mark = (self.location / MARKER).read()
+        return None if mark in ("", BUILDING) else int(mark)
 
-    def update(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Replace every partition that occurs in ``rows``, which may be computed from the table itself."""
-        change_id = change_id or uuid4().hex
-        if not self.exists():
-            self.create(rows, change_id)
-            return
-        self._finish_interrupted_update()
-        if (self.location / APPLIED / change_id).exists():
-            return
-        staged = self.location / STAGED / f"{change_id}.{uuid4().hex}"
-        rows.select(*self.schema).write.parquet(str(staged))
-        (staged / COMPLETE).write()
-        self._apply(staged, change_id)
-        staged.remove()
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace partitions without a safety copy, for rows that a rerun can derive again from another table."""
-        if self.exists():
-            self._write(rows, "dynamic")
-        else:
-            self.create(rows)
-
-    def _finish_interrupted_update(self) -> None:
-        for name in (self.location / STAGED).names():
-            staged, change_id = self.location / STAGED / name, name.rpartition(".")[0]
-            if (staged / COMPLETE).exists() and not (self.location / APPLIED / change_id).exists():
-                self._apply(staged, change_id)
-
-    def _apply(self, staged: Location, change_id: str) -> None:
-        self._write(self._scan(staged), "dynamic")
-        (self.location / APPLIED / change_id).write()
-
-    def _scan(self, location: Location) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(str(location)).select(*self.schema)
+    def _swap_in_staged(self) -> None:
+        mark = (self.staged / MARKER).read()
+        if mark and (self.location / MARKER).read() not in (mark, BUILDING):
+            self._write(self._scan(self.staged), "dynamic")
+            (self.location / MARKER).write(mark)
+
+    def _reset_changes(self) -> None:
+        if self.changes.exists():
+            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(str(self.changes))
+
+    def _batch(self, batch_id: int) -> Location:
+        return self.changes / f"batch-{batch_id}"
+
+    def _scan(self, *locations: Location) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(*map(str, locations)).select(*self.schema)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
@@ -115,9 +141,11 @@ class PartitionedTable:
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(str(self.location))
 
 
-def monthly_table(folder: OutputFolder, name: str, schema: Schema, sort_by: Sequence[str] = ()) -> PartitionedTable:
+def monthly_table(
+    folder: OutputFolder, name: str, schema: Schema, combine: Combine, sort_by: Sequence[str] = ()
+) -> UpdatedTable:
     """A table of dated rows with one partition per month. Its rows must pass through :func:`with_month`."""
-    return PartitionedTable(folder, name, {**schema, "year_month": "int"}, ["year_month"], sort_by)
+    return UpdatedTable(folder, name, {**schema, "year_month": "int"}, combine, ["year_month"], sort_by)
 
 
 def with_month(rows: DataFrame, date: str = "date") -> DataFrame:
@@ -125,14 +153,16 @@ def with_month(rows: DataFrame, date: str = "date") -> DataFrame:
     return rows.withColumn("year_month", year_month(date))
 
 
-def store_table(folder: OutputFolder, name: str, schema: Schema) -> PartitionedTable:
-    """A table with one row per store, hashed into partitions. Its rows must pass through :func:`with_bucket`."""
-    return PartitionedTable(folder, name, {**schema, "bucket": "int"}, ["bucket"], ["store"])
+def keyed_table(folder: OutputFolder, name: str, schema: Schema, key: str, content: str) -> UpdatedTable:
+    """A table in which a batch replaces all rows of its keys. A row with null ``content`` only withdraws its key."""
 
+    def newest(saved: DataFrame, changes: DataFrame) -> DataFrame:
+        is_latest = F.col("version") == F.max("version").over(Window.partitionBy(key))
+        current = changes.withColumn("latest", is_latest).where(F.col("latest") & F.isnotnull(content))
+        changed = changes.select(F.col(key).alias("changed"))
+        return saved.join(changed, F.col(key).eqNullSafe(F.col("changed")), "left_anti").union(current.drop("latest"))
 
-def with_bucket(rows: DataFrame) -> DataFrame:
-    """Add the partition column of a :func:`store_table`."""
-    return rows.withColumn("bucket", F.pmod(F.hash("store"), F.lit(STORE_BUCKETS)))
+    return UpdatedTable(folder, name, {**schema, "version": "bigint"}, newest, sort_by=[key])
 
 
 class BatchTable:

@@ -71,6 +71,12 @@ class Location:
         stream.writeBytes(text)
         stream.close()
 
-    def remove(self) -> None:
-        """Delete scratch data. Meant only for a folder that the caller has just written."""
-        self._files.delete(self._path, True)
+    def read(self) -> str:
+        """What a small marker file says; nothing if it does not exist."""
+        if not self.exists():
+            return ""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import ERROR_SUMS, METRICS, error_measures
@@ -15,10 +15,12 @@ from tillcast.plans.updates import quarantine_reports
 from tillcast.schemas import DAY_REPORT, STORE_DAY
 from tillcast.session import run_together
 from tillcast.sources.outputs import OutputFolder
-from tillcast.sources.saved_tables import BatchTable, PartitionedTable, monthly_table, with_month
+from tillcast.sources.saved_tables import BatchTable, keyed_table, monthly_table, with_month
 from tillcast.sources.tables import read_table
 from tillcast.streaming.runner import catch_up, read_stream
 
+MONTHLY_ERRORS = {"year_month": "int", "model": "string", **ERROR_SUMS}
+
 
 def stream_latest_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
@@ -28,11 +30,11 @@ def stream_latest_reports(
     Keeps ``latest_reports`` and ``report_quarantine``.
     """
     folder = OutputFolder(spark, output_dir)
-    latest = monthly_table(folder, "latest_reports", DAY_REPORT, DAY_KEY)
+    latest = monthly_table(folder, "latest_reports", DAY_REPORT, _keep_newest, DAY_KEY)
 
     def upsert(reports: DataFrame, batch_id: int) -> None:
-        writes = [partial(_keep_newest, latest, reports, batch_id), partial(quarantine_reports, folder, reports)]
-        run_together(spark, writes)
+        winners = with_month(newest_reports(reports))
+        run_together(spark, [partial(latest.append, winners, batch_id), partial(quarantine_reports, folder, reports)])
 
     catch_up(read_stream(spark, data_dir, "day_reports", files_per_batch), folder, "latest_reports", upsert)
     return latest.read().select(*STORE_DAY, "report_id")
@@ -72,28 +74,29 @@ def stream_forecast_scores(
     """
     folder = OutputFolder(spark, output_dir)
     forecasts = with_month(read_planner_forecasts(spark, data_dir).where(F.isnotnull("forecast")))
-    actuals = monthly_table(folder, "reported_actuals", DAY_REPORT, DAY_KEY)
-    errors = monthly_table(folder, "monthly_errors", {"model": "string", **ERROR_SUMS})
+    actuals = monthly_table(folder, "reported_actuals", DAY_REPORT, _keep_newest, DAY_KEY)
+    errors = keyed_table(folder, "monthly_errors", MONTHLY_ERRORS, "year_month", "model")
 
     def scores() -> DataFrame:
-        by_model = errors.read().where(F.isnotnull("model")).groupBy("model")
+        by_model = errors.read().groupBy("model")
         totals = by_model.agg(*(F.sum(name).alias(name) for name in ERROR_SUMS))
         return totals.withColumns(error_measures()).select("model", "n_days", *METRICS)
 
     def rescore(reports: DataFrame, batch_id: int) -> None:
-        touched = _keep_newest(actuals, reports, batch_id)
+        winners = with_month(newest_reports(reports))
+        actuals.append(winners, batch_id)
+        touched = actuals.touched_by(winners) if errors.exists() else F.lit(True)
         current = actuals.read().where(touched)
         months = current.select("year_month").distinct()
         known = current.where(has_sales()).select(*DAY_KEY, F.col("sales").alias("actual"))
         monthly = sum_errors(forecasts.where(touched).join(known, list(DAY_KEY)), ["year_month", "model"])
         # A row without a model makes sure that a month is replaced even if its last scored day was withdrawn.
-        errors.overwrite_partitions(monthly.unionByName(months, allowMissingColumns=True))
+        errors.append(monthly.unionByName(months, allowMissingColumns=True), batch_id)
         folder.save("forecast_scores", scores())
 
     catch_up(read_stream(spark, data_dir, "day_reports", files_per_batch), folder, "forecast_scores", rescore)
     return scores()
 
 
-def _keep_newest(table: PartitionedTable, reports: DataFrame, batch_id: int) -> Column:
-    changes = with_month(reports.where(names_its_day()))
-    return table.merge(changes, lambda saved, new: newest_reports(saved.unionByName(new)), str(batch_id))
+def _keep_newest(saved: DataFrame, new: DataFrame) -> DataFrame:
+    return newest_reports(saved.unionByName(new))

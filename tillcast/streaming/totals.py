@@ -11,7 +11,7 @@ from tillcast.operators.network import TOTALS, combine_blocks, store_blocks, sum
 from tillcast.operators.series import SERIES
 from tillcast.operators.windows import LAG_FEATURES, LOOKBACK_DAYS
 from tillcast.sources.outputs import OutputFolder
-from tillcast.sources.saved_tables import monthly_table, store_table, with_bucket, with_month
+from tillcast.sources.saved_tables import keyed_table, monthly_table, with_month
 from tillcast.streaming.runner import catch_up, read_stream
 
 STORE_BLOCK = {"date": "date", **dict.fromkeys(("block", "sales", "customers", "stores"), "bigint")}
@@ -27,20 +27,24 @@ def stream_network_daily(
 ) -> DataFrame:
     """The chain's daily totals, kept current however late a row comes.
 
-    Keeps ``network_daily``, and ``network_blocks``, whose bit sets remember which stores were counted already.
+    Keeps ``running_totals``, and ``network_blocks``, whose bit sets remember which stores were counted already.
     """
-    folder = OutputFolder(spark, output_dir)
-    blocks = monthly_table(folder, "network_blocks", STORE_BLOCK)
-    totals = monthly_table(folder, "network_daily", NETWORK_DAY, ["date"])
 
     def add_up(saved: DataFrame, new: DataFrame) -> DataFrame:
         return with_month(combine_blocks(saved.unionByName(new)))
 
+    folder = OutputFolder(spark, output_dir)
+    blocks = monthly_table(folder, "network_blocks", STORE_BLOCK, add_up)
+    totals = keyed_table(folder, "running_totals", NETWORK_DAY, "date", "sales")
+
     def add(days: DataFrame, batch_id: int) -> None:
-        touched = blocks.merge(with_month(store_blocks(days)), add_up, str(batch_id))
-        totals.overwrite_partitions(with_month(total_blocks(blocks.read().where(touched))))
+        blocks.append(with_month(store_blocks(days)), batch_id)
+        touched = blocks.touched_by(with_month(days)) if totals.exists() else F.lit(True)
+        totals.append(total_blocks(blocks.read().where(touched)), batch_id)
 
     catch_up(read_stream(spark, data_dir, "store_days", files_per_batch), folder, "network_daily", add)
+    if not totals.exists():
+        totals.create(total_blocks(blocks.read()))
     return totals.read().select(*NETWORK_DAY)
 
 
@@ -51,16 +55,16 @@ def stream_store_weekly(
 
     Keeps ``store_weekly``.
     """
-    folder = OutputFolder(spark, output_dir)
-    weeks = monthly_table(folder, "store_weekly", STORE_WEEK, ["store", "week_end"])
 
-    def add_up(saved: DataFrame, new: DataFrame) -> DataFrame:
-        return saved.unionByName(new).groupBy("year_month", "store", "week_end").agg(*map(sum_or_zero, WEEKLY_SUMS))
+    def add_up(shares: DataFrame) -> DataFrame:
+        return shares.groupBy("year_month", "store", "week_end").agg(*map(sum_or_zero, WEEKLY_SUMS))
 
+    folder, order = OutputFolder(spark, output_dir), ["store", "week_end"]
+    weeks = monthly_table(folder, "store_weekly", STORE_WEEK, lambda saved, new: add_up(saved.unionByName(new)), order)
     days = read_stream(spark, data_dir, "store_days", files_per_batch).where(is_open())
     counts = {"week_end": week_end("date"), "n_rows": F.lit(1), "promo_rows": flag(F.col("promo") == 1)}
     shares = with_month(days.withColumns(counts).select(*STORE_WEEK), "week_end")
-    catch_up(shares, folder, "store_weekly", lambda batch, batch_id: weeks.merge(batch, add_up, str(batch_id)))
+    catch_up(shares, folder, "store_weekly", lambda batch, batch_id: weeks.append(add_up(batch), batch_id))
     return weeks.read().select(*STORE_WEEK)
 
 
@@ -72,17 +76,15 @@ def stream_next_step_features(
     Keeps ``next_step_features``. A store's row also holds the at most 28 ``recent`` days that can still matter.
     """
     folder = OutputFolder(spark, output_dir)
-    table = store_table(folder, "next_step_features", NEXT_DAY | RECENT_DAYS)
+    table = keyed_table(folder, "next_step_features", NEXT_DAY | RECENT_DAYS, "store", "recent")
 
-    def advance(saved: DataFrame, new: DataFrame) -> DataFrame:
-        moved = new.select("store").distinct()
-        remembered = saved.join(moved, "store", "left_semi").select("store", F.inline("recent"))
-        features = _features_and_recent_days(remembered.unionByName(new.drop("bucket")))
-        return saved.join(moved, "store", "left_anti").unionByName(with_bucket(features))
+    def advance(new: DataFrame, batch_id: int) -> None:
+        moved = table.read().join(new.select("store").distinct(), "store", "left_semi")
+        table.append(_features_and_recent_days(moved.select("store", F.inline("recent")).unionByName(new)), batch_id)
 
     days = read_stream(spark, data_dir, "store_days", files_per_batch).where(has_sales())
-    shares = with_bucket(days.select("store", "date", F.col("sales").alias("total"), F.lit(1).alias("n_rows")))
-    catch_up(shares, folder, "next_step_features", lambda batch, batch_id: table.merge(batch, advance, str(batch_id)))
+    shares = days.select("store", "date", F.col("sales").alias("total"), F.lit(1).alias("n_rows"))
+    catch_up(shares, folder, "next_step_features", advance)
     return table.read().select(*NEXT_DAY)
 
 
