@@ -24,14 +24,15 @@ class BlockFormat:
     shuffle more than their content, so all that a task sends to one receiver travels as one block.
     """
 
-    def __init__(self, *types: Any):
+    def __init__(self, *types: Any, level: int = 1):
         self.types = [np.dtype(kind) for kind in types]
+        self.level = level
 
     def pack(self, *arrays: np.ndarray) -> bytes:
         """One block. Each array is entropy-coded on its own, since their bytes have little in common."""
         block = io.BytesIO()
         columns = [np.ascontiguousarray(array, kind.base).tobytes() for array, kind in zip(arrays, self.types)]
-        with zstandard.ZstdCompressor(level=1).stream_writer(block, sum(map(len, columns)), closefd=False) as writer:
+        with zstandard.ZstdCompressor(self.level).stream_writer(block, sum(map(len, columns)), closefd=False) as writer:
             for column in columns:
                 writer.write(column)
                 writer.flush(zstandard.FLUSH_BLOCK)

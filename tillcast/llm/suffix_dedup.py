@@ -15,9 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import groups
+from tillcast.llm.arrays import changes, groups
 from tillcast.llm.exchange import BlockFormat, settle
-from tillcast.llm.suffix_sort import Layout, anchored_suffixes, find_repeats
+from tillcast.llm.suffix_sort import Findings, Layout, anchored_suffixes, find_repeats
 from tillcast.llm.texts import byte_view, corpus_bytes, long_id, text_bytes
 from tillcast.operators.sizing import deal_out
 from tillcast.options import require_count
@@ -65,7 +65,7 @@ def _with_marks(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> tuple[Dat
     splitters = _sample_splitters(texts, layout, require_count("bucket_bytes", bucket_bytes))
     repeats = _compare_across_boundaries(settle(_sort_buckets(texts, splitters, layout)))
     doc_id, variant, marks = (f"{name}_{uuid4().hex}" for name in ("doc_id", "variant", "marks"))
-    by_row = repeats.groupBy("doc_id", "variant").agg(F.collect_list("mark")).toDF(doc_id, variant, marks)
+    by_row = repeats.groupBy("doc_id", "variant").agg(F.flatten(F.collect_list("marks"))).toDF(doc_id, variant, marks)
     same_row = (F.col("doc_id") == F.col(doc_id)) & (F.hash("text") == F.col(variant))
     return docs.join(by_row.hint("merge"), same_row, "left").drop(doc_id, variant), marks
 
@@ -94,7 +94,7 @@ def _sample_splitters(texts: DataFrame, layout: Layout, bucket_bytes: int) -> np
 
 def _sort_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) -> DataFrame:
     """Stretches found repeated inside a bucket and, with their bytes as ``window``, those in doubt at its edges."""
-    blocks = BlockFormat((np.uint8, layout.width), _ORIGIN, np.int32)
+    blocks = BlockFormat((np.uint8, layout.width), _ORIGIN, np.int32, level=3)
     bounds = texts.sparkSession.sparkContext.broadcast(splitters)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,14 +110,30 @@ def _sort_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) -> Da
         on_boundary = np.isin(np.ascontiguousarray(layout.leads(records)).view(edges.dtype).ravel(), edges)
         repeats, doubts = find_repeats(records, origins["doc_id"], on_boundary, layout)
         windows = sliding_window_view(records, layout.length, axis=1)[doubts.records, layout.reach + doubts.starts]
-        found, starts, ends = map(np.concatenate, zip(repeats, doubts))
-        window = [pa.nulls(len(repeats.records), pa.binary()), pa.array(map(bytes, windows), pa.binary())]
-        columns = {name: origins[name][found] for name in _ORIGIN.names}
-        marks = (places[found] + starts) << 32 | (places[found] + ends)
-        return pa.table({**columns, "mark": marks, "window": pa.concat_arrays(window)})
+        settled = _marks_by_origin(repeats, origins, places)
+        marks = _marks(doubts, places)
+        doubtful = _mark_rows(origins[doubts.records], marks, np.arange(len(marks)))
+        doubtful = doubtful.append_column("window", pa.array(map(bytes, windows), pa.binary()))
+        return pa.concat_tables([settled, doubtful], promote_options="default")
 
     dealt = deal_out(texts.mapInArrow(deal, "bucket int, block binary"), "bucket", len(splitters) + 1)
-    return dealt.groupBy("bucket").applyInArrow(sort, "doc_id long, variant int, mark long, window binary")
+    return dealt.groupBy("bucket").applyInArrow(sort, "doc_id long, variant int, marks array<long>, window binary")
+
+
+def _marks(found: Findings, places: np.ndarray) -> np.ndarray:
+    return (places[found.records] + found.starts) << 32 | (places[found.records] + found.ends)
+
+
+def _marks_by_origin(found: Findings, origins: np.ndarray, places: np.ndarray) -> pa.Table:
+    """The records of a text arrive together, so their order gathers its stretches in one row."""
+    order = np.argsort(found.records)
+    own_origins = origins[found.records[order]]
+    return _mark_rows(own_origins, _marks(found, places)[order], np.flatnonzero(changes(own_origins)))
+
+
+def _mark_rows(origins: np.ndarray, marks: np.ndarray, firsts: np.ndarray) -> pa.Table:
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(marks)), marks)
+    return pa.table({name: origins[name][firsts] for name in _ORIGIN.names} | {"marks": lists})
 
 
 def _suffix_loads(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[list[np.ndarray]]:
@@ -141,7 +157,7 @@ def _compare_across_boundaries(findings: DataFrame) -> DataFrame:
     doubts = findings.where(F.col("window").isNotNull())
     firsts = doubts.groupBy("window").agg(F.min("doc_id").alias("first_doc_id"))
     later = doubts.join(firsts, "window").where(F.col("doc_id") > F.col("first_doc_id"))
-    columns = ["doc_id", "variant", "mark"]
+    columns = ["doc_id", "variant", "marks"]
     return findings.where(F.col("window").isNull()).select(columns).unionByName(later.select(columns))
 
 

@@ -33,7 +33,7 @@ class Layout:
 
     @property
     def lead(self) -> int:
-        return min(16, (self.length + 2) // 3)
+        return min(16, max(1, self.length // 4))
 
     @property
     def reach(self) -> int:
