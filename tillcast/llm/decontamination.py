@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import ODD_MULTIPLIER, changes, owners, ranges, steps
 from tillcast.llm.cgk import MAX_WORDS, Walks, closest_stretches, padded_rows, walks_for_recall
 from tillcast.llm.exchange import broadcast_object, without_documents
+from tillcast.llm.memory import use_small_batches
 from tillcast.llm.texts import ALPHANUMERIC, Words, corpus_bytes, long_id, sliced, split_words, valid_text
 from tillcast.options import require_count
 
@@ -48,6 +49,7 @@ def find_leaks(
     """
     if not 0 <= edit_share < 0.5 or not 0 < recall < 1:
         raise ValueError("edit_share must be from 0 to under 0.5, and recall between 0 and 1")
+    use_small_batches(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select(long_id(), valid_text())
     items = benchmark.select(long_id("item_id"), valid_text()).distinct()
     parts = max(1, ceil(corpus_bytes(items) / require_count("index_bytes", index_bytes)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import offsets_of, owners, ranges
 from tillcast.llm.exchange import broadcast_object, settle
+from tillcast.llm.memory import use_small_batches
 from tillcast.llm.texts import long_id, sliced, valid_text
 from tillcast.llm.tokenizing import TOKEN, Encoder
 from tillcast.operators.sizing import deal_out
@@ -37,6 +38,7 @@ def token_pieces(
     is null or repeated. No rows give no rows.
     """
     require_count("capacity", capacity)
+    use_small_batches(docs.sparkSession)
     encoder = broadcast_object(docs.sparkSession, Encoder(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

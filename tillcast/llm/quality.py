@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import ODD_MULTIPLIER, changes, owners, steps
 from tillcast.llm.exchange import broadcast_object
+from tillcast.llm.memory import use_small_batches
 from tillcast.llm.texts import NOT_SPACE, byte_view, row_slices, sliced, split_words, text_bytes
 from tillcast.options import require_count
 
@@ -100,6 +101,7 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Column:
 
     A null or wordless text, or one that resembles no labelled text, gets the mean label. With no labels that is 0.5.
     """
+    use_small_batches(spark)
     shared = broadcast_object(spark, model)
 
     @F.arrow_udf("double")

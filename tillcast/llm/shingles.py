@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import ODD_MULTIPLIER, changes, groups, mix, offsets_of, owners, ranges, runs, stable_order
 from tillcast.llm.exchange import BlockFormat, shuffle_partitions
+from tillcast.llm.memory import use_small_batches
 from tillcast.llm.texts import NOT_SPACE, corpus_bytes, long_id, sliced, split_words, text_bytes
 from tillcast.operators.sizing import deal_out
 
@@ -44,6 +45,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     ``ahead[i]`` counts the shingles from run ``i`` on. It covers only the *probes*: the leading runs with so much ahead
     that they could be the first one shared with a similar set. A row without probes has no runs listed either.
     """
+    use_small_batches(docs.sparkSession)
     named = docs.where(F.col("doc_id").isNotNull())
     parts = max(ceil(corpus_bytes(named) / PART_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     # The order makes a task that is run again cut the same loads.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import changes, groups
 from tillcast.llm.exchange import BlockFormat, settle
+from tillcast.llm.memory import use_small_batches
 from tillcast.llm.suffix_sort import Findings, Layout, anchored_suffixes, find_repeats
 from tillcast.llm.texts import byte_view, corpus_bytes, long_id, text_bytes
 from tillcast.operators.sizing import deal_out
@@ -60,6 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_by
 
 def _with_marks(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> tuple[DataFrame, str]:
     """``docs`` with a new column, and its name: the repeated stretches of the row as ``start << 32 | end``, or null."""
+    use_small_batches(docs.sparkSession)
     layout = Layout(require_count("min_bytes", min_bytes, high=10_000))
     texts = docs.where(F.col("doc_id").isNotNull()).select(long_id(), F.hash("text").alias("variant"), text_bytes())
     splitters = _sample_splitters(texts, layout, require_count("bucket_bytes", bucket_bytes))
@@ -97,11 +99,15 @@ def _sort_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) -> Da
     blocks = BlockFormat((np.uint8, layout.width), _ORIGIN, np.int32, level=3)
     bounds = texts.sparkSession.sparkContext.broadcast(splitters)
 
+    def send(load: list[tuple]) -> pa.RecordBatch:
+        records, origins, places = map(np.concatenate, zip(*load))
+        load.clear()
+        buckets = np.searchsorted(bounds.value, layout.range_keys(records, origins["doc_id"], places))
+        packed = {bucket: blocks.pack(records[own], origins[own], places[own]) for bucket, own in groups(buckets)}
+        return pa.record_batch({"bucket": pa.array(list(packed), pa.int32()), "block": list(packed.values())})
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records, origins, places in _suffix_loads(batches, layout):
-            buckets = np.searchsorted(bounds.value, layout.range_keys(records, origins["doc_id"], places))
-            packed = {bucket: blocks.pack(records[own], origins[own], places[own]) for bucket, own in groups(buckets)}
-            yield pa.record_batch({"bucket": pa.array(list(packed), pa.int32()), "block": list(packed.values())})
+        return map(send, _suffix_loads(batches, layout))
 
     def sort(bucket: pa.Table) -> pa.Table:
         records, origins, places = blocks.unpack_all(bucket["block"])
@@ -136,7 +142,7 @@ def _mark_rows(origins: np.ndarray, marks: np.ndarray, firsts: np.ndarray) -> pa
     return pa.table({name: origins[name][firsts] for name in _ORIGIN.names} | {"marks": lists})
 
 
-def _suffix_loads(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[list[np.ndarray]]:
+def _suffix_loads(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[list[tuple]]:
     """A task's suffix records with their origins and places, in loads that fit its memory."""
     waiting, size = [], 0
     for batch in batches:
@@ -146,10 +152,10 @@ def _suffix_loads(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator
             waiting.append((records, origins[rows], places))
             size += records.nbytes
             if size >= _SEND_BYTES:
-                load, waiting, size = [np.concatenate(parts) for parts in zip(*waiting)], [], 0
-                yield load
+                yield waiting
+                waiting, size = [], 0
     if size:
-        yield [np.concatenate(parts) for parts in zip(*waiting)]
+        yield waiting
 
 
 def _compare_across_boundaries(findings: DataFrame) -> DataFrame:

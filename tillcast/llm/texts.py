@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import ODD_MULTIPLIER, eight_bytes, mix, offsets_of, ranges
+from tillcast.llm.memory import return_free_memory
 
 # Which bytes belong to words: all but ASCII white space, or only letters, digits and whatever is not ASCII.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -67,7 +68,8 @@ def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]
 
 
 def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches with a ``text`` column, cut up by :func:`row_slices`."""
+    """A task's batches with a ``text`` column, cut up by :func:`row_slices`, after tidying up the worker's memory."""
+    return_free_memory()
     return (batch[rows] for batch in batches for rows in row_slices(batch["text"], max_bytes))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.exchange import broadcast_object, settle
+from tillcast.llm.memory import use_small_batches
 from tillcast.llm.texts import long_id, sliced, valid_text
 from tillcast.llm.tokenizing import Encoder
 from tillcast.schemas import Schema, ddl
@@ -32,6 +33,7 @@ def count_tokens(docs: DataFrame, vocabulary: Path | str) -> DataFrame:
 
     The version is the file's name and a digest of its content. Null text is empty, and other nulls stay null.
     """
+    use_small_batches(docs.sparkSession)
     encoder = Encoder(vocabulary)
     shared = broadcast_object(docs.sparkSession, encoder)
 
@@ -53,7 +55,7 @@ class TokenLedger:
         self.location = Location(spark, path)
 
     def totals(self) -> DataFrame:
-        """``n_docs``, ``n_bytes`` and ``n_tokens`` per source, language and tokenizer. Null is a group like any other."""
+        """``n_docs``, ``n_bytes`` and ``n_tokens`` per source, language and tokenizer. Null is a group too."""
         return self._read(self._commits()[-1:], "totals", TOTALS)
 
     def entries(self) -> DataFrame:

@@ -13,7 +13,7 @@ from tillcast.llm.arrays import offsets_of, ranges, steps
 from tillcast.llm.texts import byte_view, fingerprint
 
 TOKEN = np.dtype("<u4")
-# What a worker remembers, about 110 MB in all.
+# What a worker remembers, about 90 MB in all.
 CACHED_WORDS, CACHED_IDS = 1 << 22, 12 << 20
 
 # New words are encoded many at a time, each followed by this, and told apart again by its id.
@@ -57,7 +57,7 @@ class Encoder:
 
     @cached_property
     def _cache(self) -> "_WordCache":
-        return _WordCache()
+        return _WordCache(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
 
     @cached_property
     def _separator(self) -> np.ndarray:
@@ -91,7 +91,8 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         starts, sizes = self._look_up(words.dictionary)[:, words.indices.to_numpy()]
-        return self._cache.ids[ranges(starts, sizes)], np.diff(offsets_of(sizes)[np.searchsorted(cuts, offsets)])
+        ids = self._cache.ids[ranges(starts, sizes)].astype(TOKEN)
+        return ids, np.diff(offsets_of(sizes)[np.searchsorted(cuts, offsets)])
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Where the ids of some distinct words start in the cache, and how many they are, after adding new words."""
@@ -118,9 +119,9 @@ def _opens_word(data: np.ndarray) -> np.ndarray:
 class _WordCache:
     """Token ids by the 64-bit fingerprint of their word. A word replaces whichever held its slot before."""
 
-    def __init__(self):
+    def __init__(self, id_type: np.dtype):
         self.slots = np.zeros(CACHED_WORDS, [("key", np.uint64), ("start", np.uint32), ("size", np.uint32)])
-        self.ids, self.used = np.empty(CACHED_IDS, TOKEN), 0
+        self.ids, self.used = np.empty(CACHED_IDS, id_type), 0
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are known, and the start and the size of their ids, which hold until the next call."""
