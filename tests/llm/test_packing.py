@@ -17,7 +17,7 @@ from tillcast.llm.packing import assemble_sequences, pack_pieces, sum_of_squares
 from tillcast.llm.queries import VOCABULARY, packed_sequences
 from tillcast.llm.tokenizing import Encoder, vocabulary_path
 
-UNUSUAL = "\0\x85\xa0\xe9\N{COMBINING TILDE}\N{GREEK CAPITAL LETTER SIGMA}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{EURO SIGN}"
+UNUSUAL = "\0\x85\xa0\xe9\N{COMBINING TILDE}\N{GREEK CAPITAL LETTER SIGMA}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{BULLET}"
 FRAGMENTS = [*" \n\t\r~.'sA1", *UNUSUAL, "  ", " ~", "word", "<|endoftext|>"]
 
 

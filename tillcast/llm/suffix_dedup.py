@@ -15,20 +15,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import changes, groups
+from tillcast.llm.arrays import changes, groups, steps
 from tillcast.llm.exchange import BlockFormat, settle
 from tillcast.llm.memory import use_small_batches
-from tillcast.llm.suffix_sort import Findings, Layout, anchored_suffixes, find_repeats
+from tillcast.llm.suffix_sort import Findings, Layout, anchored_suffixes, as_strings, find_repeats
 from tillcast.llm.texts import byte_view, corpus_bytes, long_id, text_bytes
 from tillcast.operators.sizing import deal_out
 from tillcast.options import require_count
 
 MIN_REPEAT_BYTES = 50
 BUCKET_BYTES = 3 << 20
-# Bounds the broadcast splitters to 24 MB. Beyond it buckets grow; results never depend on their number.
+# Bounds the broadcast splitters, to 40 MB by default. Beyond it buckets grow; results never depend on their number.
 MAX_BUCKETS = 1 << 20
 SAMPLES_PER_BUCKET = 64
-_SEND_BYTES = 32 << 20
+_SEND_BYTES, _DOUBTS_AT_ONCE = 32 << 20, 1 << 15
 # Rows that share a doc_id are told apart by a hash of their text.
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("variant", "<i4")])
 
@@ -102,44 +102,65 @@ def _sort_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) -> Da
     def send(load: list[tuple]) -> pa.RecordBatch:
         records, origins, places = map(np.concatenate, zip(*load))
         load.clear()
-        buckets = np.searchsorted(bounds.value, layout.range_keys(records, origins["doc_id"], places))
+        records, sources, buckets = _route(records, origins["doc_id"], places, bounds.value, layout)
+        origins, places = origins[sources], places[sources]
         packed = {bucket: blocks.pack(records[own], origins[own], places[own]) for bucket, own in groups(buckets)}
         return pa.record_batch({"bucket": pa.array(list(packed), pa.int32()), "block": list(packed.values())})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(send, _suffix_loads(batches, layout))
 
-    def sort(bucket: pa.Table) -> pa.Table:
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = pa.Table.from_batches(batches)
         records, origins, places = blocks.unpack_all(bucket["block"])
-        number = bucket["bucket"][0].as_py()
-        edges = bounds.value[max(0, number - 1) : number + 1].astype(f"S{layout.lead}")
-        on_boundary = np.isin(np.ascontiguousarray(layout.leads(records)).view(edges.dtype).ravel(), edges)
+        number, stems = bucket["bucket"][0].as_py(), as_strings(layout.stems(records))
+        on_boundary = np.isin(stems, bounds.value[max(0, number - 1) : number + 1].astype(stems.dtype))
         repeats, doubts = find_repeats(records, origins["doc_id"], on_boundary, layout)
-        windows = sliding_window_view(records, layout.length, axis=1)[doubts.records, layout.reach + doubts.starts]
         settled = _marks_by_origin(repeats, origins, places)
-        marks = _marks(doubts, places)
-        doubtful = _mark_rows(origins[doubts.records], marks, np.arange(len(marks)))
-        doubtful = doubtful.append_column("window", pa.array(map(bytes, windows), pa.binary()))
-        return pa.concat_tables([settled, doubtful], promote_options="default")
+        yield settled.append_column("window", pa.nulls(len(settled), pa.binary()))
+        for some in steps(len(doubts.records), _DOUBTS_AT_ONCE):
+            own = Findings(*(values[some] for values in doubts))
+            windows = sliding_window_view(records, layout.length, axis=1)[own.records, layout.reach + own.starts]
+            doubtful = _mark_rows(origins[own.records], _marks(own, places), np.arange(len(windows)))
+            yield doubtful.append_column("window", pa.array(map(bytes, windows), pa.binary()))
 
     dealt = deal_out(texts.mapInArrow(deal, "bucket int, block binary"), "bucket", len(splitters) + 1)
     return dealt.groupBy("bucket").applyInArrow(sort, "doc_id long, variant int, marks array<long>, window binary")
 
 
+def _route(
+    records: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, splitters: np.ndarray, layout: Layout
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The records to send, which of the given ones each stems from, and its bucket.
+
+    Where a splitter divides a lead, its records are halved and placed by their longer stems. A common phrase in ever
+    different surroundings is thus shared out without leaving its windows in doubt.
+    """
+    leads = as_strings(layout.leads(records))
+    buckets, beyond = (np.searchsorted(splitters.astype(leads.dtype), leads, side) for side in ("left", "right"))
+    whole, divided = np.flatnonzero(buckets == beyond), np.flatnonzero(buckets < beyond)
+    halves, sources = layout.halve(records[divided])
+    sources = divided[sources]
+    half_buckets = np.searchsorted(splitters, layout.range_keys(halves, doc_ids[sources], places[sources]))
+    routed = records[np.append(whole, sources)]
+    routed[len(whole) :] = halves
+    return routed, np.append(whole, sources), np.append(buckets[whole], half_buckets)
+
+
 def _marks(found: Findings, places: np.ndarray) -> np.ndarray:
     return (places[found.records] + found.starts) << 32 | (places[found.records] + found.ends)
 
 
-def _marks_by_origin(found: Findings, origins: np.ndarray, places: np.ndarray) -> pa.Table:
+def _marks_by_origin(found: Findings, origins: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     """The records of a text arrive together, so their order gathers its stretches in one row."""
     order = np.argsort(found.records)
     own_origins = origins[found.records[order]]
     return _mark_rows(own_origins, _marks(found, places)[order], np.flatnonzero(changes(own_origins)))
 
 
-def _mark_rows(origins: np.ndarray, marks: np.ndarray, firsts: np.ndarray) -> pa.Table:
+def _mark_rows(origins: np.ndarray, marks: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
     lists = pa.ListArray.from_arrays(np.append(firsts, len(marks)), marks)
-    return pa.table({name: origins[name][firsts] for name in _ORIGIN.names} | {"marks": lists})
+    return pa.record_batch({name: origins[name][firsts] for name in _ORIGIN.names} | {"marks": lists})
 
 
 def _suffix_loads(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[list[tuple]]:

@@ -43,18 +43,43 @@ class Layout:
     def width(self) -> int:
         return self.reach + self.length + 4
 
+    @property
+    def side(self) -> int:
+        return self.reach // 2
+
     @property
     def key_type(self) -> str:
-        return f"S{self.lead + 8}"
+        return f"S{self.lead + self.side + 8}"
 
     def leads(self, records: np.ndarray) -> np.ndarray:
         """The leading bytes of each suffix."""
         return records[:, self.reach : self.reach + self.lead]
 
-    def range_keys(self, records: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The leading bytes and then a hash of the origin, so that a splitter can cut through a very common lead."""
+    def stems(self, halves: np.ndarray) -> np.ndarray:
+        """The lead and then ``side`` bytes that all windows of a half hold, which lie either after it or before it."""
+        after, before = (halves[:, self.reach + shift :][:, : self.side] for shift in (self.lead, -self.side))
+        reaches_back = self.window_range(halves)[1, :, None] > self.side
+        return np.hstack([self.leads(halves), np.where(reaches_back, before, after)])
+
+    def range_keys(self, halves: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The stem and then a hash of the origin, so that a splitter can cut through even a very common passage."""
         origins = mix(mix(doc_ids) ^ places.astype(np.uint64)).view(np.uint8).reshape(-1, 8)
-        return np.hstack([self.leads(records), origins]).view(self.key_type).ravel()
+        return as_strings(np.hstack([self.stems(halves), origins]))
+
+    def halve(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Part the windows that start up to ``side`` before the anchor from the others; also say whose each half is."""
+        near, far = self.window_range(records)
+        near, far = np.append(near, np.maximum(near, self.side + 1)), np.append(np.minimum(far, self.side), far)
+        sources = np.tile(np.arange(len(records)), 2)[near <= far]
+        return self.restrict(records[sources], near[near <= far], far[near <= far]), sources
+
+    def restrict(self, records: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """Make the records, in place, stand for the windows that start ``near`` to ``far`` before their anchors."""
+        extent, columns = np.stack([near, far], axis=1).astype("<u2"), np.arange(self.width, dtype=np.uint16)
+        # Columns before the first window wrap around to large numbers, so one comparison blanks both ends.
+        records *= columns - (self.reach - extent[:, 1:]) < self.length + extent[:, 1:] - extent[:, :1]
+        records[:, -4:] = extent.view(np.uint8)
+        return records
 
     def window_range(self, records: np.ndarray) -> np.ndarray:
         """How far before its anchor the last and the first window of each record start."""
@@ -69,9 +94,13 @@ class Findings(NamedTuple):
     ends: np.ndarray
 
 
+def as_strings(rows: np.ndarray) -> np.ndarray:
+    """Rows of bytes as strings that NumPy can sort and search."""
+    return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
+
+
 def anchored_suffixes(data: np.ndarray, offsets: np.ndarray, layout: Layout) -> Iterator[tuple[np.ndarray, ...]]:
     """Records that cover every window of the texts once, with the row and the place of each, a few at a time."""
-    columns = np.arange(layout.width, dtype=np.uint16)
     for scan in steps(len(data) - layout.length + 1, _SCAN_WINDOWS):
         chunk = data[scan.start : scan.stop + layout.length - 1]
         first, count, anchors = _anchor_runs(chunk, layout)
@@ -80,12 +109,8 @@ def anchored_suffixes(data: np.ndarray, offsets: np.ndarray, layout: Layout) ->
         far = np.minimum(anchors - first, places)
         near = np.maximum(anchors - (first + count - 1), scan.start + anchors + layout.length - offsets[rows + 1])
         whole = near <= far
-        extent = np.stack([near[whole], far[whole]], axis=1).astype("<u2")
         records = sliding_window_view(np.pad(chunk, (layout.reach, layout.width)), layout.width)[anchors[whole]]
-        # Columns before the first window wrap around to large numbers, so one comparison blanks both ends.
-        records *= columns - (layout.reach - extent[:, 1:]) < layout.length + extent[:, 1:] - extent[:, :1]
-        records[:, -4:] = extent.view(np.uint8)
-        yield records, rows[whole], places[whole]
+        yield layout.restrict(records, near[whole], far[whole]), rows[whole], places[whole]
 
 
 def _anchor_runs(chunk: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,9 +164,9 @@ def find_repeats(
         return found
 
     # Equal windows agree on the lead and on half of the rest, after or before it. Most suffixes have no such partner.
-    contested, half = on_boundary.copy(), layout.reach // 2
-    for before in (0, half):
-        contested |= np.not_equal(*holders(np.arange(len(records)), before, layout.lead + half))
+    contested = on_boundary.copy()
+    for before in (0, layout.side):
+        contested |= np.not_equal(*holders(np.arange(len(records)), before, layout.lead + layout.side))
     chosen = np.flatnonzero(contested)
 
     # A later copy of a whole record is settled at once. The others are unfolded into the suffix of every window.
