@@ -9,7 +9,7 @@ from tests.support import by_store, day, days, frame, write_tables
 from tillcast.operators.features import engineer_features, enrich
 from tillcast.plans.exploration import store_daily
 from tillcast.plans.ingest import load_feature_table, validate_store_days
-from tillcast.sources.saved_tables import PartitionedTable
+from tillcast.sources.saved_tables import UpdatedTable
 
 
 def enriched(spark, store_days: list[dict], stores: list[dict] = ()) -> list:
@@ -76,7 +76,7 @@ def test_a_rebuild_that_stops_while_clearing_old_files_is_not_served(spark, tmp_
     data_dir = write_tables(tmp_path / "data", store_days=days(1, [5] * 40))
     load_feature_table(spark, data_dir, out)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_write", lose_one_file)
+        patch.setattr(UpdatedTable, "_write", lose_one_file)
         load_feature_table(spark, data_dir, out, refresh=True)
     assert load_feature_table(spark, data_dir, out).count() == 40
 
