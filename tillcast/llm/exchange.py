@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillcast.sources.storage import materialize
 
-_BROADCAST_BYTES_PER_ID = 16
+# About 16 MB as a hash table, which is little beside a shuffle of every text.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 class BlockFormat:
@@ -82,10 +83,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``.
 
-    The ids are counted first. Under ``spark.sql.autoBroadcastJoinThreshold`` they are broadcast, which spares the texts
-    a shuffle; above it both sides are shuffled.
+    The ids are counted first. Up to ``MAX_BROADCAST_IDS`` are broadcast, which spares the texts a shuffle. With more,
+    or in a session that has turned broadcasts off, both sides are shuffled.
     """
     ids = settle(unwanted.select("doc_id").distinct())
-    limit = docs.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    ids = F.broadcast(ids) if ids.count() * _BROADCAST_BYTES_PER_ID <= limit else ids.hint("merge")
+    allowed = docs.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() > 0
+    ids = F.broadcast(ids) if allowed and ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge")
     return docs.alias("docs").join(ids.alias("ids"), F.col("docs.doc_id") == F.col("ids.doc_id"), "left_anti")
