@@ -140,38 +140,40 @@ def _likeliest_seats(probes: DataFrame, slice_seats: int) -> DataFrame:
     best = probes.groupBy("doc_id").agg(F.max(F.struct("crowd", "run", "crowd_seats", "seats")).alias("best"))
     slices = _slices(F.col("best.crowd"), F.col("best.crowd_seats"), slice_seats)
     tiles = F.array_distinct(F.array(*(F.pmod(F.xxhash64("doc_id", F.lit(way)), slices) for way in (0, 1))))
-    label = F.col("doc_id").alias("label")
-    return best.select("doc_id", label, "best.run", "best.seats", F.explode(tiles).alias("tile"))
+    label, venue = F.col("doc_id").alias("label"), F.col("best.run").alias("venue")
+    return best.select("doc_id", label, venue, "best.seats", F.explode(tiles).alias("tile"))
 
 
 def _all_seats(probes: DataFrame, slice_seats: int) -> DataFrame:
     """Seat the sets so that any two with a common run and different labels share a tile.
 
-    The sets of a run's most common label, its core, meet only the others and not each other.
+    The sets of a run's most common label, its core, meet only the others and not each other. Runs with the same core
+    and the same first outsider draw much the same sets, so they share one venue, where each set is seated once.
     """
-    labels = probes.groupBy("run", "label").agg(F.count("*").alias("sets"), F.sum("seats").alias("seats"))
-    crowds = labels.groupBy("run").agg(
-        F.max(F.struct("seats", "sets", "label")).alias("core"), F.sum("sets").alias("n"), F.sum("seats").alias("total")
-    )
-    plans = crowds.where(F.col("n") > F.col("core.sets")).select(
-        "run",
-        F.col("core.label").alias("core"),
-        _slices(F.col("core.sets"), F.col("core.seats"), slice_seats).alias("inner"),
-        _slices(F.col("n") - F.col("core.sets"), F.col("total") - F.col("core.seats"), slice_seats).alias("outer"),
-    )
-    in_core, inner, outer, draw = F.col("label") == F.col("core"), F.col("inner"), F.col("outer"), F.xxhash64("doc_id")
+    labels = probes.groupBy("run", "label").agg(F.sum("seats").alias("seats"))
+    core, lowest, highest = F.max(F.struct("seats", "label"))["label"], F.min("label"), F.max("label")
+    outsider = F.when(lowest == core, highest).otherwise(lowest)
+    mixed = labels.groupBy("run").agg(core.alias("core"), outsider.alias("outsider")).where("core != outsider")
+    venue, in_core = F.xxhash64("core", "outsider").alias("venue"), F.col("label") == F.col("core")
+    guests = settle(probes.join(settle(mixed), "run").select(venue, "core", "doc_id", "label", "seats").distinct())
+
+    def slices(side: Column) -> Column:
+        return _slices(F.count_if(side), F.sum(F.when(side, F.col("seats"))), slice_seats)
+
+    plans = guests.groupBy("venue").agg(slices(in_core).alias("inner"), slices(~in_core).alias("outer"))
+    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("doc_id")
     own = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
-    met = probes.join(settle(plans), "run").withColumn("partner", F.explode(partners))
+    met = guests.join(settle(plans), "venue").withColumn("partner", F.explode(partners))
     tile = F.least(own, "partner") * (outer + inner) + F.greatest(own, "partner")
-    return met.select("doc_id", "label", "run", "seats", tile.alias("tile"))
+    return met.select("doc_id", "label", "venue", "seats", tile.alias("tile"))
 
 
 def _join_cells(seats: DataFrame, sets: DataFrame, threshold: Fraction, slice_seats: int, spanning: bool) -> DataFrame:
     """Pack the tiles into cells and join each; with ``spanning``, keep just enough links to connect the same labels."""
 
     def join(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([(name, "ascending") for name in ("run", "label", "n_shingles")])
+        cell = cell.sort_by([(name, "ascending") for name in ("venue", "label", "n_shingles")])
         sizes, labels = cell["n_shingles"].to_numpy(), cell["label"].to_numpy()
         rows = pc.list_parent_indices(cell["runs"]).to_numpy()
         runs, lengths = (pc.list_flatten(cell[name]).to_numpy() for name in ("runs", "lengths"))
@@ -182,8 +184,8 @@ def _join_cells(seats: DataFrame, sets: DataFrame, threshold: Fraction, slice_se
         return pa.table({"high": high, "low": low, "jaccard": overlap / (sizes[left] + sizes[right] - overlap)})
 
     cells = ceil(2 * (seats.agg(F.sum("seats")).first()[0] or 1) / slice_seats)
-    cell = F.pmod(F.xxhash64("run", "tile"), F.lit(cells)).alias("cell")
-    seated = seats.repartition("doc_id").groupBy("doc_id", "label", cell).agg(F.min("run").alias("run"))
+    cell = F.pmod(F.xxhash64("venue", "tile"), F.lit(cells)).alias("cell")
+    seated = seats.repartition("doc_id").groupBy("doc_id", "label", cell).agg(F.min("venue").alias("venue"))
     filled = seated.join(sets.select("doc_id", "n_shingles", "runs", "lengths").hint("merge"), "doc_id")
     grouped = filled.repartition(min(cells, shuffle_partitions(seats)), "cell").groupBy("cell")
     return grouped.applyInArrow(join, "high long, low long" if spanning else "high long, low long, jaccard double")
