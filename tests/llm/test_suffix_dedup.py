@@ -8,10 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, passage, stored, unordered
+from tests.support import session_settings
 from tillcast.llm.arrays import eight_bytes
 from tillcast.llm.queries import repeated_passages
-from tillcast.llm.suffix_dedup import remove_repeats, repeated_spans
-from tillcast.llm.suffix_sort import multikey_quicksort
+from tillcast.llm.suffix_dedup import _sample_splitters, remove_repeats, repeated_spans
+from tillcast.llm.suffix_sort import Layout, multikey_quicksort
+from tillcast.llm.texts import text_bytes
 
 
 def brute_force(rows, length):
@@ -78,6 +80,13 @@ def test_cutting_keeps_characters_whole_and_all_columns(spark):
     assert unordered(cleaned.select("doc_id", "text")) == [(1, f"\xe9{middle}\xe4"), (2, "\xa9\xf6"), (3, None)]
 
 
+def test_many_shuffle_partitions_do_not_cost_splitters(spark):
+    texts = documents(spark, [(k, passage(k, 500)) for k in range(50)]).select("doc_id", text_bytes())
+    settings = {"spark.sql.shuffle.partitions": "300", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        assert len(_sample_splitters(texts, Layout(50), 10_000)) >= 18
+
+
 def test_no_documents(spark):
     assert repeated_spans(documents(spark, [])).count() == 0
 

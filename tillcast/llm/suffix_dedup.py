@@ -28,6 +28,7 @@ BUCKET_BYTES = 3 << 20
 # Bounds the broadcast splitters, to 40 MB by default. Beyond it buckets grow; results never depend on their number.
 MAX_BUCKETS = 1 << 20
 SAMPLES_PER_BUCKET = 64
+_KEYS_PER_TASK = 1 << 18
 _SEND_BYTES, _DOUBTS_AT_ONCE = 32 << 20, 1 << 15
 # Rows that share a doc_id are told apart by a hash of their text.
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("variant", "<i4")])
@@ -89,7 +90,9 @@ def _sample_splitters(texts: DataFrame, layout: Layout, bucket_bytes: int) -> np
                 yield pa.record_batch({"key": pa.array(keys.tolist(), pa.binary())})
 
     ordered = settle(windows.mapInArrow(range_keys, "key binary")).orderBy("key")
-    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
+    # Keys are numbered within a task. With many small ranges, none would count far enough to reach a splitter.
+    tasks = ceil(buckets * SAMPLES_PER_BUCKET / _KEYS_PER_TASK)
+    numbered = ordered.coalesce(tasks).withColumn("number", F.monotonically_increasing_id())
     chosen = numbered.where(F.col("number") % SAMPLES_PER_BUCKET == SAMPLES_PER_BUCKET // 2).select("key")
     return np.unique(np.array(chosen.toArrow()["key"].to_pylist(), layout.key_type))
 
