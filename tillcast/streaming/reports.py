@@ -1,8 +1,9 @@
 """Following the feed of day reports, which come late, out of order and sometimes twice."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import ERROR_SUMS, METRICS, error_measures
@@ -20,6 +21,7 @@ from tillcast.sources.tables import read_table
 from tillcast.streaming.runner import catch_up, read_stream
 
 MONTHLY_ERRORS = {"year_month": "int", "model": "string", **ERROR_SUMS}
+ID_RANGES = 32
 
 
 def stream_latest_reports(
@@ -51,9 +53,7 @@ def stream_enrich_reports(
     table = BatchTable(folder, "enriched_reports", {"report_id": "bigint", **FEATURES})
 
     def append_new(reports: DataFrame, batch_id: int) -> None:
-        # Ids are given on arrival, so the batch's range of ids lets the scan skip most files of earlier batches.
-        lowest, highest = reports.agg(F.min("report_id"), F.max("report_id")).first()
-        earlier = table.read(before_batch=batch_id).where(F.col("report_id").between(lowest, highest))
+        earlier = table.read(before_batch=batch_id).where(in_id_ranges(reports))
         new = reports.where(names_its_day()).distinct().join(earlier, "report_id", "left_anti")
         table.append(enrich(new, stores), batch_id)
 
@@ -98,5 +98,18 @@ def stream_forecast_scores(
     return scores()
 
 
+def in_id_ranges(reports: DataFrame) -> Column:
+    """Whether ``report_id`` lies in one of a few tight ranges that together cover the ids of ``reports``.
+
+    Ids are given on arrival, so this lets a scan skip most files. An old report that comes again gets its own range.
+    """
+    ends = F.min("report_id"), F.max("report_id")
+    lowest, highest = reports.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    stretches = reports.groupBy(F.expr(f"report_id DIV {(highest - lowest) // ID_RANGES + 1}")).agg(*ends)
+    return reduce(or_, (F.col("report_id").between(first, last) for _, first, last in stretches.collect()))
+
+
 def _keep_newest(saved: DataFrame, new: DataFrame) -> DataFrame:
     return newest_reports(saved.unionByName(new))
