@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests.support import session_settings
 from tillcast.operators.day_sets import number_days
 from tillcast.operators.sampling import possible_arrivals, sample_rows
-from tillcast.operators.sizing import lookup_join
+from tillcast.operators.sizing import lookup_join, salts_per_key
 from tillcast.plans import backtests, diagnostics, exploration, forecasts, ingest, planners, series, updates
 from tillcast.sources.outputs import OutputFolder
 from tillcast.sources.saved_tables import monthly_table, with_month
 from tillcast.sources.tables import read_table
+from tillcast.streaming.reports import in_id_ranges
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -25,7 +26,9 @@ def shuffle_keys(plan: str) -> list[str]:
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.max(F.hash(*rows.columns))).collect()]
+    """The share of the rows in the fullest task. The hash uses every column, so that no join is optimized away."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    sizes = [size for _, size, _ in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -97,6 +100,33 @@ def test_a_store_with_a_third_of_the_rows_is_spread_over_tasks(spark, no_broadca
         assert largest_share(number_days(days)) < 0.2
 
 
+def test_only_heavy_keys_are_salted_and_more_so_on_a_larger_cluster(spark):
+    days = spark.range(90_000).selectExpr("IF(id % 3 = 0, 900, id) AS store")
+    stores = spark.range(90_000).selectExpr("int(id) AS store")
+    for partitions, expected in ((8, 22), (100, 267)):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            salts = salts_per_key(days, ["store"])
+        busiest, mean = stores.agg(F.max(F.when(F.col("store") == 900, salts)), F.avg(salts)).first()
+        assert busiest == expected and mean < 1.25
+
+
+@pytest.mark.parametrize("n_days", [0, 3000])
+def test_salting_changes_no_row_of_a_join(spark, no_broadcast, n_days):
+    days = spark.range(n_days).selectExpr("CASE id % 3 WHEN 0 THEN 9 WHEN 1 THEN id END AS store", "id AS date")
+    stores = spark.range(1000).selectExpr("int(id) AS store", "-id AS distance")
+    salted, plain = lookup_join(days, stores, ["store"], ["date"]), days.join(stores, "store", "left")
+    assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_an_old_redelivery_does_not_widen_the_search_for_known_reports(spark):
+    saved = spark.range(100_000).toDF("report_id")
+    batch = saved.where("report_id = 17 OR report_id >= 99900")
+    assert saved.where(in_id_ranges(batch)).collect() == batch.collect()
+    assert saved.where(in_id_ranges(batch.limit(0))).isEmpty()
+    extremes = spark.range(1).select(F.explode(F.lit([-(2**63), 0, 2**63 - 1])).alias("report_id"))
+    assert extremes.where(in_id_ranges(extremes)).count() == 3
+
+
 def test_identical_rows_that_share_a_salt_are_split_by_adaptive_execution(spark, no_broadcast):
     days = spark.range(0, 300_000, 1, 20).selectExpr("IF(id % 3 = 0, 0, id % 500) AS store", "1 AS date", "id")
     stores = spark.range(500).selectExpr("id AS store").distinct().withColumn("listed", F.lit(True))

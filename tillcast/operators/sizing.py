@@ -1,11 +1,14 @@
 """Choices that depend on how large a table is: how to join it and whether it needs spreading."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+# Per shuffle partition: the slots in which keys are counted, and the salted pieces that would fill it. An ordinary slot
+# is a quarter of a piece, so the copies of a lookup add about a quarter to it at most.
+SLOTS_PER_PARTITION, PIECES_PER_PARTITION = 32, 8
 TASKS_PER_CORE, SCATTERED_TASKS_PER_CORE = 32, 12
 
 
@@ -15,23 +18,45 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    fixed_salts: int | None = None,
 ) -> DataFrame:
     """Join facts, among which one key may be very common, to a table with one row per key.
 
-    The lookup is broadcast only if it is under the session's ``spark.sql.autoBroadcastJoinThreshold``. Otherwise each
-    key is salted by a hash of the ``spread_by`` columns, which is the same when a task is retried. The salt also gives
-    both sides a shuffle of their own, and that lets adaptive execution split whatever is still too large.
+    The lookup is broadcast only if it is under the session's ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the
+    heavy keys are salted by a hash of the ``spread_by`` columns, which is the same when a task is retried. The salt
+    also gives both sides a shuffle of their own, and that lets adaptive execution split whatever is still too large.
+
+    Finding the heavy keys takes a pass over the key columns. ``fixed_salts`` spares it, and salts every key that often.
     """
     if estimated_bytes(lookup) <= _sql_settings(lookup).autoBroadcastJoinThreshold():
         joined = facts.join(F.broadcast(lookup), list(keys), how)
     else:
-        salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-        copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = F.lit(fixed_salts) if fixed_salts else salts_per_key(facts, keys)
+        salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+        copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
+def salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a row's key must be cut: one, unless it is heavy, and then in proportion to its rows.
+
+    Keys are counted by hash slot, so what is shuffled and collected follows the number of partitions, not the data.
+    """
+    partitions = _sql_settings(facts).numShufflePartitions()
+    as_in_facts = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    slot = F.pmod(F.xxhash64(*as_in_facts), F.lit(partitions * SLOTS_PER_PARTITION)).cast("int")
+    counts = dict(facts.groupBy(slot).count().collect())
+    piece_rows = max(1, sum(counts.values()) / (partitions * PIECES_PER_PARTITION))
+    heavy = ", ".join(f"{at}, {ceil(count / piece_rows)}" for at, count in sorted(counts.items()) if count > piece_rows)
+    return F.coalesce(F.try_element_at(F.expr(f"map({heavy})").cast("map<int, int>"), slot), F.lit(1))
+
+
 def spread_if_small(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
     """Share costly per-row work among all cores when ``source`` is too small to be read in that many splits."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
