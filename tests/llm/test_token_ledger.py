@@ -1,4 +1,5 @@
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -49,6 +50,20 @@ def test_a_batch_takes_effect_once_even_after_a_stop(spark, out, monkeypatch):
     assert unordered(ledger.totals()) == [("web", "en", "v1", 1, 8, 2)]
 
 
+def test_commits_after_a_snapshot_need_none_of_the_entries_before_it(spark, out):
+    ledger = TokenLedger(spark, out, snapshot_every=2)
+    ledger.commit("a", counts(spark, (1, "web", "en", "v1", 40, 10), (2, "web", "en", "v1", 8, 2)))
+    ledger.commit("b", counts(spark, (1, "web", "en", "v1", 20, 5)))
+    ledger.commit("c", counts(spark, (3, "web", "en", "v1", 4, 1)), deleted=ids(spark, 2))
+    assert ledger.entries().groupBy().sum("n_docs", "n_bytes", "n_tokens").first() == (2, 24, 6)
+
+    (first_entries,) = Path(out).glob("batches/*.a.*/entries/*.parquet")
+    first_entries.write_text("damage made up for the test")
+    ledger.commit("d", counts(spark, (3, "web", "en", "v1", 12, 3)), deleted=ids(spark, 1, 2))
+    assert not ledger.commit("a", deleted=ids(spark, 3))
+    assert unordered(ledger.totals()) == [("web", "en", "v1", 1, 12, 3)]
+
+
 def test_odd_rows_and_empty_batches(spark, out):
     rows = [(1, None), (2, ""), (3, "one two"), (3, "one two"), (None, "one"), (4, "one " * 1_000_000)]
     docs = documents(spark, rows).selectExpr("*", "CAST(NULL AS STRING) AS source", "CAST(NULL AS STRING) AS lang")

@@ -2,7 +2,8 @@
 
 A ledger is a folder of numbered commits. Each holds the signed entries of one batch and the totals after it, which are
 the previous totals plus those entries. A revision is the reversal of a document's standing entry and a new one, so no
-old text is ever needed again. A ledger must have one writer at a time.
+old text is ever needed again. Now and then the entries are netted into a snapshot, so that finding the standing ones
+does not get dearer with age. Nothing is ever rewritten or removed. A ledger must have one writer at a time.
 """
 
 import re
@@ -18,6 +19,7 @@ from tillcast.llm.exchange import broadcast_object, settle
 from tillcast.llm.memory import use_small_batches
 from tillcast.llm.texts import long_id, sliced, valid_text
 from tillcast.llm.tokenizing import Encoder
+from tillcast.options import require_count
 from tillcast.schemas import Schema, ddl
 from tillcast.sources.storage import Location
 from tillcast.sources.tables import no_rows
@@ -26,6 +28,7 @@ ROLLUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 TOTALS = dict.fromkeys(ROLLUP, "string") | dict.fromkeys(MEASURES, "bigint")
 ENTRIES = {"doc_id": "bigint"} | TOTALS
+SNAPSHOT_EVERY = 32
 
 
 def count_tokens(docs: DataFrame, vocabulary: Path | str) -> DataFrame:
@@ -48,11 +51,12 @@ def count_tokens(docs: DataFrame, vocabulary: Path | str) -> DataFrame:
 
 
 class TokenLedger:
-    """The ledger at ``path``, which need not exist yet."""
+    """The ledger at ``path``, which need not exist yet. It takes a snapshot after ``snapshot_every`` commits."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY):
         self.spark = spark
         self.location = Location(spark, path)
+        self.snapshot_every = require_count("snapshot_every", snapshot_every)
 
     def totals(self) -> DataFrame:
         """``n_docs``, ``n_bytes`` and ``n_tokens`` per source, language and tokenizer. Null is a group too."""
@@ -78,15 +82,27 @@ class TokenLedger:
         if batch_id in (name.split(".")[1] for name in commits):
             return False
         name = f"{len(commits):012d}.{batch_id}.{uuid4().hex}"
-        self._changes(counts, deleted).write.parquet(self._path(name, "entries"))
+        self._changes(self._standing(commits), counts, deleted).write.parquet(self._path(name, "entries"))
         changes = self._read([name], "entries", ENTRIES).drop("doc_id")
         _net(self.totals().unionByName(changes), *ROLLUP).write.parquet(self._path(name, "totals"))
         (self.location / "commits" / name).write()
         return True
 
-    def _changes(self, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
+    def _standing(self, commits: list[str]) -> DataFrame:
+        """Entries that add up to what each document holds: the last snapshot, renewed if due, and the commits since."""
+        snapshot = (self.location / "snapshots").names()[-1:]
+        since = commits[int(snapshot[0].split(".")[0]) :] if snapshot else commits
+        standing = self._read(snapshot + since, "entries", ENTRIES)
+        if len(since) < self.snapshot_every:
+            return standing
+        name = f"{len(commits):012d}.{uuid4().hex}"
+        _net(standing, "doc_id", *ROLLUP).write.parquet(self._path(name, "entries"))
+        (self.location / "snapshots" / name).write()
+        return self._read([name], "entries", ENTRIES)
+
+    def _changes(self, standing: DataFrame, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
         """The new entries and the reversals of those they supersede. A count that is sent again cancels out."""
-        nothing, standing = no_rows(self.spark, ENTRIES), self.entries()
+        nothing = no_rows(self.spark, ENTRIES)
         added = nothing if counts is None else settle(counts.withColumn("n_docs", F.lit(1)).select(*ENTRIES))
         gone = (nothing if deleted is None else deleted).select(long_id())
         revised = standing.join(added, ["doc_id", "tokenizer"], "left_semi").join(gone, "doc_id", "left_anti")
