@@ -7,7 +7,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import runs_python, stored, table, unordered
+from tests.llm.support import plan_of, runs_python, stored, table, unordered
 from tillcast.llm.chat import ChatTemplate, format_conversations
 from tillcast.llm.queries import chat_digests, corpus_table, formatted_chats
 
@@ -75,6 +75,11 @@ def test_an_ambiguous_template_is_refused(user):
         ChatTemplate(markers={"user": user})
 
 
+def test_turns_make_their_round_trips_before_they_are_gathered(spark):
+    plan = plan_of(format_conversations(turns(spark, [(1, 0, "user", "hello")]).repartition(2)))
+    assert plan.index("Exchange hashpartitioning(conv_id") < plan.index("the template cannot express a turn")
+
+
 def test_no_conversations(spark):
     assert chat_digests(turns(spark, [])).count() == 0
 

@@ -20,6 +20,8 @@ ROLE_MARKERS = {
     "user": ("[INST]", "[/INST]"),
     "assistant": ("[REPLY]", "</s>"),
 }
+# What is escaped, from weak to strong: nothing, whole control strings, or every character that could begin one.
+ESCAPINGS = NOTHING, CONTROLS, SPECIALS = range(3)
 
 
 @dataclass(frozen=True)
@@ -46,18 +48,21 @@ class ChatTemplate:
         pieces = F.regexp_extract_all(formatted, F.lit(self._turn_pattern), 0)
         return F.transform(pieces, lambda piece: self._parse_turn(piece))
 
-    def render_turn(self, role: Column, text: Column) -> Column:
-        """The ``opening``, ``body`` and ``closing`` of a turn, with the least escaping that survives the round trip."""
+    def least_escaping(self, role: Column, text: Column) -> Column:
+        """The weakest of ``ESCAPINGS`` under which the rendered turn parses back into its source."""
         source = F.array(F.struct(role.alias("role"), text.alias("text")))
-        attempts = []
-        for escape in (lambda raw: raw, self._escape_controls, self._escape_all):
-            spelled = F.concat(F.lit(self.other[0]), escape(role), F.lit(self.other[1]))
-            opening, body = F.coalesce(self._marker(role, 0), spelled), escape(text)
-            closing = F.coalesce(self._marker(role, 1), F.lit(self.other[2]))
-            parts = F.struct(opening.alias("opening"), body.alias("body"), closing.alias("closing"))
-            attempts.append(F.when(self.parse(F.concat(opening, body, closing)) == source, parts))
+        attempts = (
+            F.when(self.parse(F.concat(*self.render_turn(role, text, F.lit(escaping)))) == source, escaping)
+            for escaping in ESCAPINGS
+        )
         return F.coalesce(*attempts, F.raise_error("the template cannot express a turn"))
 
+    def render_turn(self, role: Column, text: Column, escaping: Column) -> tuple[Column, Column, Column]:
+        """The opening, body and closing of a turn under one of ``ESCAPINGS``."""
+        spelled = F.concat(F.lit(self.other[0]), self._escape(role, escaping), F.lit(self.other[1]))
+        opening = F.coalesce(self._marker(role, 0), spelled)
+        return opening, self._escape(text, escaping), F.coalesce(self._marker(role, 1), F.lit(self.other[2]))
+
     def unescape(self, text: Column) -> Column:
         """The text that a body stands for."""
         for special in reversed(self._specials):
@@ -80,8 +85,10 @@ class ChatTemplate:
     @property
     def _turn_pattern(self) -> str:
         """Groups: a role's own opening, or else its spelled-out name, and the body up to the next control string."""
-        spelled = f"{_any_of(self.other[:1])}((?>.*?(?={_any_of(self._controls)}))){_any_of(self.other[1:2])}"
-        return f"(?s)(?:({_any_of(self._openings[:-1])})|{spelled})(.*?){_any_of(self._controls)}"
+        control, harmless = _any_of(self._controls), f"[^{re.escape(''.join(self._specials[1:]))}]*+"
+        content = f"({harmless}(?:(?!{control}).{harmless})*+)"
+        spelled = f"{_any_of(self.other[:1])}{content}{_any_of(self.other[1:2])}"
+        return f"(?s)(?:({_any_of(self._openings[:-1])})|{spelled}){content}{control}"
 
     def _marker(self, role: Column, side: int) -> Column:
         by_role = F.map_from_arrays(F.lit(list(self.markers)), F.lit([pair[side] for pair in self.markers.values()]))
@@ -92,6 +99,10 @@ class ChatTemplate:
         known = F.try_element_at(F.map_from_arrays(F.lit(self._openings[:-1]), F.lit(list(self.markers))), opening)
         return F.struct(F.coalesce(known, self.unescape(name)).alias("role"), self.unescape(body).alias("text"))
 
+    def _escape(self, text: Column, escaping: Column) -> Column:
+        weaker = F.when(escaping == NOTHING, text).when(escaping == CONTROLS, self._escape_controls(text))
+        return weaker.otherwise(self._escape_all(text))
+
     def _escape_controls(self, text: Column) -> Column:
         for control in self._controls:
             text = F.replace(text, F.lit(control), F.lit(_code(control[0]) + control[1:]))
@@ -109,6 +120,7 @@ def format_conversations(
     """Per conversation: ``conv_id``, ``part``, the ``formatted`` text, and the ``segments`` that it consists of.
 
     A segment has ``text`` and ``loss``. This is the loss mask, and it covers just the bodies of the trained role.
+    Turns make their round trips where they lie, before they are gathered, so a huge conversation spreads that work.
     A conversation is one string and must fit in a row. Where they can be endless, ``turns_per_part`` cuts them by turn
     number into parts that are formatted in separate tasks; otherwise ``part`` is 0.
 
@@ -118,18 +130,18 @@ def format_conversations(
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.col("turn") / require_count("turns_per_part", turns_per_part)) if turns_per_part else F.lit(0)
     rows = turns.dropna(subset="conv_id").select("conv_id", part.cast("long").alias("part"), "turn", role, text)
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    source = F.transform(in_order, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
-    conversations = rows.groupBy("conv_id", "part").agg(source.alias("turns"))
+    tried = rows.withColumn("escaping", template.least_escaping(F.col("role"), F.col("text")))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text", "escaping")))
+    conversations = tried.groupBy("conv_id", "part").agg(in_order.alias("turns"))
 
-    def segments(turn: Column, parts: Column) -> Column:
-        body = _segment(parts["body"], turn["role"] == template.trained_role)
-        return F.array(_segment(parts["opening"]), body, _segment(parts["closing"]))
+    def segments(turn: Column) -> Column:
+        opening, body, closing = template.render_turn(turn["role"], turn["text"], turn["escaping"])
+        return F.array(_segment(opening), _segment(body, turn["role"] == template.trained_role), _segment(closing))
 
-    rendered = F.transform("turns", lambda turn: template.render_turn(turn["role"], turn["text"]))
-    pieces = F.concat(F.array(_segment(F.lit(template.start))), F.flatten(F.zip_with("turns", rendered, segments)))
+    pieces = F.concat(F.array(_segment(F.lit(template.start))), F.flatten(F.transform("turns", segments)))
     joined = conversations.withColumn("segments", pieces).withColumn("formatted", F.array_join("segments.text", ""))
-    intact = template.parse(F.col("formatted")) == F.col("turns")
+    source = F.transform("turns", lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
+    intact = template.parse(F.col("formatted")) == source
     checked = F.when(intact, F.col("formatted")).otherwise(F.raise_error("a conversation did not parse back"))
     return joined.select("conv_id", "part", checked.alias("formatted"), "segments")
 
