@@ -65,6 +65,14 @@ def test_containment_beats_priority_and_priority_settles_other_overlaps(spark):
     assert list(map(standing, rows.collect())) == [["left"], ["right"], ["inner", "left", "right"]]
 
 
+def test_a_detection_yields_to_a_stronger_one_beyond_its_neighbour(spark):
+    rules = [Rule("strong", "c d e", 1.0), Rule("fair", "a b c", 1.0), Rule("fair", "e f g", 1.0)]
+    rules += [Rule("weak", "b c d", 1.0), Rule("weak", "d e f", 1.0)]
+    texts = ["c d e f g", "a b c d e", "d e f g", "c d e e f g"]
+    rows = scan_licenses(documents(spark, enumerate(texts)), rules).orderBy("doc_id").collect()
+    assert list(map(standing, rows)) == [["strong"], ["strong"], ["fair"], ["strong", "fair"]]
+
+
 def test_repeated_and_unnamed_rows(spark):
     rows = scan_licenses(documents(spark, [(1, "cc by"), (1, "cc by"), (1, "none"), (None, "MIT License")])).collect()
     assert unordered((row.doc_id, standing(row)) for row in rows) == [(1, ["cc-by"]), (1, []), (None, ["mit"])]

@@ -37,10 +37,11 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     reached = F.max(last).over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("contained", F.coalesce(reached >= last, F.lit(False)))
 
-    peers = Window.partitionBy(*_DOCUMENT, "contained").orderBy(first)
-    to_previous = (F.lag(last).over(peers) >= first) & (F.lag(priority).over(peers) < priority)
-    to_next = (F.lead(first).over(peers) <= last) & (F.lead(priority).over(peers) < priority)
-    found = found.withColumn("suppressed", F.coalesce(F.col("contained") | to_previous | to_next, F.lit(False)))
+    # Overlapping detections share a word, so one stands only if it is the strongest on each of its words.
+    claims = found.withColumn("word", F.explode_outer(F.when(~F.col("contained"), F.sequence(first, last))))
+    outranked = F.min(priority).over(Window.partitionBy(*_DOCUMENT, "word")) < priority
+    claims = claims.withColumn("lost", F.col("contained") | outranked)
+    found = claims.groupBy(*found.columns).agg(F.bool_or("lost").alias("suppressed"))
     detection = F.when(first.isNotNull(), F.struct(first, last, priority, "label", "confidence", "base", "suppressed"))
     return found.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(detection)).alias("detections")).drop("text_hash")
 
