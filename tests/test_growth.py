@@ -1,14 +1,18 @@
 """More data means more tasks of the same size, with the same results."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import histories_of
+from tests.support import assert_same_rows, histories_of, run_sql, session_settings
 from tests.test_scaling import plan_of
 from tillcast.models import BoostedTrees
 from tillcast.operators.histories import look_ahead
+from tillcast.plans import ingest, ingest_sql
+from tillcast.sources.saved_tables import UpdatedTable
 
 
 def tasks_of(rows: DataFrame) -> list[int]:
@@ -21,3 +25,30 @@ def test_trees_are_trained_and_used_in_the_same_tasks_which_multiply_with_the_in
     few, many = (BoostedTrees().forecast(histories.repartition(n).checkpoint()) for n in (parts, 2 * parts))
     assert plan_of(few).count("InArrow") == 1 and len(tasks_of(few)) == 2
     assert tasks_of(many) == [2 * tasks for tasks in tasks_of(few)]
+
+
+@pytest.fixture
+def tiny_parts(monkeypatch):
+    """Plan as if the input files were far larger."""
+    monkeypatch.setattr("tillcast.operators.sizing.PART_BYTES", 4000)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_large_history_is_dealt_out_before_it_is_enriched(
+    spark, awkward_dir, out, tiny_parts, monkeypatch, threshold
+):
+    plans, write = [], UpdatedTable._write
+
+    def watched(table: UpdatedTable, rows: DataFrame, *options) -> None:
+        plans.append(plan_of(rows))
+        write(table, rows, *options)
+
+    monkeypatch.setattr(UpdatedTable, "_write", watched)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        features = ingest.load_feature_table(spark, awkward_dir, out)
+    assert_same_rows(features, run_sql(awkward_dir, ingest_sql.FEATURE_TABLE))
+    after_shuffle, _ = plans[0].split("Exchange rangepartitioning")
+    assert "AS competition_open_months" in after_shuffle
+    for path in Path(out).rglob("part-*.parquet"):
+        keys = [(row["store"], row["date"]) for row in pq.ParquetFile(path).read(["store", "date"]).to_pylist()]
+        assert keys == sorted(keys)
