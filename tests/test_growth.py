@@ -3,15 +3,16 @@
 import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, histories_of, run_sql, session_settings
+from tests.support import assert_same_rows, days, histories_of, run_sql, session_settings, write_tables
 from tests.test_scaling import plan_of
 from tillcast.models import BoostedTrees
 from tillcast.operators.histories import look_ahead
-from tillcast.plans import ingest, ingest_sql
+from tillcast.plans import diagnostics, ingest, ingest_sql
 from tillcast.sources.saved_tables import UpdatedTable
 
 
@@ -52,3 +53,21 @@ def test_a_large_history_is_dealt_out_before_it_is_enriched(
     for path in Path(out).rglob("part-*.parquet"):
         keys = [(row["store"], row["date"]) for row in pq.ParquetFile(path).read(["store", "date"]).to_pylist()]
         assert keys == sorted(keys)
+
+
+@pytest.fixture(scope="module")
+def two_sizes(tmp_path_factory) -> list[str]:
+    sales = np.random.default_rng(1).integers(1, 10**9, (200, 100)).tolist()
+    chains = ([row for store in range(size) for row in days(store, sales[store])] for size in (20, 200))
+    return [write_tables(tmp_path_factory.mktemp("chain"), store_days=rows) for rows in chains]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        diagnostics.seasonal_profiles,
+    ],
+)
+def test_every_shuffle_of_the_series_gets_more_tasks_as_the_history_grows(spark, two_sizes, tiny_parts, job):
+    few, many = (tasks_of(job(spark, data_dir)) for data_dir in two_sizes)
+    assert len(many) == 2 and min(many) > max(few)

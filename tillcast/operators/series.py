@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import retail
 from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature
 from tillcast.operators.gaps import fill_gaps
-from tillcast.operators.sizing import lookup_join
+from tillcast.operators.sizing import lookup_join, partition, tasks_for
 
 SERIES = ("store",)
 COVARIATES = ("promo", "school_holiday", "state_holiday_flag", "promo2_active")
@@ -107,7 +107,7 @@ def regular_series(
     observed = [name for name in covariates if name not in CALENDAR_FEATURES]
     known = _known_days(days, Scope.of(scope), observed, stores).select("store", "date", "sales", *observed)
     # A quick radix sort on the store alone lets the window's comparison sort find each series' days close together.
-    clustered = known.repartition(*SERIES).sortWithinPartitions(*SERIES)
+    clustered = known.sortWithinPartitions(*SERIES)
     series = fill_gaps(clustered, SERIES, ["sales", *observed], complete=NEVER_NULL)
     return series.withColumns({name: calendar_feature(name, "date") for name in covariates if name not in observed})
 
@@ -136,32 +136,39 @@ def store_calendars(days: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _known_days(days: DataFrame, scope: Scope, covariates: Sequence[str], stores: DataFrame | None) -> DataFrame:
     """:func:`_observations`, after deriving the covariates that raw store days lack."""
+    tasks = tasks_for(days) if scope.stores else None
     if "state_holiday_flag" in covariates and "state_holiday_flag" not in days.columns:
         days = days.withColumn("state_holiday_flag", retail.state_holiday_flag())
     if "promo2_active" not in covariates or "promo2_active" in days.columns:
-        return _observations(days, scope, covariates)
+        return _observations(days, scope, covariates, tasks)
     if stores is None:
         raise ValueError("promo2_active needs the stores table")
     if scope.network:
-        return _observations(_with_promo2(days, stores), scope, covariates)
+        return _observations(_with_promo2(days, stores), scope, covariates, tasks)
     # Without the network the lookup can wait, and share the shuffle by store that gap filling needs anyway.
-    known = _observations(days, scope, [name for name in covariates if name != "promo2_active"])
+    known = _observations(days, scope, [name for name in covariates if name != "promo2_active"], tasks)
     return known.join(_promo2_months(stores), "store", "left").withColumn("promo2_active", retail.promo2_active())
 
 
-def _observations(days: DataFrame, scope: Scope, covariates: Sequence[str]) -> DataFrame:
-    """One row per series and known date. A single scan counts each row under its store and under the network."""
+def _observations(days: DataFrame, scope: Scope, covariates: Sequence[str], tasks: int | None) -> DataFrame:
+    """One row per series and known date. A single scan counts each row under its store and under the network.
+
+    The result is partitioned by series. With ``tasks``, rows are also dealt out before they are averaged: most are the
+    only one of their store and date, so a scanning task would have to hold its whole split.
+    """
     for_store = retail.has_sales() & is_chosen(scope.store_ids)
     for_network = days if covariates else days.where(retail.has_sales())
     if not scope.network:
-        rows = days.where(for_store)
+        rows = days.where(for_store).repartition(tasks, "store", "date") if tasks else days.where(for_store)
     elif not scope.stores:
         rows = for_network.withColumn("store", F.lit(None).cast("long"))
     else:
-        rows = for_network.withColumn("store", F.expr("stack(2, store, NULL)")).where(F.isnull("store") | for_store)
+        by_date = for_network.repartition(tasks, "date") if tasks else for_network
+        rows = by_date.withColumn("store", F.expr("stack(2, store, NULL)")).where(F.isnull("store") | for_store)
     sales = "sum(double(sales)) FILTER (WHERE open = 1) / IF(store IS NULL, 1, count(*)) AS sales"
     means = (_mean(name, if_none="IF(store IS NULL, 0, NULL)") for name in covariates)
-    return rows.groupBy("store", "date").agg(F.expr(sales), *means).where(F.isnotnull("sales"))
+    known = rows.groupBy("store", "date").agg(F.expr(sales), *means).where(F.isnotnull("sales"))
+    return partition(known, tasks, *SERIES)
 
 
 def _mean(covariate: str, if_none: str = "0") -> Column:
