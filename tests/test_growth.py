@@ -72,3 +72,9 @@ def two_sizes(tmp_path_factory) -> list[str]:
 def test_every_shuffle_of_the_series_gets_more_tasks_as_the_history_grows(spark, two_sizes, tiny_parts, job):
     few, many = (tasks_of(job(spark, data_dir)) for data_dir in two_sizes)
     assert len(many) == 2 and min(many) > max(few)
+
+
+def test_pools_to_be_saved_get_more_tasks_as_the_input_grows(spark):
+    histories, parts = histories_of(spark, {1: [1.0] * 40}), 4 * spark.sparkContext.defaultParallelism
+    few, many = (tasks_of(BoostedTrees().pool(histories.repartition(n).checkpoint())) for n in (parts, 2 * parts))
+    assert many == [2 * few[0]]
