@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows, days, histories_of, run_sql, session_settings, write_tables
 from tests.test_scaling import plan_of
-from tillcast.models import BoostedTrees
+from tillcast.models import BoostedTrees, TrendSeasonal
 from tillcast.operators.histories import look_ahead
 from tillcast.plans import diagnostics, ingest, ingest_sql
 from tillcast.sources.saved_tables import UpdatedTable
@@ -80,3 +80,10 @@ def test_pools_to_be_saved_get_more_tasks_as_the_input_grows(spark):
     histories, parts = histories_of(spark, {1: [1.0] * 40}), 4 * spark.sparkContext.defaultParallelism
     few, many = (tasks_of(BoostedTrees().pool(histories.repartition(n).checkpoint())) for n in (parts, 2 * parts))
     assert many == [2 * few[0]]
+
+
+def test_typical_values_are_found_once_per_series_and_not_for_every_day_ahead(spark):
+    histories = look_ahead(histories_of(spark, {1: [1.0] * 40}, promo=[0, 1] * 20), 180)
+    plan = plan_of(TrendSeasonal().predict(histories, ["store"]).select("prediction"))
+    (per_day,) = (line for line in plan.splitlines() if "AS prediction" in line)
+    assert "sort_array" not in per_day

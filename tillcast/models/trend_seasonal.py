@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import total
 from tillcast.models.base import FittedForecaster
-from tillcast.operators.covariates import present, typical_on, with_typical_values
+from tillcast.operators.covariates import present, typical_ahead, typical_on, with_typical_values
 from tillcast.operators.histories import last_date, sales, steps
 from tillcast.operators.per_series import map_series
 from tillcast.operators.series import SERIES
@@ -98,8 +98,14 @@ class TrendSeasonal(FittedForecaster):
 
     def resume(self, fitted: DataFrame) -> DataFrame:
         """Add up the saved terms, with the covariates that are typical of the history as it is now."""
-        prediction = F.transform(steps(), lambda step: self.value_on(fitted, F.date_add(last_date(), step)))
-        return with_typical_values(fitted, present(fitted, self.covariates)).withColumn("prediction", prediction)
+        regressors = present(fitted, self.covariates)
+        # The typical values come in with the days. Spark would otherwise take the history's medians anew for each.
+        days = F.arrays_zip(steps().alias("step"), *(typical_ahead(name).alias(name) for name in regressors))
+
+        def value(day: Column) -> Column:
+            return self.value_on(fitted, F.date_add(last_date(), day.step), {name: day[name] for name in regressors})
+
+        return with_typical_values(fitted, regressors).withColumn("prediction", F.transform(days, value))
 
     def coefficients(self, histories: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         """One row per series and coefficient: ``component``, ``term``, ``position``, ``since`` and ``coefficient``.
