@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, days, histories_of, run_sql, session
 from tests.test_scaling import plan_of
 from tillcast.models import BoostedTrees, TrendSeasonal
 from tillcast.operators.histories import look_ahead
-from tillcast.plans import diagnostics, ingest, ingest_sql
+from tillcast.plans import diagnostics, ingest, ingest_sql, series
 from tillcast.sources.saved_tables import UpdatedTable
 
 
@@ -69,6 +69,7 @@ def two_sizes(tmp_path_factory) -> list[str]:
         diagnostics.seasonal_strength,
         diagnostics.seasonal_decomposition,
         diagnostics.residual_outliers,
+        series.series_coverage,
     ],
 )
 def test_every_shuffle_of_the_series_gets_more_tasks_as_the_history_grows(spark, two_sizes, tiny_parts, job):
