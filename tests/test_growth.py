@@ -71,6 +71,7 @@ def two_sizes(tmp_path_factory) -> list[str]:
         diagnostics.residual_outliers,
         series.series_coverage,
         series.rolling_stats,
+        series.supervised_features,
     ],
 )
 def test_every_shuffle_of_the_series_gets_more_tasks_as_the_history_grows(spark, two_sizes, tiny_parts, job):
