@@ -85,6 +85,13 @@ def test_pools_to_be_saved_get_more_tasks_as_the_input_grows(spark):
     assert many == [2 * few[0]]
 
 
+def test_a_report_is_written_by_more_tasks_as_the_history_grows(spark, two_sizes, tiny_parts, tmp_path):
+    for name, data_dir in zip(("few", "many"), two_sizes):
+        diagnostics.diagnostics_report(spark, data_dir, str(tmp_path / name))
+    few, many = (len(list((tmp_path / name / "decomposition").glob("*.parquet"))) for name in ("few", "many"))
+    assert many > 2 * few
+
+
 def test_typical_values_are_found_once_per_series_and_not_for_every_day_ahead(spark):
     histories = look_ahead(histories_of(spark, {1: [1.0] * 40}, promo=[0, 1] * 20), 180)
     plan = plan_of(TrendSeasonal().predict(histories, ["store"]).select("prediction"))
