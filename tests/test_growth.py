@@ -72,6 +72,7 @@ def two_sizes(tmp_path_factory) -> list[str]:
         series.series_coverage,
         series.rolling_stats,
         series.supervised_features,
+        series.series_differences,
     ],
 )
 def test_every_shuffle_of_the_series_gets_more_tasks_as_the_history_grows(spark, two_sizes, tiny_parts, job):
