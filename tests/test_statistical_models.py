@@ -1,5 +1,6 @@
 """The baseline and the three models that are fitted per series."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import by_store, histories_of, on, run_sql, sales_by_series
 from tillcast.models import BUILT_IN, HoltWinters, Sarima, SeasonalNaive, TrendSeasonal
+from tillcast.models.sarima import _to_shocks
 from tillcast.operators.histories import hold_out, look_ahead
 from tillcast.plans import forecasts
 from tillcast.plans.series_sql import WEEKDAY_MEDIANS
@@ -231,3 +233,15 @@ def test_an_infinite_value_harms_only_its_own_series(spark, name):
 def test_senseless_models_are_refused(name, options):
     with pytest.raises(ValueError):
         BUILT_IN.create(name, options)
+
+
+def test_autoregressive_factors_are_applied_without_a_copy_of_the_block():
+    orders, sales = Sarima((2, 0, 0), (3, 0, 0)).orders, weekly_sales(1000)
+    block = np.tile(sales[:, None, None], (1, 50, 6))
+    tracemalloc.start()
+    _to_shocks(orders, block, np.tile([0.5, 0.2, 0.3, 0.0, 0.1], (50, 6, 1)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    factors = np.convolve([1, -0.5, -0.2], np.r_[1, np.zeros(6), -0.3, np.zeros(13), -0.1])
+    np.testing.assert_allclose(block[:, 0, 0], np.convolve(sales, factors)[:1000])
+    assert peak < block.nbytes / 2

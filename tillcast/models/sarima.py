@@ -25,6 +25,8 @@ PREDICTION = {"prediction": "array<double>"}
 # Values for the first coefficient of each term. The search sets out from the best combination.
 START_AR, START_MA = (0.0, 0.3), (0.0, -0.6, -0.9)
 MIN_PERIODS = 4
+# Days of a block that are filtered at once; few enough to stay in the processor's cache.
+STRETCH_DAYS = 16
 
 
 class Orders(NamedTuple):
@@ -128,11 +130,14 @@ def _starts(orders: Orders) -> np.ndarray:
 
 
 def _to_shocks(orders: Orders, values: np.ndarray, trials: np.ndarray) -> None:
-    """Apply the two autoregressive factors to all days at once, then undo the two moving-average ones day by day."""
+    """Apply the two autoregressive factors, last days first, then undo the two moving-average ones day by day."""
     ar, ma, sar, sma = orders.split(np.moveaxis(trials, -1, 0).copy())
     for weights, spacing in ((ar, 1), (sar, orders.period)):
-        for lag, share in [(lag, weight * values[:-lag]) for lag, weight in _lags(weights, spacing)]:
-            values[lag:] -= share
+        terms = _lags(weights, spacing)
+        for end in range(len(values), 0, -STRETCH_DAYS):
+            start = end - STRETCH_DAYS
+            for share in [weight * values[max(start - lag, 0) : end - lag] for lag, weight in terms if lag < end]:
+                values[end - len(share) : end] -= share
     days = list(values)
     for terms in (_lags(ma, 1), _lags(sma, orders.period)):
         for day, shock in enumerate(days):
