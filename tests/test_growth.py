@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, days, histories_of, run_sql, session
 from tests.test_scaling import plan_of
 from tillcast.models import BoostedTrees, TrendSeasonal
 from tillcast.operators.histories import look_ahead
-from tillcast.plans import diagnostics, ingest, ingest_sql, series
+from tillcast.plans import diagnostics, ingest, ingest_sql, series, updates, updates_sql
 from tillcast.sources.saved_tables import UpdatedTable
 
 
@@ -98,3 +98,10 @@ def test_typical_values_are_found_once_per_series_and_not_for_every_day_ahead(sp
     plan = plan_of(TrendSeasonal().predict(histories, ["store"]).select("prediction"))
     (per_day,) = (line for line in plan.splitlines() if "AS prediction" in line)
     assert "sort_array" not in per_day
+
+
+def test_a_large_feature_table_is_written_in_ranges_and_can_be_refreshed(spark, awkward_dir, out, tiny_parts):
+    refreshed = updates.refresh_feature_table(spark, awkward_dir, out)
+    assert_same_rows(refreshed, run_sql(awkward_dir, updates_sql.MERGED_FEATURES))
+    writers = {path.name.split("-")[1] for path in Path(out, "feature_table").rglob("part-*.parquet")}
+    assert len(writers) >= spark.sparkContext.defaultParallelism
