@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, days, histories_of, run_sql, session
 from tests.test_scaling import plan_of
 from tillcast.models import BoostedTrees, TrendSeasonal
 from tillcast.operators.histories import look_ahead
-from tillcast.plans import diagnostics, ingest, ingest_sql, series, updates, updates_sql
+from tillcast.plans import diagnostics, ingest, ingest_sql, series, series_sql, updates, updates_sql
 from tillcast.sources.saved_tables import UpdatedTable
 
 
@@ -45,7 +45,8 @@ def test_a_large_history_is_dealt_out_before_it_is_enriched(
         write(table, rows, *options)
 
     monkeypatch.setattr(UpdatedTable, "_write", watched)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.debug.maxToStringFields": "100"}
+    with session_settings(spark, settings):
         features = ingest.load_feature_table(spark, awkward_dir, out)
     assert_same_rows(features, run_sql(awkward_dir, ingest_sql.FEATURE_TABLE))
     after_shuffle, _ = plans[0].split("Exchange rangepartitioning")
@@ -73,6 +74,7 @@ def two_sizes(tmp_path_factory) -> list[str]:
         series.rolling_stats,
         series.supervised_features,
         series.series_differences,
+        series.training_rows,
     ],
 )
 def test_every_shuffle_of_the_series_gets_more_tasks_as_the_history_grows(spark, two_sizes, tiny_parts, job):
@@ -105,3 +107,11 @@ def test_a_large_feature_table_is_written_in_ranges_and_can_be_refreshed(spark,
     assert_same_rows(refreshed, run_sql(awkward_dir, updates_sql.MERGED_FEATURES))
     writers = {path.name.split("-")[1] for path in Path(out, "feature_table").rglob("part-*.parquet")}
     assert len(writers) >= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+@pytest.mark.parametrize("job", [series.training_rows, series.store_series])
+def test_dealing_out_a_large_history_changes_no_series(spark, awkward_dir, tiny_parts, job, threshold):
+    expected = run_sql(awkward_dir, getattr(series_sql, job.__name__.upper()))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(job(spark, awkward_dir), expected)

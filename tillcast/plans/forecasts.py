@@ -167,7 +167,7 @@ def forecast_boosted_trees(
 def forecast_trees_per_series(
     spark: SparkSession, data_dir: str, scope: ScopeChoice = "all", horizon: int = HOLDOUT_DAYS, **tree_options: Any
 ) -> DataFrame:
-    """Like :func:`forecast_boosted_trees` with a model for each series alone, which costs about ten times as much.
+    """Like :func:`forecast_boosted_trees` with a model for each series alone, which costs several times as much.
 
     No store affects another's rows. A series without a complete training row has no model and gives no rows.
     """
