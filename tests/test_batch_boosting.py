@@ -33,3 +33,22 @@ def test_not_a_digit_of_a_model_depends_on_the_other_pools():
     alone, beside_one, beside_all = (boost_all([own, *others[:n]], 20, 6, 0.05)[0] for n in (0, 1, 3))
     np.testing.assert_array_equal(alone.leaves, beside_one.leaves)
     np.testing.assert_array_equal(alone.leaves, beside_all.leaves)
+
+
+@pytest.mark.parametrize("depth, bins", [(6, 32), (1, 2), (2, 128), (9, 8)])
+@pytest.mark.parametrize("more_features", [0, 7])
+def test_a_large_pool_is_tallied_in_pairs_to_the_same_trees(monkeypatch, depth, bins, more_features):
+    rows, target = pool_of(12_000)
+    more = np.random.default_rng(3).normal(size=(len(rows), more_features))
+    pool = np.hstack([rows, more]), target + more.sum(axis=1)
+    monkeypatch.setattr(batch_boosting, "boost", lambda *_: pytest.fail("tallied feature by feature"))
+    (paired,), plain = boost_all([pool], 20, depth, 0.05, bins), boost(*pool, 20, depth, 0.05, bins)
+    np.testing.assert_array_equal(paired.features, plain.features)
+    np.testing.assert_array_equal(paired.thresholds, plain.thresholds)
+    np.testing.assert_allclose(paired.leaves, plain.leaves, rtol=0, atol=1e-7)
+
+
+def test_a_large_pool_with_equally_good_splits_gets_exactly_the_plain_trees():
+    rows, target = pool_of(12_000)
+    for pool in ((rows[:, [0, 0, 4, 4, 5, 5]], target), (rows, np.ones(len(rows))), (np.ones_like(rows), target)):
+        np.testing.assert_equal(boost_all([pool], 5, 6, 0.05)[0], boost(*pool, 5, 6, 0.05))
