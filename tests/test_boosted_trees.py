@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, by_store, days, histories_of, on, run_sql, write_tables
 from tests.test_statistical_models import weekly_sales
 from tillcast.models import BoostedTrees, Registry
-from tillcast.models.boosting import LEAF_PENALTY, boost
+from tillcast.models.boosting import LEAF_PENALTY, Ensemble, boost
 from tillcast.operators.histories import expanding_folds, hold_out, look_ahead, with_next_day_features
 from tillcast.operators.series import COVARIATES
 from tillcast.operators.windows import LAG_FEATURES
@@ -151,3 +151,14 @@ def test_a_model_per_series_depends_on_that_series_alone(spark, tmp_path):
     paths = days_ahead.groupby("series_id").forecast.agg(list)
     assert sorted(paths.index) == ["store_1", "store_2", "store_3", "store_500"]
     assert paths["store_1"] == paths["store_500"] and paths["store_3"] == pytest.approx([40] * 28)
+
+
+@pytest.mark.parametrize("depth", [1, 6, 8, 9])
+def test_a_question_that_many_trees_ask_is_answered_once(depth):
+    random = np.random.default_rng(depth)
+    features, thresholds = random.integers(0, 3, (2, 200, depth))
+    model = Ensemble(0.5, features, thresholds / 2, random.normal(size=(200, 2**depth)))
+    rows = random.choice([0, 0.5, 0.7, 1, 2, np.nan], (300, 3))
+    reached = (rows[:, model.features] > model.thresholds) @ (1 << np.arange(depth))
+    assert len(model.questions()[0]) == 9
+    np.testing.assert_allclose(model.predict(rows), 0.5 + model.leaves[np.arange(200), reached].sum(axis=1))
