@@ -115,3 +115,13 @@ def test_dealing_out_a_large_history_changes_no_series(spark, awkward_dir, tiny_
     expected = run_sql(awkward_dir, getattr(series_sql, job.__name__.upper()))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert_same_rows(job(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("promo", [[1.0] * 40, [np.nan] * 30 + [1.0] * 10, [1.0] * 28 + [np.nan] * 12])
+def test_the_series_of_a_saved_model_are_listed_without_building_their_features(spark, promo):
+    sales = {length: [1.0] * length for length in (1, 28, 29, 30, 31, 40)} | {99: [np.inf] + [1.0] * 39}
+    model = BoostedTrees()
+    pooled = model.pool(histories_of(spark, sales, promo=promo).checkpoint())
+    members = model.members(pooled)
+    assert "Window" not in plan_of(members)
+    assert sorted(members.collect()) == sorted(model.training_rows(pooled).select(members.columns).distinct().collect())
