@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, days, histories_of, run_sql, session
 from tests.test_scaling import plan_of
 from tillcast.models import BoostedTrees, TrendSeasonal
 from tillcast.operators.histories import look_ahead
-from tillcast.plans import diagnostics, ingest, ingest_sql, series, series_sql, updates, updates_sql
+from tillcast.plans import diagnostics, forecasts, ingest, ingest_sql, series, series_sql, updates, updates_sql
 from tillcast.sources.saved_tables import UpdatedTable
 
 
@@ -125,3 +125,10 @@ def test_the_series_of_a_saved_model_are_listed_without_building_their_features(
     members = model.members(pooled)
     assert "Window" not in plan_of(members)
     assert sorted(members.collect()) == sorted(model.training_rows(pooled).select(members.columns).distinct().collect())
+
+
+def test_a_first_run_trains_and_forecasts_from_one_build_of_the_series(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "chain", store_days=days(1, list(range(100, 170))) + days(2, [5] * 9))
+    first, later = (forecasts.forecast_saved_trees(spark, data_dir, out) for _ in range(2))
+    assert "Window" not in plan_of(first) and "Window" in plan_of(later)
+    assert_same_rows(first, later, rtol=0)
