@@ -10,7 +10,7 @@ from tests.test_statistical_models import weekly_sales
 from tillcast.models import BoostedTrees, Registry
 from tillcast.models.boosting import LEAF_PENALTY, Ensemble, boost
 from tillcast.operators.histories import expanding_folds, hold_out, look_ahead, with_next_day_features
-from tillcast.operators.series import COVARIATES
+from tillcast.operators.series import COVARIATES, WANTED
 from tillcast.operators.windows import LAG_FEATURES
 from tillcast.plans.analysis import store_analysis_run
 from tillcast.plans.comparison import compare_models, serve_forecast_requests
@@ -162,3 +162,10 @@ def test_a_question_that_many_trees_ask_is_answered_once(depth):
     reached = (rows[:, model.features] > model.thresholds) @ (1 << np.arange(depth))
     assert len(model.questions()[0]) == 9
     np.testing.assert_allclose(model.predict(rows), 0.5 + model.leaves[np.arange(200), reached].sum(axis=1))
+
+
+def test_a_series_that_nobody_asked_for_trains_its_pool_but_is_not_rolled_forward(spark):
+    model = BoostedTrees(**SMALL)
+    histories = look_ahead(histories_of(spark, {store: weekly_sales(90, seed=store) for store in (1, 2, 3)}), 7)
+    (asked,) = model.predict(histories.withColumn(WANTED, F.col("store") == 2), ["store"]).collect()
+    assert asked.prediction == by_store(model.predict(histories, ["store"]))[2].prediction
