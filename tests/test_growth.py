@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tests.support import assert_same_rows, days, histories_of, run_sql, session_settings, write_tables
 from tests.test_scaling import plan_of
 from tillcast.models import BoostedTrees, TrendSeasonal
+from tillcast.operators import day_sets
 from tillcast.operators.histories import look_ahead
 from tillcast.plans import diagnostics, forecasts, ingest, ingest_sql, series, series_sql, updates, updates_sql
 from tillcast.sources.saved_tables import UpdatedTable
@@ -132,3 +133,22 @@ def test_a_first_run_trains_and_forecasts_from_one_build_of_the_series(spark, tm
     first, later = (forecasts.forecast_saved_trees(spark, data_dir, out) for _ in range(2))
     assert "Window" not in plan_of(first) and "Window" in plan_of(later)
     assert_same_rows(first, later, rtol=0)
+
+
+def test_rows_that_no_report_can_touch_are_not_shuffled(spark, monkeypatch):
+    rows = spark.range(100_000).selectExpr(
+        "nullif(id DIV 200, 3) AS store", "date '2021-01-01' + int(id % 200) AS date", "id AS sales"
+    )
+    is_reported, joined, join = "sales % 199 = 0 AND store IS NOT NULL", [], day_sets.with_day_set
+    monkeypatch.setattr(day_sets, "with_day_set", lambda own, blocks: joined.append(own) or join(own, blocks))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        kept = day_sets.without_days(rows.union(rows), day_sets.day_set(rows.where(is_reported)))
+        assert_same_rows(kept, rows.union(rows).where(f"NOT ({is_reported})"))
+        assert 2 * rows.where(is_reported).count() < joined[0].count() < 10_000
+
+
+def test_a_refresh_with_too_many_reports_to_broadcast_gives_the_same_table(spark, awkward_dir, out):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256"}):
+        refreshed = updates.refresh_feature_table(spark, awkward_dir, out)
+        assert "BroadcastHashJoin [slot" in plan_of(refreshed)
+        assert_same_rows(refreshed, run_sql(awkward_dir, updates_sql.MERGED_FEATURES))
