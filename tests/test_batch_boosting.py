@@ -48,6 +48,11 @@ def test_a_large_pool_is_tallied_in_pairs_to_the_same_trees(monkeypatch, depth,
     np.testing.assert_allclose(paired.leaves, plain.leaves, rtol=0, atol=1e-7)
 
 
+def test_the_leaves_of_a_large_pool_round_like_the_plain_ones():
+    pool = pool_of(12_000)
+    np.testing.assert_array_equal(boost_all([pool], 20, 6, 0.05)[0].leaves, boost(*pool, 20, 6, 0.05).leaves)
+
+
 def test_a_large_pool_with_equally_good_splits_gets_exactly_the_plain_trees():
     rows, target = pool_of(12_000)
     for pool in ((rows[:, [0, 0, 4, 4, 5, 5]], target), (rows, np.ones(len(rows))), (np.ones_like(rows), target)):
