@@ -57,3 +57,27 @@ def test_a_large_pool_with_equally_good_splits_gets_exactly_the_plain_trees():
     rows, target = pool_of(12_000)
     for pool in ((rows[:, [0, 0, 4, 4, 5, 5]], target), (rows, np.ones(len(rows))), (np.ones_like(rows), target)):
         np.testing.assert_equal(boost_all([pool], 5, 6, 0.05)[0], boost(*pool, 5, 6, 0.05))
+
+
+def test_flags_share_one_code_if_few_of_their_combinations_occur():
+    rows, target = pool_of(12_000)
+    flags = np.eye(8)[np.random.default_rng(5).integers(0, 8, len(rows))]
+    pool = np.hstack([rows[:, :1], flags]), target + flags @ np.arange(8)
+    assert len(batch_boosting._BinnedRows([pool], 32).codes) == 2
+    np.testing.assert_equal(batch_boosting._boost_in_pairs(pool, 20, 3, 0.05, 32), boost(*pool, 20, 3, 0.05))
+
+
+def test_the_rows_of_a_split_are_picked_out_once_however_many_trees_use_it(monkeypatch):
+    searched, search, pool = [], np.flatnonzero, pool_of(12_000)
+    monkeypatch.setattr(np, "flatnonzero", lambda flags: searched.append(len(flags)) or search(flags))
+    (model,) = boost_all([pool], 40, 6, 0.05)
+    assert searched.count(12_000) == len(model.questions()[0]) < model.features.size / 2
+
+
+@pytest.mark.parametrize("size, n_features", [(65_535, 7), (65_537, 7), (12_000, 1), (12_000, 2)])
+def test_long_and_narrow_pools_get_the_plain_trees(size, n_features):
+    rows, target = pool_of(size)
+    pool = rows[:, :n_features], target
+    paired, plain = batch_boosting._boost_in_pairs(pool, 10, 4, 0.05, 32), boost(*pool, 10, 4, 0.05)
+    np.testing.assert_equal((paired.features, paired.thresholds), (plain.features, plain.thresholds))
+    np.testing.assert_allclose(paired.leaves, plain.leaves, rtol=0, atol=1e-7)
