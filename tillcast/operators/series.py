@@ -15,6 +15,7 @@ from tillcast.functions import retail
 from tillcast.functions.calendar import CALENDAR_FEATURES, calendar_feature
 from tillcast.operators.gaps import fill_gaps
 from tillcast.operators.sizing import lookup_join, partition, tasks_for
+from tillcast.sources.storage import materialize
 
 SERIES = ("store",)
 COVARIATES = ("promo", "school_holiday", "state_holiday_flag", "promo2_active")
@@ -135,26 +136,39 @@ def store_calendars(days: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _known_days(days: DataFrame, scope: Scope, covariates: Sequence[str], stores: DataFrame | None) -> DataFrame:
-    """:func:`_observations`, after deriving the covariates that raw store days lack."""
-    tasks = tasks_for(days) if scope.stores else None
+    """:func:`_observations`, partitioned by series, after deriving the covariates that raw store days lack.
+
+    The network of a large history is summed up first, by the tasks that scan it. Taking it from the stores' shuffle
+    would bring all stores of a date into one task, which would then grow with the chain.
+    """
+    tasks, network = tasks_for(days) if scope.stores else None, None
+    if tasks and scope.network:
+        network = materialize(_known_days(days, Scope(stores=False), covariates, stores).coalesce(1))
+        days, scope = days.where(F.isnotnull("store")), replace(scope, network=False)
     if "state_holiday_flag" in covariates and "state_holiday_flag" not in days.columns:
         days = days.withColumn("state_holiday_flag", retail.state_holiday_flag())
+
+    def by_series(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        own = _observations(rows, scope, columns, tasks)
+        return partition(own if network is None else own.unionByName(network, allowMissingColumns=True), tasks, *SERIES)
+
     if "promo2_active" not in covariates or "promo2_active" in days.columns:
-        return _observations(days, scope, covariates, tasks)
+        return by_series(days, covariates)
     if stores is None:
         raise ValueError("promo2_active needs the stores table")
     if scope.network:
-        return _observations(_with_promo2(days, stores), scope, covariates, tasks)
-    # Without the network the lookup can wait, and share the shuffle by store that gap filling needs anyway.
-    known = _observations(days, scope, [name for name in covariates if name != "promo2_active"], tasks)
-    return known.join(_promo2_months(stores), "store", "left").withColumn("promo2_active", retail.promo2_active())
+        return by_series(_with_promo2(days, stores), covariates)
+    # For the stores the lookup can wait, and share the shuffle by store that gap filling needs anyway.
+    known = by_series(days, [name for name in covariates if name != "promo2_active"])
+    active = retail.promo2_active() if network is None else F.coalesce("promo2_active", retail.promo2_active())
+    return known.join(_promo2_months(stores), "store", "left").withColumn("promo2_active", active)
 
 
 def _observations(days: DataFrame, scope: Scope, covariates: Sequence[str], tasks: int | None) -> DataFrame:
     """One row per series and known date. A single scan counts each row under its store and under the network.
 
-    The result is partitioned by series. With ``tasks``, rows are also dealt out before they are averaged: most are the
-    only one of their store and date, so a scanning task would have to hold its whole split.
+    With ``tasks``, the rows of stores alone are dealt out before they are averaged: most are the only one of their
+    store and date, so a scanning task would have to hold its whole split.
     """
     for_store = retail.has_sales() & is_chosen(scope.store_ids)
     for_network = days if covariates else days.where(retail.has_sales())
@@ -163,12 +177,10 @@ def _observations(days: DataFrame, scope: Scope, covariates: Sequence[str], task
     elif not scope.stores:
         rows = for_network.withColumn("store", F.lit(None).cast("long"))
     else:
-        by_date = for_network.repartition(tasks, "date") if tasks else for_network
-        rows = by_date.withColumn("store", F.expr("stack(2, store, NULL)")).where(F.isnull("store") | for_store)
+        rows = for_network.withColumn("store", F.expr("stack(2, store, NULL)")).where(F.isnull("store") | for_store)
     sales = "sum(double(sales)) FILTER (WHERE open = 1) / IF(store IS NULL, 1, count(*)) AS sales"
     means = (_mean(name, if_none="IF(store IS NULL, 0, NULL)") for name in covariates)
-    known = rows.groupBy("store", "date").agg(F.expr(sales), *means).where(F.isnotnull("sales"))
-    return partition(known, tasks, *SERIES)
+    return rows.groupBy("store", "date").agg(F.expr(sales), *means).where(F.isnotnull("sales"))
 
 
 def _mean(covariate: str, if_none: str = "0") -> Column:
