@@ -4,12 +4,13 @@ import pytest
 
 from tests.support import assert_same_rows, days, run_sql, write_tables
 from tests.test_scaling import plan_of, shuffle_keys
-from tillcast.plans import diagnostics, diagnostics_sql, series
+from tillcast.plans import diagnostics, diagnostics_sql, series, series_sql
 
 JOBS = {
     diagnostics.seasonal_strength: diagnostics_sql.SEASONAL_STRENGTH,
     diagnostics.seasonal_decomposition: diagnostics_sql.WEEKLY_DECOMPOSITION,
     diagnostics.residual_outliers: diagnostics_sql.RESIDUAL_OUTLIERS,
+    series.series_coverage: series_sql.SERIES_COVERAGE,
 }
 
 
