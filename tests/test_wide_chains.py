@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_same_rows, days, run_sql, write_tables
 from tests.test_scaling import plan_of, shuffle_keys
 from tillcast.plans import diagnostics, diagnostics_sql, series, series_sql
+from tillcast.sources.storage import materialize
 
 JOBS = {
     diagnostics.seasonal_strength: diagnostics_sql.SEASONAL_STRENGTH,
@@ -32,3 +33,13 @@ def test_a_large_chain_that_never_sold_anything_has_no_series(spark, tmp_path, m
     treat_as_large(monkeypatch)
     data_dir = write_tables(tmp_path, store_days=[row for store in range(2000) for row in days(store, [None])])
     assert series.training_rows(spark, data_dir).isEmpty()
+
+
+def test_a_report_spreads_the_stores_of_a_date_over_tasks_with_the_same_result(spark, awkward_dir, out, monkeypatch):
+    expected, plans = diagnostics.diagnostics_report(spark, awkward_dir), []
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(diagnostics, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    assert_same_rows(diagnostics.diagnostics_report(spark, awkward_dir, out), expected)
+    assert shuffle_keys(*plans) == ["store", "store, date"]
+    written = spark.read.parquet(f"{out}/decomposition")
+    assert_same_rows(written, run_sql(awkward_dir, diagnostics_sql.WEEKLY_DECOMPOSITION))
