@@ -13,6 +13,8 @@ TASKS_PER_CORE, SCATTERED_TASKS_PER_CORE = 32, 12
 # A part is the share of the input files that one task holds at ease. A store day takes about 5 bytes in Parquet and
 # 10 in a shuffle, but hundreds while it is sorted for windows. Beyond so many parts they grow, and may spill.
 PART_BYTES, MAX_PARTS = 4 << 20, 20_000
+# The store days in a part of ordinary files. Sorted or repetitive files hold many times as many in the same bytes.
+PART_ROWS = 800_000
 SCATTERED_TASKS_PER_PART = 4
 
 
@@ -26,8 +28,8 @@ def input_parts(rows: DataFrame) -> int:
 
     The inputs are asked one by one, because Spark's estimate for a join is the product of its sides.
     """
-    leaves, parts = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
-    for leaf in map(leaves.apply, range(leaves.size())):
+    parts = 0
+    for leaf in _inputs(rows):
         if leaf.nodeName() == "LogicalRDD":
             parts += leaf.rdd().getNumPartitions()
         elif leaf.nodeName() == "LogicalRelation":
@@ -36,9 +38,21 @@ def input_parts(rows: DataFrame) -> int:
     return min(ceil(parts), MAX_PARTS)
 
 
+def input_rows(rows: DataFrame) -> int:
+    """How many rows the Parquet tables behind the rows hold. The files state their counts, so no column is read."""
+    spark = rows.sparkSession
+    tables = (leaf.relation() for leaf in _inputs(rows) if leaf.nodeName() == "LogicalRelation")
+    scans = (spark._jsparkSession.baseRelationToDataFrame(table) for table in tables if str(table) == "parquet")
+    return sum(DataFrame(scan, spark).count() for scan in scans)
+
+
 def tasks_for(source: DataFrame) -> int | None:
-    """A task per part of the source, rounded up to keep all cores busy; None if it is small or of unknown size."""
-    parts, cores = input_parts(source), source.sparkSession.sparkContext.defaultParallelism
+    """A task per part of the source, rounded up to keep all cores busy; None if it is small or of unknown size.
+
+    A part is limited in rows as well as in bytes, since a task's memory follows its rows however well they compress.
+    """
+    parts = max(input_parts(source), min(ceil(input_rows(source) / PART_ROWS), MAX_PARTS))
+    cores = source.sparkSession.sparkContext.defaultParallelism
     return cores * ceil(parts / cores) if parts > 1 else None
 
 
@@ -138,5 +152,10 @@ def in_batches(rows: DataFrame, group: str) -> DataFrame:
     return numbered.repartitionById(max(batches, _sql_settings(rows).numShufflePartitions()), "batch")
 
 
+def _inputs(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
