@@ -53,3 +53,12 @@ def test_rows_are_counted_in_the_files_without_running_the_job(spark, awkward_di
     failing = days.join(stores, "store").where("assert_true(date IS NULL) IS NULL")
     assert sizing.input_rows(failing) == days.count() + stores.count()
     assert sizing.input_rows(spark.range(10)) == 0
+
+
+def test_a_report_decomposes_in_more_tasks_as_the_rows_grow(spark, awkward_dir, out, short_parts, monkeypatch):
+    tasks, unpack = [], diagnostics.unpack
+    monkeypatch.setattr(diagnostics, "unpack", lambda rows: tasks.extend(tasks_of(rows)) or unpack(rows))
+    diagnostics.diagnostics_report(spark, awkward_dir, out)
+    assert set(tasks) == {2 * spark.sparkContext.defaultParallelism}
+    written = spark.read.parquet(f"{out}/decomposition")
+    assert_same_rows(written, run_sql(awkward_dir, diagnostics_sql.WEEKLY_DECOMPOSITION))
