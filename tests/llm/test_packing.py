@@ -60,6 +60,11 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert_encodes_like_the_tokenizer(loaded(name)[1], texts, name)
 
 
+@pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
+def test_white_space_at_the_end_of_a_text_is_encoded_without_regard_to_the_next(name):
+    assert_encodes_like_the_tokenizer(loaded(name)[1], ["", "\n\n", "~", "a  ", "", "b", " ", "c\n\n"], name)
+
+
 def test_a_full_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 16)
     monkeypatch.setattr(tokenizing, "CACHED_IDS", 500)

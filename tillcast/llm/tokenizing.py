@@ -86,6 +86,8 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> Encoded:
         data, offsets = byte_view(texts)
         is_cut = _opens_word(data)
+        # White space that ends a text opens no word, whatever the next text begins with.
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
